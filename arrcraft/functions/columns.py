@@ -32,11 +32,13 @@ def annualize(net: Column, months: Column) -> Column:
 
 
 def pct(numerator: Column, denominator: Column) -> Column:
-    """100 x numerator / denominator as a score, exact in decimals, halves away
-    from zero. The caller handles a zero denominator."""
-    return score(
-        numerator.cast("decimal(38,0)") * F.lit(100) / denominator.cast("decimal(38,0)")
-    )
+    """100 x numerator / denominator as a score with two decimals, halves away
+    from zero, for non-negative counts. Exact: the rounding is done once, in
+    integer hundredths, so a large denominator cannot round twice."""
+    n = numerator.cast("long") * F.lit(20000) + denominator.cast("long")
+    d = denominator.cast("long") * F.lit(2)
+    hundredths = ((n - F.pmod(n, d)).cast("decimal(38,0)") / d.cast("decimal(38,0)")).cast("long")
+    return score(hundredths.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(3,2)"))
 
 
 def month_end_of(d: Column) -> Column:

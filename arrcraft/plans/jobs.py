@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
-from arrcraft.operators import arr, metrics
+from arrcraft.operators import arr, checks, lineage, metrics, quality, reconcile
 from arrcraft.operators.dimensions import account_dimension as _account_dimension
 from arrcraft.plans.pipeline import ARR_ACCOUNT_SOURCES, ARR_SOURCES, Pipeline
+from arrcraft.sources.raw import Sources
 
 
 def _arr(spark: SparkSession, source_dir: str, cfg: ArrConfig) -> Pipeline:
@@ -169,3 +170,199 @@ def quarterly_arr_and_net_movement(spark: SparkSession, source_dir: str, cfg: Ar
 
 def net_revenue_retention(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     return metrics.net_revenue_retention(_arr_accounts(spark, source_dir, cfg).balances, cfg)
+
+
+# Data quality ---------------------------------------------------------------------------
+
+def _quality_sources(spark: SparkSession, source_dir: str, names) -> Sources:
+    return Sources.read(spark, source_dir, names=names)
+
+
+def dq_completeness(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    s = _quality_sources(spark, source_dir, ["subscriptions", "subscription_lines"])
+    return quality.dq_completeness(s.subscriptions, s.subscription_lines)
+
+
+def dq_validity(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    s = _quality_sources(spark, source_dir, ["subscriptions", "subscription_lines"])
+    return quality.dq_validity(s.subscriptions, s.subscription_lines, cfg)
+
+
+def dq_duplicates(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return quality.dq_duplicates(Sources.read(spark, source_dir))
+
+
+def dq_referential_integrity(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return quality.dq_referential_integrity(Sources.read(spark, source_dir))
+
+
+def dq_coverage(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _arr(spark, source_dir, cfg)
+    s = p.sources
+    return quality.dq_coverage(s.subscriptions, s.subscription_lines, p.arr_snapshot, cfg)
+
+
+def quality_reports(p: Pipeline) -> dict[str, DataFrame]:
+    """The five quality reports of one pipeline, by name."""
+    s = p.sources
+    return {
+        "dq_completeness": quality.dq_completeness(s.subscriptions, s.subscription_lines),
+        "dq_validity": quality.dq_validity(s.subscriptions, s.subscription_lines, p.cfg),
+        "dq_duplicates": quality.dq_duplicates(s),
+        "dq_referential_integrity": quality.dq_referential_integrity(s),
+        "dq_coverage": quality.dq_coverage(s.subscriptions, s.subscription_lines, p.arr_snapshot, p.cfg),
+    }
+
+
+def data_quality_report(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    r = quality_reports(Pipeline.read(spark, source_dir, cfg))
+    return quality.dq_summary(
+        r["dq_completeness"], r["dq_validity"], r["dq_duplicates"], r["dq_referential_integrity"], r["dq_coverage"]
+    )
+
+
+# Declared column tests ------------------------------------------------------------------
+
+def not_null_violations(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return checks.not_null_violations(Sources.read(spark, source_dir))
+
+
+def unique_violations(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return checks.unique_violations(Sources.read(spark, source_dir))
+
+
+def accepted_value_violations(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    s = _quality_sources(spark, source_dir, ["products", "subscriptions", "subscription_lines"])
+    return checks.accepted_value_violations(s)
+
+
+def relationship_violations(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return checks.relationship_violations(Sources.read(spark, source_dir))
+
+
+# Singular tests on the facts ------------------------------------------------------------
+
+def snapshot_grain_violations(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return checks.snapshot_grain_violations(_arr(spark, source_dir, cfg).arr_snapshot)
+
+
+def negative_arr_rows(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return checks.negative_arr_rows(_arr(spark, source_dir, cfg).arr_snapshot)
+
+
+def ineligible_lines_with_arr(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return checks.ineligible_lines_with_arr(_arr(spark, source_dir, cfg).arr_lines)
+
+
+def line_dates_outside_subscription(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return checks.line_dates_outside_subscription(_arr(spark, source_dir, cfg).arr_lines)
+
+
+def pricing_math_violations(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    s = _quality_sources(spark, source_dir, ["subscription_lines"])
+    return checks.pricing_math_violations(s.subscription_lines, cfg)
+
+
+def snapshot_rows_without_active_line(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _arr(spark, source_dir, cfg)
+    return checks.snapshot_rows_without_active_line(p.arr_snapshot, p.arr_lines)
+
+
+def snapshot_rows_outside_subscription_term(spark: SparkSession, source_dir: str,
+                                            cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _arr(spark, source_dir, cfg)
+    return checks.snapshot_rows_outside_subscription_term(p.arr_snapshot, p.sources.subscriptions)
+
+
+def join_keeps_arr(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _arr_accounts(spark, source_dir, cfg)
+    return checks.join_keeps_arr(p.arr_snapshot, p.sources.accounts)
+
+
+def join_keeps_movement(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _arr_accounts(spark, source_dir, cfg)
+    return checks.join_keeps_movement(p.arr_movements, p.sources.accounts)
+
+
+def latest_balance_check(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return checks.latest_balance_check(_arr(spark, source_dir, cfg).arr_snapshot)
+
+
+def movement_balance_consistency(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _arr_accounts(spark, source_dir, cfg)
+    return checks.movement_balance_consistency(p.arr_movements, p.balances, p.sources.accounts, cfg)
+
+
+def schema_contract_check(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _arr_accounts(spark, source_dir, cfg)
+    return checks.schema_contract_check(spark, {"arr_snapshot": p.arr_snapshot, "arr_movements": p.arr_movements})
+
+
+# Reconciliations against caller-supplied expected values ---------------------------------
+
+def reconcile_totals(spark: SparkSession, source_dir: str, expected: DataFrame,
+                     cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reconcile.reconcile_totals(metrics.arr_over_time(_arr(spark, source_dir, cfg).arr_snapshot), expected, cfg)
+
+
+def reconcile_accounts(spark: SparkSession, source_dir: str, expected: DataFrame,
+                       cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reconcile.reconcile_accounts(metrics.arr_by_account(_arr(spark, source_dir, cfg).arr_snapshot), expected, cfg)
+
+
+def reconcile_movements(spark: SparkSession, source_dir: str, expected: DataFrame,
+                        cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reconcile.reconcile_movements(_arr_accounts(spark, source_dir, cfg).arr_movements, expected, cfg)
+
+
+def reconcile_line_arr(spark: SparkSession, source_dir: str, expected: DataFrame,
+                       cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reconcile.reconcile_line_arr(_arr(spark, source_dir, cfg).arr_lines, expected, cfg)
+
+
+def reconcile_policy_impact(spark: SparkSession, source_dir: str, expected: DataFrame,
+                            cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    impact = arr.policy_change_impact(_arr(spark, source_dir, cfg).arr_lines, cfg)
+    return reconcile.reconcile_policy_impact(impact, expected, cfg)
+
+
+def reconcile_exact_totals(spark: SparkSession, source_dir: str, expected: DataFrame,
+                           cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reconcile.reconcile_exact_totals(metrics.arr_over_time(_arr(spark, source_dir, cfg).arr_snapshot), expected)
+
+
+def reconcile_metric(spark: SparkSession, source_dir: str, expected: DataFrame,
+                     cfg: ArrConfig = DEFAULT_CONFIG, fail: bool = True) -> DataFrame:
+    """The deployment smoke test: raises when any expected date mismatches."""
+    totals = metrics.arr_over_time(_arr(spark, source_dir, cfg).arr_snapshot)
+    mismatches = reconcile.reconcile_metric(totals, expected, cfg)
+    if fail:
+        reconcile.require_empty(mismatches, "Ending ARR by reporting date")
+    return mismatches
+
+
+# Lineage ----------------------------------------------------------------------------------
+
+def dropped_lines(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    s = _quality_sources(spark, source_dir, ARR_SOURCES)
+    return lineage.dropped_lines(s.subscription_lines, s.subscriptions, s.products)
+
+
+def fanned_out_lines(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    s = _quality_sources(spark, source_dir, ARR_SOURCES)
+    return lineage.fanned_out_lines(s.subscription_lines, s.subscriptions, s.products)
+
+
+def backdated_line_bookings(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    s = _quality_sources(spark, source_dir, ["order_lines", "order_headers", "subscription_lines"])
+    return lineage.backdated_line_bookings(s.order_lines, s.order_headers, s.subscription_lines)
+
+
+def subscription_renewal_chains(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    s = _quality_sources(spark, source_dir, ["subscriptions"])
+    return lineage.subscription_renewal_chains(s.subscriptions)
+
+
+def line_amendment_chains(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    s = _quality_sources(spark, source_dir, ["subscription_lines"])
+    return lineage.line_amendment_chains(s.subscription_lines)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +57,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder so that a lost executor
-    recomputes from here, not from the sources. Without a configured folder
-    the plan is kept as is."""
-    if checkpoint_root(df.sparkSession) is None:
-        return df
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` in the shared checkpoint folder so that a lost
+    executor recomputes from here, not from the sources, and later plans
+    start from a short lineage. Without a configured folder the rows are
+    persisted (memory, then disk) instead, which keeps iterations fast but
+    not their recovery."""
+    if checkpoint_root(df.sparkSession) is not None:
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
