@@ -123,6 +123,64 @@ FROM snap GROUP BY snapshot_date
 """
 
 
+def base_ctes(cfg: ArrConfig = DEFAULT_CONFIG) -> str:
+    """The ARR models as named CTEs: arr_lines, month_ends, active (eligible
+    line x month-end pairs with the policy flag), snap, balances (dense, known
+    accounts only) and movements."""
+    return f"""
+arr_lines AS ({arr_lines_sql(cfg)}),
+month_ends AS ({month_ends_sql(cfg)}),
+active AS (
+  SELECT d.snapshot_date, l.*,
+         (d.snapshot_date >= DATE '{cfg.policy_date}'
+          AND (l.subscription_status IS NULL OR l.subscription_status = 'paused')) AS policy_excluded
+  FROM arr_lines l
+  JOIN month_ends d
+    ON d.snapshot_date BETWEEN l.subscription_start_date AND l.subscription_end_date
+   AND d.snapshot_date BETWEEN l.line_start_date AND l.line_end_date
+  WHERE l.is_arr_eligible
+),
+snap AS (
+  SELECT snapshot_date, account_id, subscription_id, product_family,
+         CAST(SUM(line_arr) AS DECIMAL(18, 2)) AS ending_arr
+  FROM active WHERE NOT policy_excluded
+  GROUP BY snapshot_date, account_id, subscription_id, product_family
+),
+balances AS (
+  SELECT a.account_id, d.snapshot_date, COALESCE(b.b, 0) AS e
+  FROM (SELECT DISTINCT account_id FROM accounts) a CROSS JOIN month_ends d
+  LEFT JOIN (SELECT account_id, snapshot_date, SUM(ending_arr) AS b FROM snap
+             GROUP BY account_id, snapshot_date) b
+    ON b.account_id = a.account_id AND b.snapshot_date = d.snapshot_date
+),
+hist AS (
+  SELECT account_id, snapshot_date, e,
+    COALESCE(LAG(e) OVER (PARTITION BY account_id ORDER BY snapshot_date), 0) AS b,
+    COALESCE(MAX(e) OVER (PARTITION BY account_id ORDER BY snapshot_date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS h
+  FROM balances
+),
+movements AS (
+  SELECT snapshot_date, account_id,
+         CAST(b AS DECIMAL(18, 2)) AS beginning_arr, CAST(e AS DECIMAL(18, 2)) AS ending_arr,
+         CAST(e - b AS DECIMAL(18, 2)) AS movement_amount,
+         CASE
+           WHEN b = 0 AND e > 0 AND h > 0 THEN 'reactivation'
+           WHEN b = 0 AND e > 0 THEN 'new'
+           WHEN b > 0 AND e = 0 THEN 'churn'
+           WHEN e > b THEN 'expansion'
+           WHEN e < b THEN 'contraction'
+         END AS movement_type
+  FROM hist
+  WHERE snapshot_date >= DATE '{cfg.reporting_start}' AND e <> b
+)"""
+
+
+def with_models(select: str, cfg: ArrConfig = DEFAULT_CONFIG) -> str:
+    """``select`` over the ARR models named in :func:`base_ctes`."""
+    return f"WITH {base_ctes(cfg)}\n{select}"
+
+
 ARR_LINES_SQL = arr_lines_sql()
 ARR_SNAPSHOT_SQL = arr_snapshot_sql()
 ARR_MOVEMENTS_SQL = arr_movements_sql()
