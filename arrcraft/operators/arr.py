@@ -77,7 +77,7 @@ def excluded_lines(lines_arr: DataFrame) -> DataFrame:
     )
 
 
-def _active_month_rows(lines_arr: DataFrame, cfg: ArrConfig, carry: list[str]) -> DataFrame:
+def active_month_rows(lines_arr: DataFrame, cfg: ArrConfig, carry: list[str]) -> DataFrame:
     """One row per eligible line and month-end it is active on, with the
     flag ``policy_excluded`` for rows the paused-subscription policy drops.
 
@@ -108,7 +108,7 @@ def active_line_months(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) ->
     """Drill-down of the snapshot: each eligible line at each month-end it
     counts towards, after the paused-subscription policy."""
     cols = ["subscription_line_id", "subscription_id", "account_id", "product_family", "line_arr"]
-    rows = _active_month_rows(lines_arr, cfg, cols)
+    rows = active_month_rows(lines_arr, cfg, cols)
     return rows.where(~F.col("policy_excluded")).select("snapshot_date", *cols)
 
 
@@ -117,7 +117,7 @@ def arr_snapshot(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataF
     product family. Sparse (no zero rows); each line is rounded before the
     sum. The grain includes the subscription, so no single account, however
     large, lands in one task."""
-    rows = _active_month_rows(lines_arr, cfg, ["account_id", "subscription_id", "product_family", "line_arr"])
+    rows = active_month_rows(lines_arr, cfg, ["account_id", "subscription_id", "product_family", "line_arr"])
     return (
         rows.where(~F.col("policy_excluded"))
         .groupBy(*SNAPSHOT_GRAIN)
@@ -129,7 +129,7 @@ def policy_totals(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> Data
     """Monthly totals under both definitions in one pass over the active rows:
     ``ending_arr_before_policy`` counts every active row and
     ``ending_arr_after_policy`` only those the policy keeps (NULL when none)."""
-    rows = _active_month_rows(lines_arr, cfg, ["line_arr"])
+    rows = active_month_rows(lines_arr, cfg, ["line_arr"])
     kept = ~F.col("policy_excluded")
     return rows.groupBy("snapshot_date").agg(
         money(F.sum("line_arr")).alias("ending_arr_before_policy"),
@@ -139,7 +139,7 @@ def policy_totals(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> Data
 
 def arr_before_policy(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly Ending ARR under the old definition: status is ignored."""
-    rows = _active_month_rows(lines_arr, cfg, ["line_arr"])
+    rows = active_month_rows(lines_arr, cfg, ["line_arr"])
     return rows.groupBy("snapshot_date").agg(money(F.sum("line_arr")).alias("ending_arr_before_policy"))
 
 
@@ -156,7 +156,7 @@ def policy_change_impact(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG)
 
 def policy_impact_by_account(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     """ARR each account loses to the policy, per month-end from the policy date."""
-    rows = _active_month_rows(lines_arr, cfg, ["account_id", "line_arr"])
+    rows = active_month_rows(lines_arr, cfg, ["account_id", "line_arr"])
     return (
         rows.where(F.col("policy_excluded"))
         .groupBy("snapshot_date", "account_id")

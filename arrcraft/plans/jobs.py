@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
-from arrcraft.operators import arr, checks, lineage, metrics, quality, reconcile
+from arrcraft.operators import arr, checks, churn, lineage, metrics, quality, reconcile, semantic
 from arrcraft.operators.dimensions import account_dimension as _account_dimension
 from arrcraft.plans.pipeline import ARR_ACCOUNT_SOURCES, ARR_SOURCES, Pipeline
+from arrcraft.operators.semantic import MetricQuery
+from arrcraft.plans import build, validation
+from arrcraft.session import cut_lineage, scratch_path
 from arrcraft.sources.raw import Sources
+from arrcraft.streaming import line_quality as stream_quality
+from arrcraft.streaming import snapshot as stream_snapshot
 
 
 def _arr(spark: SparkSession, source_dir: str, cfg: ArrConfig) -> Pipeline:
@@ -366,3 +371,62 @@ def subscription_renewal_chains(spark: SparkSession, source_dir: str, cfg: ArrCo
 def line_amendment_chains(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     s = _quality_sources(spark, source_dir, ["subscription_lines"])
     return lineage.line_amendment_chains(s.subscription_lines)
+
+
+# Build, validation and the metric service -------------------------------------------------
+
+def load_raw_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the eight sources into raw tables under ``target_dir`` (default: a
+    fresh folder under the session's checkpoint folder); row counts per table."""
+    return build.load_raw_sources(spark, source_dir, target_dir)
+
+
+def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+               cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return build.full_build(spark, source_dir, target_dir, cfg)
+
+
+def semantic_contract_results(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return validation.semantic_contract_results(spark, source_dir, cfg)
+
+
+def query_metric(spark: SparkSession, source_dir: str, query: MetricQuery | None = None,
+                 cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Answer a metric question (default: Ending ARR by customer segment at
+    each quarter's last snapshot)."""
+    q = query or MetricQuery(metric="arr", by=("customer segment",), grain="quarter")
+    p = _arr_accounts(spark, source_dir, cfg)
+    return semantic.query_metric(p.arr_snapshot, p.arr_movements, p.sources.accounts, q)
+
+
+def churn_risk_scoring(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Churn probability by the next month-end for every account paying at the
+    latest month-end."""
+    p = _arr_accounts(spark, source_dir, cfg)
+    feats = cut_lineage(churn.churn_features(p.balances, p.arr_movements, p.arr_lines, cfg))
+    return churn.churn_risk_scores(feats)
+
+
+# Streams ---------------------------------------------------------------------------------
+
+def streaming_arr_snapshot(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                           cfg: ArrConfig = DEFAULT_CONFIG, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain the snapshot from the line files under ``source_dir`` as a
+    stream until every available line is processed, then return the table."""
+    work = work_dir or scratch_path(spark, "streaming_arr_snapshot")
+    s = Sources.read(spark, source_dir, names=["subscriptions", "products"])
+    lines = stream_snapshot.line_stream(spark, source_dir, "subscription_lines*.parquet", max_files_per_trigger)
+    q = stream_snapshot.start_snapshot_stream(
+        lines, s.subscriptions, s.products, f"{work}/arr_snapshot", f"{work}/state", f"{work}/checkpoint", cfg)
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/arr_snapshot").select("snapshot_date", "account_id", "subscription_id",
+                                                            "product_family", "ending_arr")
+
+
+def streaming_line_quality_counts(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    work = work_dir or scratch_path(spark, "streaming_line_quality_counts")
+    lines = stream_snapshot.line_stream(spark, source_dir, "subscription_lines*.parquet", max_files_per_trigger)
+    q = stream_quality.start_line_quality_stream(lines, f"{work}/counts", f"{work}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/counts")
