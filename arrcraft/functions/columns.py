@@ -4,6 +4,7 @@ expressions, so they stay inside whole-stage code generation."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,16 +51,28 @@ def last_month_end_on_or_before(d: Column) -> Column:
     return F.when(F.last_day(d) == d, d).otherwise(F.date_sub(F.trunc(d, "month"), 1))
 
 
-def month_ends_between(lo: Column, hi: Column) -> Column:
-    """Array of the month-ends m with lo <= m <= hi (empty when there is none).
-    Months are stepped from the first of the month, so February does not
-    shorten later month-ends."""
-    first = F.last_day(lo)
-    last = last_month_end_on_or_before(hi)
-    seq = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
-    return F.when(first <= last, F.transform(seq, lambda m: F.last_day(m))).otherwise(
-        F.array().cast("array<date>")
-    )
+def month_end_indexes_between(lo: Column, hi: Column) -> Column:
+    """Array of month indexes (see :func:`month_index`) of the month-ends m
+    with lo <= m <= hi; empty when there is none. Plain integers, so the
+    generator needs no per-element lambda; :func:`month_end_from_index`
+    turns an index back into its month-end."""
+    first = month_index(F.last_day(lo))
+    last = month_index(last_month_end_on_or_before(hi))
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
+
+def month_end_from_index(k: Column) -> Column:
+    return F.last_day(F.make_date(F.floor((k - 1) / 12).cast("int"), (F.pmod(k - 1, F.lit(12)) + 1).cast("int"), F.lit(1)))
+
+
+def cents(amount: Column) -> Column:
+    """A money amount as a whole number of cents (exact for decimal(18,2))."""
+    return (amount * F.lit(100)).cast("long")
+
+
+def money_from_cents(c: Column) -> Column:
+    """Whole cents back to decimal(18,2), exactly."""
+    return money(c.cast("decimal(38,0)") * F.lit(Decimal("0.01")))
 
 
 def month_index(d: Column) -> Column:

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
-from arrcraft.functions.columns import annualize, date_lit, money, month_ends_between
+from arrcraft.functions.columns import (
+    annualize,
+    cents,
+    date_lit,
+    money,
+    money_from_cents,
+    month_end_from_index,
+    month_end_indexes_between,
+)
 from arrcraft.session import bounded_broadcast
 
 # Largest product catalog that is shipped whole to every task instead of
@@ -95,8 +103,8 @@ def active_month_rows(lines_arr: DataFrame, cfg: ArrConfig, carry: list[str]) ->
     )
     needed = sorted(set(carry) | {"subscription_status"})
     months = eligible.where(lo <= hi).select(
-        *needed, F.explode(month_ends_between(lo, hi)).alias("snapshot_date")
-    )
+        *needed, F.explode(month_end_indexes_between(lo, hi)).alias("_month")
+    ).select(*needed, month_end_from_index(F.col("_month")).alias("snapshot_date"))
     status = F.col("subscription_status")
     excluded = (F.col("snapshot_date") >= date_lit(cfg.policy_date)) & (
         status.isNull() | (status == F.lit("paused"))
@@ -116,12 +124,13 @@ def arr_snapshot(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataF
     """The certified fact: Ending ARR per month-end, account, subscription and
     product family. Sparse (no zero rows); each line is rounded before the
     sum. The grain includes the subscription, so no single account, however
-    large, lands in one task."""
+    large, lands in one task. Sums run over whole cents (fixed-width longs,
+    the fast aggregation path) and are turned back into money once."""
     rows = active_month_rows(lines_arr, cfg, ["account_id", "subscription_id", "product_family", "line_arr"])
     return (
         rows.where(~F.col("policy_excluded"))
         .groupBy(*SNAPSHOT_GRAIN)
-        .agg(money(F.sum("line_arr")).alias("ending_arr"))
+        .agg(money_from_cents(F.sum(cents(F.col("line_arr")))).alias("ending_arr"))
     )
 
 

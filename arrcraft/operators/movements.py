@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
-from arrcraft.functions.columns import date_lit, money, month_index
+from arrcraft.functions.columns import cents, date_lit, money, money_from_cents, month_index
 
 MOVEMENT_TYPES = ["new", "expansion", "contraction", "churn", "reactivation"]
 
@@ -37,6 +37,19 @@ def account_balances(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
     return bal.join(accounts.select("account_id"), "account_id", "left_semi")
 
 
+def balances_from_active_rows(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Account balances straight from the active line-month rows (after the
+    policy), skipping the snapshot grain: an account's balance is the sum of
+    its lines' annual values, so one shuffle of per-task partial sums keyed
+    by (account, month-end) replaces two."""
+    bal = (
+        rows.groupBy("account_id", "snapshot_date")
+        .agg(money_from_cents(F.sum(cents(F.col("line_arr")))).alias("balance"))
+        .where(F.col("balance").isNotNull() & (F.col("balance") != 0))
+    )
+    return bal.join(accounts.select("account_id"), "account_id", "left_semi")
+
+
 def movements_from_balances(balances: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     """Label the change of each account's balance from the previous month-end.
 

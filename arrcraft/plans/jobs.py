@@ -73,51 +73,51 @@ def arr_movements(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT
 # Metric queries over the snapshot ----------------------------------------------------
 
 def arr_over_time(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return metrics.arr_over_time(_arr(spark, source_dir, cfg).arr_snapshot)
+    return metrics.arr_over_time(_arr(spark, source_dir, cfg).arr_rows)
 
 
 def arr_by_account(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return metrics.arr_by_account(_arr(spark, source_dir, cfg).arr_snapshot)
+    return metrics.arr_by_account(_arr(spark, source_dir, cfg).arr_rows)
 
 
 def arr_by_subscription(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return metrics.arr_by_subscription(_arr(spark, source_dir, cfg).arr_snapshot)
+    return metrics.arr_by_subscription(_arr(spark, source_dir, cfg).arr_rows)
 
 
 def arr_by_product_family(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return metrics.arr_by_product_family(_arr(spark, source_dir, cfg).arr_snapshot)
+    return metrics.arr_by_product_family(_arr(spark, source_dir, cfg).arr_rows)
 
 
 def arr_by_segment(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     p = _arr_accounts(spark, source_dir, cfg)
-    return metrics.arr_by_segment(p.arr_snapshot, p.sources.accounts)
+    return metrics.arr_by_segment(p.arr_rows, p.sources.accounts)
 
 
 def arr_by_region_family(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     p = _arr_accounts(spark, source_dir, cfg)
-    return metrics.arr_by_region_family(p.arr_snapshot, p.sources.accounts)
+    return metrics.arr_by_region_family(p.arr_rows, p.sources.accounts)
 
 
 def arr_by_segment_region(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     p = _arr_accounts(spark, source_dir, cfg)
-    return metrics.arr_by_segment_region(p.arr_snapshot, p.sources.accounts)
+    return metrics.arr_by_segment_region(p.arr_rows, p.sources.accounts)
 
 
 def arr_latest_total(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return metrics.arr_latest_total(_arr(spark, source_dir, cfg).arr_snapshot)
+    return metrics.arr_latest_total(_arr(spark, source_dir, cfg).arr_rows)
 
 
 def latest_arr_by_segment(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     p = _arr_accounts(spark, source_dir, cfg)
-    return metrics.latest_arr_by_segment(p.arr_snapshot, p.sources.accounts)
+    return metrics.latest_arr_by_segment(p.arr_rows, p.sources.accounts)
 
 
 def arr_period_end_by_quarter(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return metrics.arr_period_end_by_quarter(_arr(spark, source_dir, cfg).arr_snapshot)
+    return metrics.arr_period_end_by_quarter(_arr(spark, source_dir, cfg).arr_rows)
 
 
 def arr_period_end_by_year(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return metrics.arr_period_end_by_year(_arr(spark, source_dir, cfg).arr_snapshot)
+    return metrics.arr_period_end_by_year(_arr(spark, source_dir, cfg).arr_rows)
 
 
 def snapshot_entity_keys(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -125,19 +125,19 @@ def snapshot_entity_keys(spark: SparkSession, source_dir: str, cfg: ArrConfig =
 
 
 def top_accounts_by_latest_arr(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return metrics.top_accounts_by_latest_arr(_arr(spark, source_dir, cfg).arr_snapshot)
+    return metrics.top_accounts_by_latest_arr(_arr(spark, source_dir, cfg).arr_rows)
 
 
 def active_account_counts(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return metrics.active_account_counts(_arr(spark, source_dir, cfg).arr_snapshot)
+    return metrics.active_account_counts(_arr(spark, source_dir, cfg).arr_rows)
 
 
 def approx_active_accounts_by_month(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return metrics.approx_active_accounts_by_month(_arr(spark, source_dir, cfg).arr_snapshot)
+    return metrics.approx_active_accounts_by_month(_arr(spark, source_dir, cfg).arr_rows)
 
 
 def approx_account_arr_quantiles(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return metrics.approx_account_arr_quantiles(_arr(spark, source_dir, cfg).arr_snapshot)
+    return metrics.approx_account_arr_quantiles(_arr(spark, source_dir, cfg).arr_rows)
 
 
 # Metric queries over movements ----------------------------------------------------
@@ -170,7 +170,7 @@ def arr_bridge(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CO
 
 def quarterly_arr_and_net_movement(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     p = _arr_accounts(spark, source_dir, cfg)
-    return metrics.quarterly_arr_and_net_movement(p.arr_snapshot, p.arr_movements)
+    return metrics.quarterly_arr_and_net_movement(p.arr_rows, p.arr_movements)
 
 
 def net_revenue_retention(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -204,7 +204,7 @@ def dq_referential_integrity(spark: SparkSession, source_dir: str, cfg: ArrConfi
 def dq_coverage(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     p = _arr(spark, source_dir, cfg)
     s = p.sources
-    return quality.dq_coverage(s.subscriptions, s.subscription_lines, p.arr_snapshot, cfg)
+    return quality.dq_coverage(s.subscriptions, s.subscription_lines, p.arr_rows, cfg)
 
 
 def quality_reports(p: Pipeline) -> dict[str, DataFrame]:
@@ -281,7 +281,7 @@ def snapshot_rows_outside_subscription_term(spark: SparkSession, source_dir: str
 
 def join_keeps_arr(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     p = _arr_accounts(spark, source_dir, cfg)
-    return checks.join_keeps_arr(p.arr_snapshot, p.sources.accounts)
+    return checks.join_keeps_arr(p.arr_rows, p.sources.accounts)
 
 
 def join_keeps_movement(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -290,7 +290,7 @@ def join_keeps_movement(spark: SparkSession, source_dir: str, cfg: ArrConfig = D
 
 
 def latest_balance_check(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return checks.latest_balance_check(_arr(spark, source_dir, cfg).arr_snapshot)
+    return checks.latest_balance_check(_arr(spark, source_dir, cfg).arr_rows)
 
 
 def movement_balance_consistency(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -307,12 +307,12 @@ def schema_contract_check(spark: SparkSession, source_dir: str, cfg: ArrConfig =
 
 def reconcile_totals(spark: SparkSession, source_dir: str, expected: DataFrame,
                      cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return reconcile.reconcile_totals(metrics.arr_over_time(_arr(spark, source_dir, cfg).arr_snapshot), expected, cfg)
+    return reconcile.reconcile_totals(metrics.arr_over_time(_arr(spark, source_dir, cfg).arr_rows), expected, cfg)
 
 
 def reconcile_accounts(spark: SparkSession, source_dir: str, expected: DataFrame,
                        cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return reconcile.reconcile_accounts(metrics.arr_by_account(_arr(spark, source_dir, cfg).arr_snapshot), expected, cfg)
+    return reconcile.reconcile_accounts(metrics.arr_by_account(_arr(spark, source_dir, cfg).arr_rows), expected, cfg)
 
 
 def reconcile_movements(spark: SparkSession, source_dir: str, expected: DataFrame,
@@ -333,13 +333,13 @@ def reconcile_policy_impact(spark: SparkSession, source_dir: str, expected: Data
 
 def reconcile_exact_totals(spark: SparkSession, source_dir: str, expected: DataFrame,
                            cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    return reconcile.reconcile_exact_totals(metrics.arr_over_time(_arr(spark, source_dir, cfg).arr_snapshot), expected)
+    return reconcile.reconcile_exact_totals(metrics.arr_over_time(_arr(spark, source_dir, cfg).arr_rows), expected)
 
 
 def reconcile_metric(spark: SparkSession, source_dir: str, expected: DataFrame,
                      cfg: ArrConfig = DEFAULT_CONFIG, fail: bool = True) -> DataFrame:
     """The deployment smoke test: raises when any expected date mismatches."""
-    totals = metrics.arr_over_time(_arr(spark, source_dir, cfg).arr_snapshot)
+    totals = metrics.arr_over_time(_arr(spark, source_dir, cfg).arr_rows)
     mismatches = reconcile.reconcile_metric(totals, expected, cfg)
     if fail:
         reconcile.require_empty(mismatches, "Ending ARR by reporting date")
@@ -396,7 +396,7 @@ def query_metric(spark: SparkSession, source_dir: str, query: MetricQuery | None
     each quarter's last snapshot)."""
     q = query or MetricQuery(metric="arr", by=("customer segment",), grain="quarter")
     p = _arr_accounts(spark, source_dir, cfg)
-    return semantic.query_metric(p.arr_snapshot, p.arr_movements, p.sources.accounts, q)
+    return semantic.query_metric(p.arr_rows, p.arr_movements, p.sources.accounts, q)
 
 
 def churn_risk_scoring(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:

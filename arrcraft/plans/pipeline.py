@@ -39,9 +39,28 @@ class Pipeline:
     def arr_snapshot(self) -> DataFrame:
         return arr.arr_snapshot(self.arr_lines, self.cfg)
 
+    @cached_property
+    def arr_rows(self) -> DataFrame:
+        """The snapshot before its grain aggregation: one row per active line
+        and month-end after the policy, with the line's value as
+        ``ending_arr``. Any sum of the snapshot over a coarser key (date,
+        account, family...) equals the same sum over these rows, NULLs
+        included, and the same (date, key) pairs are present. Metric queries
+        sum these directly, so each task pre-aggregates to the answer's own
+        grain before anything is shuffled."""
+        rows = arr.active_month_rows(
+            self.arr_lines, self.cfg, ["account_id", "subscription_id", "product_family", "line_arr"]
+        )
+        return rows.where(~rows["policy_excluded"]).select(
+            *arr.SNAPSHOT_GRAIN, rows["line_arr"].alias("ending_arr")
+        )
+
     @cached_property
     def balances(self) -> DataFrame:
-        return movements.account_balances(self.arr_snapshot, self.sources.accounts)
+        """Non-zero balances of known accounts, summed from the active line
+        months directly (equal to summing the snapshot per account)."""
+        kept = self.arr_rows.withColumnRenamed("ending_arr", "line_arr")
+        return movements.balances_from_active_rows(kept, self.sources.accounts)
 
     @cached_property
     def arr_movements(self) -> DataFrame:

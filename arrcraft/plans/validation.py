@@ -31,7 +31,7 @@ def semantic_checks(snapshot: DataFrame, movements: DataFrame, accounts: DataFra
 def semantic_contract_results(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     """The four check results, without failing."""
     p = Pipeline.read(spark, source_dir, cfg, names=ARR_ACCOUNT_SOURCES)
-    return semantic_checks(p.arr_snapshot, p.arr_movements, p.sources.accounts)
+    return semantic_checks(p.arr_rows, p.arr_movements, p.sources.accounts)
 
 
 def semantic_contract_validation(spark: SparkSession, source_dir: str, output_path: str,
