@@ -23,11 +23,6 @@ from arrcraft.functions.columns import (
     month_end_from_index,
     month_end_indexes_between,
 )
-from arrcraft.session import bounded_broadcast
-
-# Largest product catalog that is shipped whole to every task instead of
-# shuffling the line table against it (about 100 bytes per product row).
-PRODUCT_BROADCAST_ROWS = 500_000
 
 ARR_LINE_COLUMNS = [
     "subscription_line_id", "subscription_id", "account_id", "contract_id", "product_id",
@@ -47,7 +42,10 @@ def arr_lines(lines: DataFrame, subscriptions: DataFrame, products: DataFrame,
     annual value.
 
     Inner joins on exact ids: a line without a parent is dropped and a parent
-    id present k times yields k rows. Eligibility is three-valued (product
+    id present k times yields k rows. Spark picks the join strategy from the
+    sizes: a catalog under the broadcast threshold is shipped to every task;
+    larger sides are shuffled, and adaptive execution splits the partition
+    of a product or subscription that carries a large share of all lines. Eligibility is three-valued (product
     flag AND currency equals the configured one); ``line_arr`` is the
     annualized net amount, rounded per line, for eligible lines, NULL when it
     cannot be computed, and 0.00 otherwise.
@@ -62,9 +60,7 @@ def arr_lines(lines: DataFrame, subscriptions: DataFrame, products: DataFrame,
         "product_id", "product_name", "product_family", "charge_type",
         F.col("is_arr_eligible").alias("product_is_arr_eligible"),
     )
-    joined = lines.join(bounded_broadcast(prods, PRODUCT_BROADCAST_ROWS), "product_id").join(
-        subs, "subscription_id"
-    )
+    joined = lines.join(prods, "product_id").join(subs, "subscription_id")
     eligible = F.col("product_is_arr_eligible") & (F.col("currency") == F.lit(cfg.currency))
     return joined.select(
         *[c for c in ARR_LINE_COLUMNS if c not in ("is_arr_eligible", "line_arr")],

@@ -70,7 +70,7 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
     raw_counts = load_raw_sources(spark, source_dir, p["raw"])
     for row in raw_counts.collect():
         results.append(("load", row["table_name"], row["row_count"], "loaded"))
-    staged = Sources(**{
+    staged = Sources({
         name: dimensions.stage_source(spark.read.parquet(f"{p['raw']}/{name}"), name) for name in SOURCES
     })
 

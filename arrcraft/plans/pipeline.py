@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
 from arrcraft.operators import arr, movements
+from arrcraft.session import spread
 from arrcraft.sources.raw import Sources
 
 
@@ -33,7 +34,7 @@ class Pipeline:
     @cached_property
     def arr_lines(self) -> DataFrame:
         s = self.sources
-        return arr.arr_lines(s.subscription_lines, s.subscriptions, s.products, self.cfg)
+        return arr.arr_lines(spread(s.subscription_lines), s.subscriptions, s.products, self.cfg)
 
     @cached_property
     def arr_snapshot(self) -> DataFrame:

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arrcraft.schemas import SOURCES, schema_mismatches
 
@@ -18,13 +15,30 @@ def source_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
+# Source versions whose schema was already checked in this process:
+# (path, length, modification time) of the file or folder.
+_CHECKED: set[tuple[str, int, float]] = set()
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple[str, int, float] | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    return (path, status.getLen(), status.getModificationTime())
+
+
 def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source and check its columns against the declaration.
 
     Parquet carries its own types, which must equal the declared ones (names
-    and types; nullability is not a type). CSV is parsed under the declared
-    schema with header checking and fail-fast parsing, so a renamed column or
-    an unparseable value raises instead of turning into NULL.
+    and types; nullability is not a type). The check reads the file footer
+    once per file version; later reads pass the declared schema and skip
+    inference. CSV is parsed under the declared schema with header checking
+    and fail-fast parsing, so a renamed column or an unparseable value
+    raises instead of turning into NULL.
     """
     declared = SOURCES[name]
     if fmt == "csv":
@@ -35,45 +49,44 @@ def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
             .option("mode", "FAILFAST")
             .csv(path)
         )
-    df = spark.read.format(fmt).load(path)
-    bad = schema_mismatches(df.schema, declared)
-    if bad:
-        raise SchemaMismatch(f"{name} at {path} does not match its declaration: {bad}")
-    return df.select(*[F.col(f.name) for f in declared.fields])
+    stamp = _stamp(spark, path)
+    if stamp is None or stamp not in _CHECKED:
+        df = spark.read.format(fmt).load(path)
+        bad = schema_mismatches(df.schema, declared)
+        if bad:
+            raise SchemaMismatch(f"{name} at {path} does not match its declaration: {bad}")
+        if stamp is not None:
+            _CHECKED.add(stamp)
+    return spark.read.schema(declared).format(fmt).load(path)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The eight sources of one build, as lazy DataFrames."""
+    """The eight sources of one build, as lazy DataFrames: a source is opened
+    and checked the first time a job touches it."""
+
+    NAMES = tuple(SOURCES)
 
-    accounts: DataFrame
-    products: DataFrame
-    contracts: DataFrame
-    opportunities: DataFrame
-    subscriptions: DataFrame
-    subscription_lines: DataFrame
-    order_headers: DataFrame
-    order_lines: DataFrame
+    def __init__(self, frames: dict[str, DataFrame] | None = None, loader=None):
+        self._frames = dict(frames or {})
+        self._loader = loader
 
     @classmethod
     def read(cls, spark: SparkSession, base: str, fmt: str = "parquet", names=None) -> "Sources":
-        """Read every source under ``base`` (``<base>/<name>.<fmt>``).
-
-        ``names`` limits the reading to some sources; the others are left
-        as empty DataFrames of the declared schema, so a job that needs three
-        sources neither opens nor checks the other five.
-        """
-        wanted = set(names) if names is not None else set(SOURCES)
-        frames = {}
-        for name in SOURCES:
-            if name in wanted:
-                frames[name] = read_source(spark, source_path(base, name, fmt), name, fmt)
-            else:
-                frames[name] = spark.createDataFrame([], SOURCES[name])
-        return cls(**frames)
+        """Sources under ``base`` (``<base>/<name>.<fmt>``). ``names`` is
+        accepted for symmetry; reading is lazy either way."""
+        return cls(loader=lambda name: read_source(spark, source_path(base, name, fmt), name, fmt))
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SOURCES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._loader is None:
+                raise AttributeError(f"source {name} was not given")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in SOURCES}
 
     def replace(self, **frames: DataFrame) -> "Sources":
-        return Sources(**{**self.as_dict(), **frames})
+        return Sources({**self._frames, **frames}, self._loader)

@@ -50,7 +50,7 @@ GOLDEN_CFG = ArrConfig(
 def make_sources(spark, **rows) -> Sources:
     """Sources from inline rows; tables not given are empty."""
     frames = {name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in SOURCES.items()}
-    return Sources(**frames)
+    return Sources(frames)
 
 
 def duck(sf_dir: str):
