@@ -254,13 +254,9 @@ def approx_account_arr_quantiles(snapshot: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def net_revenue_retention(balances: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Trailing twelve-month net and gross retention per month-end.
-
-    The cohort of month-end d is every known account with a positive balance
-    twelve months earlier. Each cohort row is matched to the same account's
-    balance at d by an equi-join on (account, month-end).
-    """
+def _retention_pairs(balances: DataFrame, cfg: ArrConfig) -> DataFrame:
+    """(account, month-end, balance twelve months earlier, balance now) for
+    every known account with a positive balance twelve months earlier."""
     first, last = cfg.first_reported_month_end, cfg.last_month_end
     start = balances.where(F.col("balance") > 0).select(
         "account_id",
@@ -268,20 +264,40 @@ def net_revenue_retention(balances: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG)
         F.col("balance").alias("start_balance"),
     ).where(F.col("snapshot_date").between(date_lit(first), date_lit(last)))
     now = balances.select("account_id", "snapshot_date", F.col("balance").alias("now_balance"))
-    j = start.join(now, ["account_id", "snapshot_date"], "left").withColumn(
+    return start.join(now, ["account_id", "snapshot_date"], "left").withColumn(
         "now_balance", F.coalesce(F.col("now_balance"), money(F.lit(0)))
     )
-    agg = j.groupBy("snapshot_date").agg(
+
+
+def _retention(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    agg = pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("cohort_accounts"),
         F.sum("start_balance").alias("s"),
         F.sum("now_balance").alias("r"),
         F.sum(F.least("now_balance", "start_balance")).alias("g"),
     )
     return agg.select(
-        "snapshot_date", "cohort_accounts",
+        *keys, "cohort_accounts",
         money(F.col("s")).alias("starting_arr"),
         money(F.col("r")).alias("retained_arr"),
         (F.col("r").cast("double") / F.col("s").cast("double")).alias("nrr"),
         (F.col("g").cast("double") / F.col("s").cast("double")).alias("grr"),
     )
 
+
+def net_revenue_retention(balances: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Trailing twelve-month net and gross retention per month-end.
+
+    The cohort of month-end d is every known account with a positive balance
+    twelve months earlier. Each cohort row is matched to the same account's
+    balance at d by an equi-join on (account, month-end).
+    """
+    return _retention(_retention_pairs(balances, cfg), ["snapshot_date"])
+
+
+def net_revenue_retention_by_segment(balances: DataFrame, accounts: DataFrame,
+                                     cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Retention per month-end and customer segment (as stored; an account id
+    listed k times counts k times, like every account join)."""
+    pairs = join_accounts(_retention_pairs(balances, cfg), accounts, ["segment"])
+    return _retention(pairs, ["snapshot_date", "segment"])

@@ -156,3 +156,16 @@ SELECT snapshot_date, CAST(count(*) AS BIGINT) AS cohort_accounts,
        CAST(SUM(nb) AS DOUBLE) / CAST(SUM(sb) AS DOUBLE) AS nrr,
        CAST(SUM(least(nb, sb)) AS DOUBLE) / CAST(SUM(sb) AS DOUBLE) AS grr
 FROM pairs GROUP BY 1""").replace("\n, pairs AS", ", pairs AS")
+
+NET_REVENUE_RETENTION_BY_SEGMENT_SQL = with_models(f"""
+, pairs AS (
+  SELECT cur.snapshot_date, cur.account_id, p.e AS sb, cur.e AS nb
+  FROM balances cur JOIN balances p
+    ON p.account_id = cur.account_id
+   AND p.snapshot_date = CAST(last_day(cur.snapshot_date - INTERVAL 12 MONTH) AS DATE)
+  WHERE cur.snapshot_date >= DATE '{_cfg.reporting_start}' AND p.e > 0)
+SELECT snapshot_date, a.segment, CAST(count(*) AS BIGINT) AS cohort_accounts,
+       {M.format("SUM(sb)")} AS starting_arr, {M.format("SUM(nb)")} AS retained_arr,
+       CAST(SUM(nb) AS DOUBLE) / CAST(SUM(sb) AS DOUBLE) AS nrr,
+       CAST(SUM(least(nb, sb)) AS DOUBLE) / CAST(SUM(sb) AS DOUBLE) AS grr
+FROM pairs JOIN accounts a ON a.account_id = pairs.account_id GROUP BY 1, 2""").replace("\n, pairs AS", ", pairs AS")

@@ -177,6 +177,12 @@ def net_revenue_retention(spark: SparkSession, source_dir: str, cfg: ArrConfig =
     return metrics.net_revenue_retention(_arr_accounts(spark, source_dir, cfg).balances, cfg)
 
 
+def net_revenue_retention_by_segment(spark: SparkSession, source_dir: str,
+                                     cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _arr_accounts(spark, source_dir, cfg)
+    return metrics.net_revenue_retention_by_segment(p.balances, p.sources.accounts, cfg)
+
+
 # Data quality ---------------------------------------------------------------------------
 
 def _quality_sources(spark: SparkSession, source_dir: str, names) -> Sources:

@@ -42,6 +42,7 @@ CASES = {
     "top_accounts_by_latest_arr": metrics_sql.TOP_ACCOUNTS_BY_LATEST_ARR_SQL,
     "active_account_counts": metrics_sql.ACTIVE_ACCOUNT_COUNTS_SQL,
     "net_revenue_retention": metrics_sql.NET_REVENUE_RETENTION_SQL,
+    "net_revenue_retention_by_segment": metrics_sql.NET_REVENUE_RETENTION_BY_SEGMENT_SQL,
     "dq_completeness": quality_sql.DQ_COMPLETENESS_SQL,
     "dq_validity": quality_sql.DQ_VALIDITY_SQL,
     "dq_duplicates": quality_sql.DQ_DUPLICATES_SQL,
