@@ -294,48 +294,45 @@ def movement_balance_consistency(movements: DataFrame, balances: DataFrame, acco
 
     Both sides are step functions of the month: cumulative movement changes
     only on movement dates, the balance only on a month with a balance or the
-    month after one. Evaluating the difference on those event months (per
-    account, one window) and spreading a non-zero difference over the months
-    up to the next event checks every account-month without building the
-    accounts x months grid.
+    month after one. Movements, balances and "balance stops" markers are
+    unioned and summed per (account, month-end) in one aggregate; one window
+    per account then evaluates the difference at those event months and a
+    non-zero difference is spread over the months up to the next event. No
+    accounts x months grid is built.
     """
     first, last = cfg.first_reported_month_end, cfg.last_month_end
     opening_me = cfg.first_reported_month_end.replace(day=1) - dt.timedelta(days=1)
-    known = accounts.select("account_id")
-    mov = movements.join(known, "account_id", "left_semi").select(
-        "account_id", "snapshot_date", F.col("movement_amount").alias("mv")
-    )
+    none = F.lit(None).cast("decimal(18,2)")
+    zero = money(F.lit(0))
+    d = F.col("snapshot_date")
     next_me = F.last_day(F.add_months(F.trunc("snapshot_date", "month"), 1))
+    mov = movements.join(accounts.select("account_id"), "account_id", "left_semi")
     events = (
-        mov.select("account_id", "snapshot_date")
-        .unionByName(balances.select("account_id", "snapshot_date"))
-        .unionByName(balances.select("account_id", next_me.alias("snapshot_date")))
-        .where(F.col("snapshot_date").between(date_lit(first), date_lit(last)))
-        .distinct()
-    )
-    opening = balances.where(F.col("snapshot_date") == date_lit(opening_me)).select(
-        "account_id", F.col("balance").alias("b0")
-    )
-    mv_sum = mov.groupBy("account_id", "snapshot_date").agg(F.sum("mv").alias("mv"))
-    j = (
-        events.join(mv_sum, ["account_id", "snapshot_date"], "left")
-        .join(balances, ["account_id", "snapshot_date"], "left")
-        .join(opening, "account_id", "left")
+        mov.select("account_id", "snapshot_date", F.col("movement_amount").alias("mv"), none.alias("bal"))
+        .unionByName(balances.select("account_id", "snapshot_date", zero.alias("mv"), F.col("balance").alias("bal")))
+        .unionByName(balances.select("account_id", next_me.alias("snapshot_date"), zero.alias("mv"), none.alias("bal")))
+        .where(d.between(date_lit(first), date_lit(last)) | (d == date_lit(opening_me)))
+        .groupBy("account_id", "snapshot_date")
+        .agg(F.sum("mv").alias("mv"), F.sum("bal").alias("bal"))
     )
-    w = Window.partitionBy("account_id").orderBy("snapshot_date")
-    zero = F.lit(0)
-    diffs = j.select(
+    by_account = Window.partitionBy("account_id")
+    w = by_account.orderBy("snapshot_date")
+    staged = events.select(
+        "account_id", "snapshot_date", "mv", "bal",
+        F.max(F.when(d == date_lit(opening_me), F.col("bal"))).over(by_account).alias("b0"),
+    ).where(d >= date_lit(first))
+    diffs = staged.select(
         "account_id", "snapshot_date",
-        F.sum(F.coalesce("mv", zero)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-        (F.coalesce("balance", zero) - F.coalesce("b0", zero)).alias("change"),
+        F.sum("mv").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        (F.coalesce("bal", zero) - F.coalesce("b0", zero)).alias("change"),
         F.lead("snapshot_date").over(w).alias("next_event"),
     ).where(F.col("cum") != F.col("change"))
     until = F.coalesce(F.date_sub(F.col("next_event"), 1), date_lit(last))
-    months = F.sequence(
-        F.trunc("snapshot_date", "month"), F.trunc(until, "month"), F.expr("interval 1 month")
-    )
+    months = F.sequence(F.trunc("snapshot_date", "month"), F.trunc(until, "month"), F.expr("interval 1 month"))
     return diffs.select(
-        "account_id", F.explode(F.transform(months, lambda m: F.last_day(m))).alias("snapshot_date"),
+        "account_id", F.explode(months).alias("m"),
         money(F.col("cum")).alias("cumulative_movement"), money(F.col("change")).alias("balance_change"),
-    ).where(F.col("snapshot_date") <= until)
-
+        until.alias("until"),
+    ).select(
+        "account_id", F.last_day("m").alias("snapshot_date"), "cumulative_movement", "balance_change", "until",
+    ).where(F.col("snapshot_date") <= F.col("until")).drop("until")

@@ -81,8 +81,11 @@ def latest_snapshot_date(snapshot: DataFrame) -> DataFrame:
 
 def at_latest_date(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows of the single latest date. The date is chosen over all
-    rows, before any join or grouping; it is one row, so it is broadcast."""
-    return snapshot.join(F.broadcast(latest_snapshot_date(snapshot)), "snapshot_date", "left_semi")
+    rows, before any join or grouping, as a scalar subquery: Spark runs it
+    once and filters with the value (on a published, date-partitioned
+    snapshot the filter prunes partitions)."""
+    latest = snapshot.agg(F.max("snapshot_date")).scalar()
+    return snapshot.where(F.col("snapshot_date") == latest)
 
 
 def arr_latest_total(snapshot: DataFrame) -> DataFrame:
@@ -211,8 +214,7 @@ def top_accounts_by_latest_arr(snapshot: DataFrame, n: int = 10) -> DataFrame:
         F.col("account_id").isNotNull() & F.col("ending_arr").isNotNull()
     )
     top = latest.select("ending_arr").orderBy(F.col("ending_arr").desc()).limit(n)
-    cutoff = top.agg(F.min("ending_arr").alias("cutoff"))
-    cand = latest.join(F.broadcast(cutoff), F.col("ending_arr") >= F.col("cutoff")).drop("cutoff")
+    cand = latest.where(F.col("ending_arr") >= top.agg(F.min("ending_arr")).scalar())
     values = cand.groupBy("ending_arr").agg(F.count(F.lit(1)).alias("n"))
     above = Window.orderBy(F.col("ending_arr").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = values.select(

@@ -93,9 +93,10 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
     publish_with_contract(moves, ARR_MOVEMENTS, p["arr_movements"], "arr_movements", ["snapshot_date"])
     moves = published("arr_movements", p["arr_movements"])
 
+    completeness, validity = quality.completeness_and_validity(staged.subscriptions, staged.subscription_lines, cfg)
     reports = {
-        "dq_completeness": quality.dq_completeness(staged.subscriptions, staged.subscription_lines),
-        "dq_validity": quality.dq_validity(staged.subscriptions, staged.subscription_lines, cfg),
+        "dq_completeness": completeness,
+        "dq_validity": validity,
         "dq_duplicates": quality.dq_duplicates(staged),
         "dq_referential_integrity": quality.dq_referential_integrity(staged),
         "dq_coverage": quality.dq_coverage(staged.subscriptions, staged.subscription_lines, snapshot, cfg),

@@ -216,12 +216,13 @@ def dq_coverage(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_C
 def quality_reports(p: Pipeline) -> dict[str, DataFrame]:
     """The five quality reports of one pipeline, by name."""
     s = p.sources
+    completeness, validity = quality.completeness_and_validity(s.subscriptions, s.subscription_lines, p.cfg)
     return {
-        "dq_completeness": quality.dq_completeness(s.subscriptions, s.subscription_lines),
-        "dq_validity": quality.dq_validity(s.subscriptions, s.subscription_lines, p.cfg),
+        "dq_completeness": completeness,
+        "dq_validity": validity,
         "dq_duplicates": quality.dq_duplicates(s),
         "dq_referential_integrity": quality.dq_referential_integrity(s),
-        "dq_coverage": quality.dq_coverage(s.subscriptions, s.subscription_lines, p.arr_snapshot, p.cfg),
+        "dq_coverage": quality.dq_coverage(s.subscriptions, s.subscription_lines, p.arr_rows, p.cfg),
     }
 
 

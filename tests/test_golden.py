@@ -111,3 +111,14 @@ def test_excluded_lines_are_the_ineligible_ones(book):
     ids = [r["subscription_line_id"] for r in arr.excluded_lines(book.arr_lines).collect()]
     assert ids == ["L4", "L5"]
     assert book.arr_lines.where(F.col("subscription_line_id") == "L8").first()["line_arr"] == m(2400)
+
+
+def test_consistency_check_finds_a_missing_movement(book):
+    broken = book.arr_movements.where(~((F.col("account_id") == "A1") & (F.col("snapshot_date") == d("2025-03-31"))))
+    got = sorted((r["snapshot_date"], r["cumulative_movement"], r["balance_change"])
+                 for r in checks.movement_balance_consistency(broken, book.balances, book.sources.accounts,
+                                                              GOLDEN_CFG).where("account_id = 'A1'").collect())
+    assert got == [(d("2025-03-31"), m(12000), m(18000)), (d("2025-04-30"), m(12000), m(18000)),
+                   (d("2025-05-31"), m(8400), m(14400)), (d("2025-06-30"), m(8400), m(14400))]
+    assert checks.movement_balance_consistency(book.arr_movements, book.balances, book.sources.accounts,
+                                               GOLDEN_CFG).isEmpty()
