@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
 from arrcraft.functions.columns import date_lit, entity_key, money, period_end
-from arrcraft.operators.movements import MOVEMENT_TYPES
+from arrcraft.operators.movements import MOVEMENT_TYPES, labelled_changes
 
 ACCOUNT_ATTRIBUTES = ["account_name", "segment", "region"]
 
@@ -157,35 +157,33 @@ def quarterly_arr_and_net_movement(snapshot: DataFrame, movements: DataFrame) ->
     return arr.join(mov, "quarter_end", "full").select("quarter_end", "ending_arr", "net_arr_movement")
 
 
-def arr_bridge(balances: DataFrame, movements: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+def arr_bridge(balances: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly waterfall over the known accounts: opening balance, each movement
     type and closing balance, for every reported month-end (zeros when nothing
-    moves). ``balances`` are the non-zero account balances."""
+    moves). One aggregate over the labelled changes gives all of it, so
+    opening + the five flows = closing holds by construction. ``balances``
+    are the non-zero account balances."""
     spark = balances.sparkSession
     months = spark.createDataFrame(
         [(d,) for d in cfg.month_ends() if d >= cfg.first_reported_month_end], "snapshot_date date"
     )
-    totals = balances.groupBy("snapshot_date").agg(F.sum("balance").alias("total"))
-    by_type = movements.groupBy("snapshot_date").pivot("movement_type", MOVEMENT_TYPES).agg(
-        F.sum("movement_amount")
-    )
-    opening = totals.select(
-        F.last_day(F.add_months(F.trunc("snapshot_date", "month"), 1)).alias("snapshot_date"),
-        F.col("total").alias("opening"),
+    changes = labelled_changes(balances, cfg).where(
+        F.col("snapshot_date") >= date_lit(cfg.first_reported_month_end))
+    flow = F.col("e") - F.col("b")
+    agg = changes.groupBy("snapshot_date").agg(
+        F.sum("b").alias("opening"),
+        *[F.sum(F.when(F.col("movement_type") == t, flow)).alias(t) for t in MOVEMENT_TYPES],
+        F.sum("e").alias("closing"),
     )
     zero = money(F.lit(0))
-    out = (
-        F.broadcast(months)
-        .join(opening, "snapshot_date", "left")
-        .join(totals, "snapshot_date", "left")
-        .join(by_type, "snapshot_date", "left")
-    )
+    # The calendar has at most 12 month-ends a year: a proven broadcast bound.
+    out = F.broadcast(months).join(agg, "snapshot_date", "left")
     return out.select(
         "snapshot_date",
         F.coalesce(money(F.col("opening")), zero).alias("beginning_arr"),
         *[F.coalesce(money(F.col(t)), zero).alias(f"{t}_arr")
           for t in ["new", "expansion", "reactivation", "contraction", "churn"]],
-        F.coalesce(money(F.col("total")), zero).alias("ending_arr"),
+        F.coalesce(money(F.col("closing")), zero).alias("ending_arr"),
     )
 
 

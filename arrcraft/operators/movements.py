@@ -50,14 +50,13 @@ def balances_from_active_rows(rows: DataFrame, accounts: DataFrame) -> DataFrame
     return bal.join(accounts.select("account_id"), "account_id", "left_semi")
 
 
-def movements_from_balances(balances: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Label the change of each account's balance from the previous month-end.
-
-    First match wins: reactivation (from 0 to positive after an earlier
-    positive balance), new (from 0 to positive), churn (from positive to 0),
-    expansion (up), contraction (down); no change gives no row. Previous and
-    earlier balances are taken over the whole calendar before the reporting
-    start is applied, so an account that existed before it is not new.
+def labelled_changes(balances: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """(account_id, snapshot_date, b, e, movement_type) for every month-end
+    where an account's balance is non-zero or just stopped being so, over the
+    whole calendar. ``b`` is the previous month-end's balance, ``e`` this
+    one's; ``movement_type`` is NULL when they are equal. Summed per date,
+    ``b`` and ``e`` give the total opening and closing balance, since every
+    account with a non-zero balance on either side has exactly one row.
     """
     w = Window.partitionBy("account_id").orderBy("snapshot_date")
     mi = month_index(F.col("snapshot_date"))
@@ -98,16 +97,29 @@ def movements_from_balances(balances: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG
         .when(e > b, "expansion")
         .when(e < b, "contraction")
     )
+    return rows.select("account_id", "snapshot_date", "b", "e", label.alias("movement_type"))
+
+
+def movements_from_balances(balances: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Label the change of each account's balance from the previous month-end.
+
+    First match wins: reactivation (from 0 to positive after an earlier
+    positive balance), new (from 0 to positive), churn (from positive to 0),
+    expansion (up), contraction (down); no change gives no row. Previous and
+    earlier balances are taken over the whole calendar before the reporting
+    start is applied, so an account that existed before it is not new.
+    """
+    b, e = F.col("b"), F.col("e")
     return (
-        rows.where(F.col("snapshot_date") >= date_lit(cfg.first_reported_month_end))
+        labelled_changes(balances, cfg)
+        .where((F.col("snapshot_date") >= date_lit(cfg.first_reported_month_end)) & F.col("movement_type").isNotNull())
         .select(
             "snapshot_date", "account_id",
             money(b).alias("beginning_arr"),
             money(e).alias("ending_arr"),
             money(e - b).alias("movement_amount"),
-            label.alias("movement_type"),
+            "movement_type",
         )
-        .where(F.col("movement_type").isNotNull())
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
-from arrcraft.operators import arr, checks, churn, lineage, metrics, quality, reconcile, semantic
+from arrcraft.operators import arr, checks, churn, lineage, metrics, movements, quality, reconcile, semantic
 from arrcraft.operators.dimensions import account_dimension as _account_dimension
 from arrcraft.plans.pipeline import ARR_ACCOUNT_SOURCES, ARR_SOURCES, Pipeline
 from arrcraft.operators.semantic import MetricQuery
@@ -165,7 +165,7 @@ def movement_entity_keys(spark: SparkSession, source_dir: str, cfg: ArrConfig =
 
 def arr_bridge(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     p = _arr_accounts(spark, source_dir, cfg)
-    return metrics.arr_bridge(p.balances, p.arr_movements, cfg)
+    return metrics.arr_bridge(p.balances, cfg)
 
 
 def quarterly_arr_and_net_movement(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -302,7 +302,11 @@ def latest_balance_check(spark: SparkSession, source_dir: str, cfg: ArrConfig =
 
 def movement_balance_consistency(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     p = _arr_accounts(spark, source_dir, cfg)
-    return checks.movement_balance_consistency(p.arr_movements, p.balances, p.sources.accounts, cfg)
+    # The check reads the balances twice (directly and through the movements):
+    # materialize them once in the shared checkpoint folder.
+    balances = cut_lineage(p.balances)
+    moves = movements.movements_from_balances(balances, cfg)
+    return checks.movement_balance_consistency(moves, balances, p.sources.accounts, cfg)
 
 
 def schema_contract_check(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:

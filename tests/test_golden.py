@@ -73,7 +73,7 @@ def test_metric_service_synonyms(book):
 
 
 def test_bridge_reconciles(book):
-    rows = metrics.arr_bridge(book.balances, book.arr_movements, GOLDEN_CFG).collect()
+    rows = metrics.arr_bridge(book.balances, GOLDEN_CFG).collect()
     assert len(rows) == 6
     for r in rows:
         flows = r["new_arr"] + r["expansion_arr"] + r["reactivation_arr"] + r["contraction_arr"] + r["churn_arr"]
