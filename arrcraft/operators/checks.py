@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
-from arrcraft.functions.columns import date_lit, money
+from arrcraft.functions.columns import date_lit, money, month_end_from_index, month_end_indexes_between
 from arrcraft.operators.quality import orphan_keys
 from arrcraft.schemas import FACT_CONTRACTS, schema_mismatches
 from arrcraft.sources.raw import Sources
@@ -200,33 +200,42 @@ def pricing_math_violations(lines: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -
     )
 
 
-def snapshot_rows_without_active_line(snapshot: DataFrame, lines_arr: DataFrame) -> DataFrame:
+def snapshot_rows_without_active_line(snapshot: DataFrame, lines_arr: DataFrame,
+                                      cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     """Snapshot rows that no eligible line of the same account, subscription
-    and family covers on that date (plain equality: NULL keys never match).
-    An anti-join on the three keys with the date range as residual."""
-    cover = lines_arr.where(F.col("is_arr_eligible")).select(
-        F.col("account_id").alias("l_account_id"),
-        F.col("subscription_id").alias("l_subscription_id"),
-        F.col("product_family").alias("l_product_family"),
-        "line_start_date", "line_end_date",
-    )
-    s = snapshot.alias("s")
-    cond = (
-        (F.col("s.account_id") == F.col("l_account_id"))
-        & (F.col("s.subscription_id") == F.col("l_subscription_id"))
-        & (F.col("s.product_family") == F.col("l_product_family"))
-        & (F.col("line_start_date") <= F.col("s.snapshot_date"))
-        & (F.col("s.snapshot_date") <= F.col("line_end_date"))
+    and family covers on that date (plain equality: NULL keys never match;
+    subscription dates are not consulted).
+
+    Each eligible line is expanded to the calendar month-ends its own dates
+    cover and the coverage is de-duplicated, so the check is an equi anti-join
+    on (account, subscription, family, month-end) with one row per key: a
+    subscription with a huge number of lines is never compared pair by pair.
+    """
+    lo = F.greatest(F.col("line_start_date"), date_lit(cfg.history_start))
+    hi = F.least(F.col("line_end_date"), date_lit(cfg.reporting_end))
+    keys = ["account_id", "subscription_id", "product_family"]
+    coverage = (
+        lines_arr.where(F.col("is_arr_eligible") & F.col("line_start_date").isNotNull()
+                        & F.col("line_end_date").isNotNull() & (lo <= hi))
+        .select(*keys, F.explode(month_end_indexes_between(lo, hi)).alias("_month"))
+        .select(*keys, month_end_from_index(F.col("_month")).alias("snapshot_date"))
+        .distinct()
     )
-    return s.join(cover, cond, "left_anti")
+    return snapshot.join(coverage, [*keys, "snapshot_date"], "left_anti").select(*snapshot.columns)
 
 
 def snapshot_rows_outside_subscription_term(snapshot: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    subs = subscriptions.select("subscription_id", F.col("start_date").alias("s_start"), F.col("end_date").alias("s_end"))
-    j = snapshot.join(subs, "subscription_id")
-    return j.where((F.col("snapshot_date") < F.col("s_start")) | (F.col("snapshot_date") > F.col("s_end"))).select(
-        "snapshot_date", "account_id", "subscription_id", "product_family", "ending_arr"
-    )
+    """Snapshot rows dated outside the term of their subscription, once per
+    matching subscription row. Subscription rows are collapsed to distinct
+    terms with a copy count before the join, and only offending rows are
+    repeated afterwards."""
+    terms = subscriptions.groupBy(
+        "subscription_id", F.col("start_date").alias("s_start"), F.col("end_date").alias("s_end")
+    ).agg(F.count(F.lit(1)).alias("copies"))
+    j = snapshot.join(terms, "subscription_id")
+    bad = j.where((F.col("snapshot_date") < F.col("s_start")) | (F.col("snapshot_date") > F.col("s_end")))
+    return bad.select(*snapshot.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")) \
+        .select(*snapshot.columns)
 
 
 def schema_contract_check(spark: SparkSession, facts: dict[str, DataFrame],
@@ -244,13 +253,18 @@ def schema_contract_check(spark: SparkSession, facts: dict[str, DataFrame],
 
 # Semantic checks ------------------------------------------------------------------------
 
+def _account_copies(accounts: DataFrame) -> DataFrame:
+    """One row per account id with the number of rows listing it."""
+    return accounts.groupBy("account_id").agg(F.count(F.lit(1)).alias("copies"))
+
+
 def join_keeps_arr(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
     """Month-ends where joining the snapshot to accounts loses or multiplies
     ARR. The snapshot is summed per (date, account) before the join."""
     certified = snapshot.groupBy("snapshot_date").agg(money(F.sum("ending_arr")).alias("certified_ending_arr"))
     per_acc = snapshot.groupBy("snapshot_date", "account_id").agg(F.sum("ending_arr").alias("a"))
-    joined = per_acc.join(accounts.select("account_id"), "account_id").groupBy("snapshot_date").agg(
-        money(F.sum("a")).alias("joined_ending_arr")
+    joined = per_acc.join(_account_copies(accounts), "account_id").groupBy("snapshot_date").agg(
+        money(F.sum(F.col("a") * F.col("copies"))).alias("joined_ending_arr")
     )
     j = certified.join(joined, "snapshot_date", "full")
     return j.where(~F.col("certified_ending_arr").eqNullSafe(F.col("joined_ending_arr")))
@@ -261,8 +275,8 @@ def join_keeps_movement(movements: DataFrame, accounts: DataFrame) -> DataFrame:
         money(F.sum("movement_amount")).alias("certified_movement_amount")
     )
     per_acc = movements.groupBy("snapshot_date", "account_id").agg(F.sum("movement_amount").alias("m"))
-    joined = per_acc.join(accounts.select("account_id"), "account_id").groupBy("snapshot_date").agg(
-        money(F.sum("m")).alias("joined_movement_amount")
+    joined = per_acc.join(_account_copies(accounts), "account_id").groupBy("snapshot_date").agg(
+        money(F.sum(F.col("m") * F.col("copies"))).alias("joined_movement_amount")
     )
     j = certified.join(joined, "snapshot_date", "full")
     return j.where(~F.col("certified_movement_amount").eqNullSafe(F.col("joined_movement_amount")))

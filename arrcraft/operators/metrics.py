@@ -46,8 +46,14 @@ def arr_by_product_family(snapshot: DataFrame) -> DataFrame:
 
 def join_accounts(fact_by_account: DataFrame, accounts: DataFrame, attributes: list[str]) -> DataFrame:
     """Inner join to the account dimension on the exact id: an unknown account
-    drops out and an id listed k times counts k times."""
-    return fact_by_account.join(accounts.select("account_id", *attributes), "account_id")
+    drops out and an id listed k times counts k times.
+
+    The dimension is first collapsed to one row per (id, attributes) with its
+    number of ``copies``; callers multiply their measures by it. Repeated
+    account rows, however many, never multiply rows inside the join.
+    """
+    dim = accounts.groupBy("account_id", *attributes).agg(F.count(F.lit(1)).alias("copies"))
+    return fact_by_account.join(dim, "account_id")
 
 
 def arr_by_account_attributes(snapshot: DataFrame, accounts: DataFrame, attributes: list[str],
@@ -56,7 +62,9 @@ def arr_by_account_attributes(snapshot: DataFrame, accounts: DataFrame, attribut
     (such as product_family). Values are grouped as stored; NULL is a group."""
     keys = ["snapshot_date", "account_id", *fact_keys]
     pre = _sum_arr(snapshot, keys)
-    return _sum_arr(join_accounts(pre, accounts, attributes), ["snapshot_date", *attributes, *fact_keys])
+    joined = join_accounts(pre, accounts, attributes)
+    return joined.groupBy("snapshot_date", *attributes, *fact_keys).agg(
+        money(F.sum(F.col("ending_arr") * F.col("copies"))).alias("ending_arr"))
 
 
 def arr_by_segment(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -136,7 +144,7 @@ def net_movement_by_quarter(movements: DataFrame) -> DataFrame:
 def net_movement_by_segment(movements: DataFrame, accounts: DataFrame) -> DataFrame:
     pre = movements.groupBy("snapshot_date", "account_id").agg(F.sum("movement_amount").alias("m"))
     return join_accounts(pre, accounts, ["segment"]).groupBy("snapshot_date", "segment").agg(
-        money(F.sum("m")).alias("net_arr_movement")
+        money(F.sum(F.col("m") * F.col("copies"))).alias("net_arr_movement")
     )
 
 
@@ -270,11 +278,12 @@ def _retention_pairs(balances: DataFrame, cfg: ArrConfig) -> DataFrame:
 
 
 def _retention(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    k = F.col("copies") if "copies" in pairs.columns else F.lit(1)
     agg = pairs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("cohort_accounts"),
-        F.sum("start_balance").alias("s"),
-        F.sum("now_balance").alias("r"),
-        F.sum(F.least("now_balance", "start_balance")).alias("g"),
+        F.sum(k).cast("long").alias("cohort_accounts"),
+        F.sum(F.col("start_balance") * k).alias("s"),
+        F.sum(F.col("now_balance") * k).alias("r"),
+        F.sum(F.least("now_balance", "start_balance") * k).alias("g"),
     )
     return agg.select(
         *keys, "cohort_accounts",

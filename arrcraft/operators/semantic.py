@@ -113,7 +113,8 @@ def query_metric(snapshot: DataFrame, movements: DataFrame, accounts: DataFrame,
     pre = fact.groupBy(*keys).agg(F.sum(measure).alias("_m"))
     if wanted & ACCOUNT_ATTRIBUTES:
         attrs = sorted(wanted & ACCOUNT_ATTRIBUTES)
-        pre = pre.join(accounts.select("account_id", *attrs), "account_id")
+        dim = accounts.groupBy("account_id", *attrs).agg(F.count(F.lit(1)).alias("_copies"))
+        pre = pre.join(dim, "account_id").withColumn("_m", F.col("_m") * F.col("_copies"))
     pre = _filter(pre, where, fact_name)
 
     group = list(by)

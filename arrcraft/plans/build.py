@@ -143,7 +143,7 @@ def data_tests(s: Sources, lines_arr: DataFrame, snapshot: DataFrame, moves: Dat
     tests["ineligible_lines_excluded"] = checks.ineligible_lines_with_arr(lines_arr)
     tests["line_dates_within_subscription"] = checks.line_dates_outside_subscription(lines_arr)
     tests["pricing_math"] = checks.pricing_math_violations(s.subscription_lines, cfg)
-    tests["snapshot_only_contains_active_lines"] = checks.snapshot_rows_without_active_line(snapshot, lines_arr)
+    tests["snapshot_only_contains_active_lines"] = checks.snapshot_rows_without_active_line(snapshot, lines_arr, cfg)
     tests["snapshot_only_contains_active_subscriptions"] = checks.snapshot_rows_outside_subscription_term(
         snapshot, s.subscriptions)
     return tests

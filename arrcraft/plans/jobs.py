@@ -277,7 +277,7 @@ def pricing_math_violations(spark: SparkSession, source_dir: str, cfg: ArrConfig
 
 def snapshot_rows_without_active_line(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     p = _arr(spark, source_dir, cfg)
-    return checks.snapshot_rows_without_active_line(p.arr_snapshot, p.arr_lines)
+    return checks.snapshot_rows_without_active_line(p.arr_snapshot, p.arr_lines, cfg)
 
 
 def snapshot_rows_outside_subscription_term(spark: SparkSession, source_dir: str,

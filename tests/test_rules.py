@@ -177,3 +177,23 @@ def test_config_guard():
     with pytest.raises(ValueError):
         ArrConfig(history_start=d("2025-01-01"), reporting_start=d("2025-01-01")).validate_for_movements()
     assert ArrConfig().month_ends()[0] == dt.date(2020, 1, 31) and len(ArrConfig().month_ends()) == 84
+
+
+def test_rows_outside_a_repeated_subscription_term(spark):
+    # The same subscription id twice, once with a shorter term: the line joins
+    # both rows, and the snapshot months past the shorter term are reported.
+    p = pipe(spark, [sub("S1"), sub("S1", end="2025-02-28")], [line("L1")])
+    got = sorted(r["snapshot_date"] for r in checks.snapshot_rows_outside_subscription_term(
+        p.arr_snapshot, p.sources.subscriptions).collect())
+    assert got == [d(x) for x in ["2025-03-31", "2025-04-30", "2025-05-31", "2025-06-30"]]
+    assert p.arr_snapshot.where("snapshot_date = date'2025-01-31'").first()["ending_arr"] == m(2400)
+
+
+def test_repeated_account_rows_count_per_copy(spark):
+    from arrcraft.operators import metrics
+
+    accounts = [("A1", "n", "SMB", "Europe"), ("A1", "n", "SMB", "Europe"), ("A1", "n", "Enterprise", "Europe")]
+    p = pipe(spark, [sub("S1")], [line("L1")], accounts=accounts)
+    got = {r["segment"]: r["ending_arr"] for r in metrics.arr_by_segment(p.arr_snapshot, p.sources.accounts)
+           .where("snapshot_date = date'2025-01-31'").collect()}
+    assert got == {"SMB": m(2400), "Enterprise": m(1200)}
