@@ -206,6 +206,17 @@ def movement_entity_keys(movements: DataFrame) -> DataFrame:
     return movements.withColumn("arr_movement_key", entity_key(F.col("snapshot_date"), F.col("account_id")))
 
 
+def snapshot_detail(snapshot: DataFrame) -> DataFrame:
+    """All certified rows in grain order (NULLs last), for inspection."""
+    return snapshot.orderBy(*[F.col(c).asc_nulls_last() for c in
+                              ["snapshot_date", "account_id", "subscription_id", "product_family"]])
+
+
+def movement_detail(movements: DataFrame) -> DataFrame:
+    """All movements by date and account (NULLs last)."""
+    return movements.orderBy(F.col("snapshot_date").asc_nulls_last(), F.col("account_id").asc_nulls_last())
+
+
 def top_accounts_by_latest_arr(snapshot: DataFrame, n: int = 10) -> DataFrame:
     """The n largest accounts by Ending ARR at the latest snapshot date; rank is
     1 + the number of accounts with a strictly greater balance, so ties at the

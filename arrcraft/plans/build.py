@@ -16,7 +16,7 @@ from arrcraft.operators import arr, checks, dimensions, movements, quality
 from arrcraft.schemas import ARR_MOVEMENTS, ARR_SNAPSHOT, SOURCES
 from arrcraft.session import scratch_path
 from arrcraft.sources.raw import Sources, read_source, source_path
-from arrcraft.sources.sinks import publish_table, publish_with_contract
+from arrcraft.sources.sinks import publish_table, publish_view, publish_with_contract
 
 RESULT_SCHEMA = "step string, model string, row_count bigint, status string"
 
@@ -71,7 +71,8 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
     for row in raw_counts.collect():
         results.append(("load", row["table_name"], row["row_count"], "loaded"))
     staged = Sources({
-        name: dimensions.stage_source(spark.read.parquet(f"{p['raw']}/{name}"), name) for name in SOURCES
+        name: publish_view(dimensions.stage_source(spark.read.parquet(f"{p['raw']}/{name}"), name), f"stg_{name}")
+        for name in SOURCES
     })
 
     days = dimensions.daily_calendar(spark, cfg)

@@ -14,6 +14,13 @@ from arrcraft.schemas import schema_mismatches
 from arrcraft.sources.raw import SchemaMismatch
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a model under ``name`` for SQL in this session (a lazy view:
+    it is recomputed from its sources on every use)."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ()) -> None:
     """Replace the table at ``path`` whole (every partition, also ones the new
     rows no longer have). A stopped run is repaired by running it again."""
