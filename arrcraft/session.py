@@ -78,13 +78,3 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after proving that ``df`` has at most ``max_rows``
-    rows. The probe reads at most ``max_rows + 1`` rows; a larger side keeps the
-    shuffle join (which adaptive execution may still turn into a broadcast
-    from runtime statistics)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
