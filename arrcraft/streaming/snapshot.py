@@ -1,14 +1,18 @@
 """The certified snapshot maintained from a stream of subscription lines.
 
 Subscriptions and products are static; lines arrive in any order and
-batching. Each micro-batch is enriched, exploded into its active
-month-ends and reduced to per-grain partial sums; those partials are written
-under the batch id (an overwrite, so a replayed batch replaces its own
-output instead of adding to it). The month-ends the batch touches are then
-recomputed from all partials and their snapshot partitions replaced, which
-restates past months when late or backdated lines arrive. Progress lives in
-the stream checkpoint: after a stop, the last planned batch is replayed with
-the same rows, and nothing is lost or counted twice.
+batching. The stream is enriched, exploded into active month-ends and
+summed per snapshot grain by a stateful streaming aggregation: Spark's state
+store keeps the running sum of every grain key, checkpointed with the
+stream's progress, so a restart neither loses nor double counts a line and
+state size follows the snapshot, not the number of batches.
+
+In update mode each micro-batch emits the current totals of the keys it
+changed. They are merged into the published table: for the month-ends a
+batch touched, the existing rows of other keys are kept, the changed keys
+take their new totals, and exactly those ``snapshot_date`` partitions are
+replaced. Late or backdated lines therefore restate past months. The totals
+are absolute, so replaying a batch after a stop writes the same partitions.
 """
 
 from __future__ import annotations
@@ -18,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
-from arrcraft.functions.columns import money
+from arrcraft.functions.columns import cents, money_from_cents
 from arrcraft.operators import arr
 from arrcraft.schemas import ARR_SNAPSHOT, SUBSCRIPTION_LINES
-from arrcraft.sources.sinks import replace_partitions
+from arrcraft.session import path_exists
+from arrcraft.sources.sinks import publish_table, replace_partitions
 
 
 def line_stream(spark: SparkSession, lines_dir: str, file_glob: str = "*.parquet",
@@ -32,38 +37,57 @@ def line_stream(spark: SparkSession, lines_dir: str, file_glob: str = "*.parquet
     return reader.parquet(lines_dir)
 
 
-def _partials(batch: DataFrame, subscriptions: DataFrame, products: DataFrame, cfg: ArrConfig) -> DataFrame:
-    lines_arr = arr.arr_lines(batch, subscriptions, products, cfg)
+def running_snapshot(lines: DataFrame, subscriptions: DataFrame, products: DataFrame,
+                     cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Streaming aggregation: current Ending ARR per snapshot grain."""
+    lines_arr = arr.arr_lines(lines, subscriptions, products, cfg)
     rows = arr.active_month_rows(lines_arr, cfg, ["account_id", "subscription_id", "product_family", "line_arr"])
-    return rows.where(~F.col("policy_excluded")).groupBy(*arr.SNAPSHOT_GRAIN).agg(
-        F.sum("line_arr").alias("arr_sum")
+    return (
+        rows.where(~F.col("policy_excluded"))
+        .groupBy(*arr.SNAPSHOT_GRAIN)
+        .agg(F.sum(cents(F.col("line_arr"))).alias("arr_cents"))
+        .select(*arr.SNAPSHOT_GRAIN, money_from_cents(F.col("arr_cents")).alias("ending_arr"))
     )
 
 
+def merge_updates(spark: SparkSession, updates: DataFrame, output_path: str, staging_path: str) -> None:
+    """Merge current totals of changed keys into the published snapshot,
+    replacing only the month-end partitions they belong to."""
+    columns = [f.name for f in ARR_SNAPSHOT.fields]
+    publish_table(updates.select(*columns), f"{staging_path}/updates")
+    upd = spark.read.parquet(f"{staging_path}/updates")
+    if path_exists(spark, output_path):
+        # At most one row per calendar month-end.
+        dates = F.broadcast(upd.select("snapshot_date").distinct())
+        existing = spark.read.parquet(output_path).select(*columns).join(dates, "snapshot_date", "left_semi")
+        same_key = [existing[k].eqNullSafe(upd[k]) for k in arr.SNAPSHOT_GRAIN]
+        cond = same_key[0]
+        for c in same_key[1:]:
+            cond = cond & c
+        kept = existing.join(upd, cond, "left_anti")
+        merged = kept.unionByName(upd.select(*columns))
+    else:
+        merged = upd.select(*columns)
+    publish_table(merged, f"{staging_path}/merged", ["snapshot_date"])
+    replace_partitions(spark.read.parquet(f"{staging_path}/merged").select(*columns), output_path, ["snapshot_date"])
+
+
 def start_snapshot_stream(lines: DataFrame, subscriptions: DataFrame, products: DataFrame, output_path: str,
                           state_path: str, checkpoint_path: str, cfg: ArrConfig = DEFAULT_CONFIG,
                           available_now: bool = True) -> StreamingQuery:
     """Start maintaining the snapshot at ``output_path`` from the line stream.
-    ``state_path`` holds the per-batch partial sums; ``checkpoint_path`` the
-    stream's progress. With ``available_now`` the query stops once every
-    available line is processed."""
+    ``state_path`` is scratch space for merging; ``checkpoint_path`` holds the
+    stream's progress and aggregation state. With ``available_now`` the query
+    stops once every available line is processed."""
     spark = lines.sparkSession
-    partial_root = f"{state_path.rstrip('/')}/partials"
+    staging = f"{state_path.rstrip('/')}/staging"
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        partials = _partials(batch, subscriptions, products, cfg)
-        target = f"{partial_root}/batch_id={batch_id}"
-        partials.write.mode("overwrite").partitionBy("snapshot_date").parquet(target)
-        touched = spark.read.parquet(target).select("snapshot_date").distinct()
-        all_partials = spark.read.parquet(partial_root)
-        restated = (
-            all_partials.join(F.broadcast(touched), "snapshot_date", "left_semi")
-            .groupBy(*arr.SNAPSHOT_GRAIN)
-            .agg(money(F.sum("arr_sum")).alias("ending_arr"))
-            .select(*[f.name for f in ARR_SNAPSHOT.fields])
-        )
-        replace_partitions(restated, output_path, ["snapshot_date"])
+    def apply_batch(updates: DataFrame, batch_id: int) -> None:
+        merge_updates(spark, updates, output_path, staging)
 
-    writer = lines.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_path)
+    writer = (
+        running_snapshot(lines, subscriptions, products, cfg).writeStream.outputMode("update")
+        .foreachBatch(apply_batch).option("checkpointLocation", checkpoint_path)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
