@@ -111,9 +111,16 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
     for name in [*reports, "dq_summary"]:
         published(name, p[name])
 
-    for name, violations in data_tests(staged, lines_arr, snapshot, moves, accounts, cfg).items():
-        n = violations.count()
-        results.append(("test", name, n, "pass" if n == 0 else "fail"))
+    # All tests as one union of counts: one action, and Spark schedules the
+    # independent test scans side by side. One row per test reaches the driver.
+    tests = data_tests(staged, lines_arr, snapshot, moves, accounts, cfg)
+    counts = None
+    for name, violations in tests.items():
+        c = violations.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("test"), "n")
+        counts = c if counts is None else counts.unionByName(c)
+    found = {r["test"]: r["n"] for r in counts.collect()}
+    for name in tests:
+        results.append(("test", name, found[name], "pass" if found[name] == 0 else "fail"))
     return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
