@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -35,7 +36,11 @@ def build_session(app_name: str = "arrcraft", master: str | None = None, **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when unset."""
+    """The shared checkpoint folder the cluster names, or None when unset.
+
+    A local-mode session (one machine) without one gets a fresh temporary
+    folder; on a cluster a machine-local folder would not be shared, so
+    nothing is invented there."""
     path = spark.sparkContext.getCheckpointDir()
     if path:
         return path
@@ -43,6 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if path:
         spark.sparkContext.setCheckpointDir(path)
         return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="arrcraft-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     return None
 
 
