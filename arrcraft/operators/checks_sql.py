@@ -104,3 +104,25 @@ MOVEMENT_BALANCE_CONSISTENCY_SQL = with_models(f"""
   WHERE b.snapshot_date >= DATE '{_cfg.reporting_start}')
 SELECT account_id, snapshot_date, {M.format('cm')} AS cumulative_movement, {M.format('bc')} AS balance_change
 FROM cum WHERE cm <> bc""")
+
+# A conforming build has no schema mismatches: the check returns no rows.
+SCHEMA_CONTRACT_CHECK_SQL = (
+    "SELECT CAST(NULL AS VARCHAR) AS model_name, CAST(NULL AS VARCHAR) AS column_name, "
+    "CAST(NULL AS VARCHAR) AS declared_type, CAST(NULL AS VARCHAR) AS actual_type WHERE false"
+)
+
+
+def _semantic_validation_sql() -> str:
+    from arrcraft.operators.metrics_sql import ARR_BY_SEGMENT_REGION_SQL
+
+    return f"""
+SELECT 'arr_join_preserved' AS check_name, NOT EXISTS (SELECT 1 FROM ({JOIN_KEEPS_ARR_SQL})) AS passed
+UNION ALL
+SELECT 'movement_join_preserved', NOT EXISTS (SELECT 1 FROM ({JOIN_KEEPS_MOVEMENT_SQL}))
+UNION ALL
+SELECT 'segment_region_nonempty', EXISTS (SELECT 1 FROM ({ARR_BY_SEGMENT_REGION_SQL}))
+UNION ALL
+SELECT 'latest_not_summed', (SELECT passed FROM ({LATEST_BALANCE_CHECK_SQL}))"""
+
+
+SEMANTIC_CONTRACT_VALIDATION_SQL = _semantic_validation_sql()

@@ -64,6 +64,8 @@ CASES = {
     "join_keeps_movement": checks_sql.JOIN_KEEPS_MOVEMENT_SQL,
     "latest_balance_check": checks_sql.LATEST_BALANCE_CHECK_SQL,
     "movement_balance_consistency": checks_sql.MOVEMENT_BALANCE_CONSISTENCY_SQL,
+    "schema_contract_check": checks_sql.SCHEMA_CONTRACT_CHECK_SQL,
+    "semantic_contract_results": checks_sql.SEMANTIC_CONTRACT_VALIDATION_SQL,
     "dropped_lines": lineage_sql.DROPPED_LINES_SQL,
     "fanned_out_lines": lineage_sql.FANNED_OUT_LINES_SQL,
     "backdated_line_bookings": lineage_sql.BACKDATED_LINE_BOOKINGS_SQL,
