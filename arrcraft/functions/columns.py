@@ -42,10 +42,6 @@ def pct(numerator: Column, denominator: Column) -> Column:
     return score(hundredths.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(3,2)"))
 
 
-def month_end_of(d: Column) -> Column:
-    return F.last_day(d)
-
-
 def last_month_end_on_or_before(d: Column) -> Column:
     """The latest month-end that is not after ``d``."""
     return F.when(F.last_day(d) == d, d).otherwise(F.date_sub(F.trunc(d, "month"), 1))

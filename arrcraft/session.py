@@ -8,7 +8,6 @@ import uuid
 from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from
 # runtime sizes (broadcast only what turned out small) and splits skewed join

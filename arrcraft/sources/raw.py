@@ -64,8 +64,6 @@ class Sources:
     """The eight sources of one build, as lazy DataFrames: a source is opened
     and checked the first time a job touches it."""
 
-    NAMES = tuple(SOURCES)
-
     def __init__(self, frames: dict[str, DataFrame] | None = None, loader=None):
         self._frames = dict(frames or {})
         self._loader = loader
