@@ -34,7 +34,7 @@ def account_balances(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(money(F.sum("ending_arr")).alias("balance"))
         .where(F.col("balance").isNotNull() & (F.col("balance") != 0))
     )
-    return bal.join(accounts.select("account_id"), "account_id", "left_semi")
+    return bal.join(accounts.select("account_id").distinct(), "account_id", "left_semi")
 
 
 def balances_from_active_rows(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def balances_from_active_rows(rows: DataFrame, accounts: DataFrame) -> DataFrame
         .agg(money_from_cents(F.sum(cents(F.col("line_arr")))).alias("balance"))
         .where(F.col("balance").isNotNull() & (F.col("balance") != 0))
     )
-    return bal.join(accounts.select("account_id"), "account_id", "left_semi")
+    return bal.join(accounts.select("account_id").distinct(), "account_id", "left_semi")
 
 
 def labelled_changes(balances: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
