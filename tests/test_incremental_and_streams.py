@@ -94,3 +94,23 @@ def test_streaming_line_quality_counts(spark, sf, tmp_path):
     for c in ["invalid_date_ranges", "invalid_billing_intervals", "invalid_quantities", "invalid_prices",
               "invalid_discounts"]:
         assert out[c] == val[c]
+
+
+def test_refresh_empties_a_month_that_lost_all_arr(spark, tmp_path):
+    from arrcraft.operators import arr as arr_ops
+    from tests.conftest import GOLDEN_CFG, make_sources
+    from tests.test_rules import P, line, sub
+
+    # Made-up rows: the older version starts the only line in January, the
+    # current one in February, so January must end up with no rows at all.
+    old = make_sources(spark, products=P, subscriptions=[sub("S1")], subscription_lines=[line("L1", start="2025-01-01")])
+    new = make_sources(spark, products=P, subscriptions=[sub("S1")], subscription_lines=[line("L1", start="2025-02-01")])
+    old_lines = arr_ops.arr_lines(old.subscription_lines, old.subscriptions, old.products, GOLDEN_CFG)
+    new_lines = arr_ops.arr_lines(new.subscription_lines, new.subscriptions, new.products, GOLDEN_CFG)
+    snap, state = str(tmp_path / "snap"), str(tmp_path / "state")
+    incremental.publish_snapshot(old_lines, snap, state, GOLDEN_CFG)
+    assert spark.read.parquet(snap).where("snapshot_date = date'2025-01-31'").count() == 1
+    dates = incremental.refresh_snapshot(spark, new_lines, snap, state, str(tmp_path / "staging"), GOLDEN_CFG)
+    assert [r[0] for r in dates.collect()] == [dt.date(2025, 1, 31)]
+    assert spark.read.parquet(snap).where("snapshot_date = date'2025-01-31'").isEmpty()
+    assert rows(spark.read.parquet(snap)) == rows(arr_ops.arr_snapshot(new_lines, GOLDEN_CFG))
