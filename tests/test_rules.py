@@ -197,3 +197,23 @@ def test_repeated_account_rows_count_per_copy(spark):
     got = {r["segment"]: r["ending_arr"] for r in metrics.arr_by_segment(p.arr_snapshot, p.sources.accounts)
            .where("snapshot_date = date'2025-01-31'").collect()}
     assert got == {"SMB": m(2400), "Enterprise": m(1200)}
+
+
+def _snapshot(spark, rows):
+    return spark.createDataFrame(
+        [(d(x), a, "S", "F", m(v)) for x, a, v in rows],
+        "snapshot_date date, account_id string, subscription_id string, product_family string, ending_arr decimal(18,2)")
+
+
+def test_top_accounts_keep_ties_at_the_boundary(spark):
+    from arrcraft.operators import metrics
+
+    snap = _snapshot(spark, [("2025-06-30", "A", 300), ("2025-06-30", "B", 200), ("2025-06-30", "C", 200),
+                             ("2025-06-30", "D", 100), ("2025-05-31", "E", 999)])
+    got = sorted((r["account_id"], r["arr_rank"]) for r in metrics.top_accounts_by_latest_arr(snap, n=2).collect())
+    assert got == [("A", 1), ("B", 2), ("C", 2)]
+
+
+def test_latest_balance_check_with_one_date_passes(spark):
+    [r] = checks.latest_balance_check(_snapshot(spark, [("2025-06-30", "A", 300)])).collect()
+    assert r["snapshot_dates"] == 1 and r["passed"] and r["latest_ending_arr"] == r["all_dates_sum"]
