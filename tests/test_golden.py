@@ -122,3 +122,11 @@ def test_consistency_check_finds_a_missing_movement(book):
                    (d("2025-05-31"), m(8400), m(14400)), (d("2025-06-30"), m(8400), m(14400))]
     assert checks.movement_balance_consistency(book.arr_movements, book.balances, book.sources.accounts,
                                                GOLDEN_CFG).isEmpty()
+
+
+def test_metric_service_net_movement_with_filter(book):
+    q = semantic.MetricQuery(metric="net arr change", by=("change type",), where={"customer segment": "SMB"},
+                             start=d("2025-01-01"), end=d("2025-06-30"))
+    got = {r["movement_type"]: r["net_arr_movement"]
+           for r in semantic.query_metric(book.arr_snapshot, book.arr_movements, book.sources.accounts, q).collect()}
+    assert got == {"new": m(4800), "expansion": m(2640), "churn": m(-2400)}
