@@ -117,10 +117,14 @@ def period_end_dates(snapshot: DataFrame, grain: str) -> DataFrame:
 
 
 def arr_period_end(snapshot: DataFrame, grain: str) -> DataFrame:
-    """Semi-additive Ending ARR per period: the balance at its last snapshot."""
-    totals = arr_over_time(snapshot)
-    ends = period_end_dates(snapshot, grain)
-    return ends.join(totals, "snapshot_date").select("period_end", "snapshot_date", "ending_arr")
+    """Semi-additive Ending ARR per period: the balance at its last snapshot.
+    The monthly totals (one row per month-end) carry everything: each
+    period's last date is picked from them with a window, so the fact is
+    aggregated once."""
+    totals = arr_over_time(snapshot).withColumn("period_end", period_end(F.col("snapshot_date"), grain))
+    last = F.max("snapshot_date").over(Window.partitionBy("period_end"))
+    return totals.withColumn("_last", last).where(F.col("snapshot_date") == F.col("_last")).select(
+        "period_end", "snapshot_date", "ending_arr")
 
 
 def arr_period_end_by_quarter(snapshot: DataFrame) -> DataFrame:
