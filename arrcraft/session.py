@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from
@@ -34,46 +31,30 @@ def build_session(app_name: str = "arrcraft", master: str | None = None, **conf:
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when unset.
-
-    A local-mode session (one machine) without one gets a fresh temporary
-    folder; on a cluster a machine-local folder would not be shared, so
-    nothing is invented there."""
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate data that the session names, in its
+    checkpoint folder or in ``spark.checkpoint.dir``. Executors must all see
+    it, so none is made up where neither is set."""
     path = spark.sparkContext.getCheckpointDir()
-    if path:
-        return path
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if path:
+    if not path and (path := spark.conf.get("spark.checkpoint.dir", None)):
         spark.sparkContext.setCheckpointDir(path)
-        return spark.sparkContext.getCheckpointDir()
-    if spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="arrcraft-checkpoints-"))
-        return spark.sparkContext.getCheckpointDir()
-    return None
+        path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; the job needs a shared folder for its state"
-        )
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder so that a lost
     executor recomputes from here, not from the sources, and later plans
-    start from a short lineage. Without a configured folder the rows are
-    persisted (memory, then disk) instead, which keeps iterations fast but
-    not their recovery."""
-    if checkpoint_root(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    start from a short lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
