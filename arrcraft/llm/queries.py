@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrcraft.llm import contamination, licenses, mixing, shards, token_files, toxicity, weighted_minhash
+from arrcraft.llm import (
+    cap_filters, contamination, licenses, mixing, ngram_lm, shards, token_files, toxicity, weighted_minhash,
+)
 from arrcraft.session import scratch_path
 
 
@@ -115,3 +117,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce("first_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"),
         F.coalesce("copies", F.lit(1)).alias("n_copies"), F.coalesce(F.col("first_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a language model trained on six sevenths of the documents
+    predicts each document, and how well plain word counts do."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    model = ngram_lm.train(docs.where(~held_out), scratch_path(spark, "language-model"))
+    return ngram_lm.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "perplexity",
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of 0.98 or more within a label; the
+    one with the smallest vec_id is kept."""
+    found = cap_filters.groups(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    return found.select("vec_id", "n_links", "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +40,20 @@ def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def portions(texts: list[bytes | None], size: int = 4 << 20) -> Iterator[list[bytes | None]]:
+    """The texts in turn, in lists of about ``size`` bytes: what a task holds
+    at once then depends on their length, not their number."""
+    own, total = [], 0
+    for text in texts:
+        own.append(text)
+        total += len(text or b"")
+        if total >= size:
+            yield own
+            own, total = [], 0
+    if own:
+        yield own
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Each row as one column ``document``, beside its ``text``: an operator
     can then add columns without touching one of the same name."""
