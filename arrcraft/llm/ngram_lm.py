@@ -21,11 +21,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from arrcraft.llm.shared_files import located
 from arrcraft.llm.text import portions, utf8
 from arrcraft.session import cut_lineage
 
@@ -44,13 +45,9 @@ def hashes(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _at(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and folder[6] != "/" else folder)
-
-
 def _save(folder: str, name: str, array: np.ndarray) -> None:
     """Written aside and moved, so that a repeated task leaves a whole file."""
-    files, path = _at(folder)
+    files, path = located(folder)
     files.create_dir(path, recursive=True)
     aside = f"{path}/_{uuid.uuid4().hex}"
     with files.open_output_stream(aside) as out:
@@ -61,7 +58,7 @@ def _save(folder: str, name: str, array: np.ndarray) -> None:
 def _mapped(folder: str, name: str, kind: str) -> np.ndarray:
     """A file mapped into memory; one in a remote store is copied first, to a
     nameless local file that goes with the worker."""
-    files, path = _at(folder)
+    files, path = located(folder)
     if not files.get_file_info(f"{path}/{name}").size:
         return np.zeros(0, kind)
     if isinstance(files, LocalFileSystem):

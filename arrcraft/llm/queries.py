@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrcraft.llm import (
-    cap_filters, contamination, licenses, mixing, ngram_lm, shards, token_files, toxicity, weighted_minhash,
+    cap_filters, contamination, licenses, mixing, ngram_lm, repeated_passages, shards, token_files, toxicity,
+    weighted_minhash,
 )
 from arrcraft.session import scratch_path
 
@@ -136,3 +137,10 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     one with the smallest vec_id is kept."""
     found = cap_filters.groups(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
     return found.select("vec_id", "n_links", "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that
+    stand earlier in the corpus."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.remove(docs, scratch_path(spark, "repeated-passages"), digest=True)
