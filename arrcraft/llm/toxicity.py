@@ -47,11 +47,16 @@ class Windows:
     def savings(self, text: bytes | None) -> list[int]:
         if len(self.saved) > self.limit:
             self.saved.clear()
-        saved, windows = self.saved, split_words(text)
-        for word in {*windows} - saved.keys():
-            window = b" " + word + b" "
-            saved[word] = len(self.ordinary(window)) - len(self.toxic(window))
-        return [saved[w] for w in windows]
+        windows = split_words(text)
+        saved = [*map(self.saved.get, windows)]
+        if None in saved:
+            saved = [self._new(w) if s is None else s for w, s in zip(windows, saved)]
+        return saved
+
+    def _new(self, word: bytes) -> int:
+        window = b" " + word + b" "
+        self.saved[word] = saved = len(self.ordinary(window)) - len(self.toxic(window))
+        return saved
 
 
 @dataclass(frozen=True)
