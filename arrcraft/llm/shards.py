@@ -35,12 +35,18 @@ def rebalance(slot_map: Mapping[int, int], loads: Mapping[int, int], shards: int
     """The next version of a slot-to-shard map, with nearly equal bytes.
 
     Every shard keeps its slots, the largest first, as long as they fit the
-    average; the others move, the largest first, to the emptiest shard."""
-    average = sum(loads.values()) / shards
+    average; the others move, the largest first, to the emptiest shard. A slot
+    above the average has a shard to itself, and the others share the rest."""
+    left, sharing = sum(loads.values()), shards
+    for load in sorted(loads.values(), reverse=True):
+        if sharing == 1 or load * sharing <= left:
+            break
+        left, sharing = left - load, sharing - 1
+    average = left / sharing
     filled, edited, moving = [0] * shards, {}, []
     for slot in sorted(slot_map, key=lambda s: (-loads.get(s, 0), s)):
         shard, load = slot_map[slot], loads.get(slot, 0)
-        if shard < shards and filled[shard] + load <= average:
+        if shard < shards and (not filled[shard] or filled[shard] + load <= average):
             filled[shard] += load
             edited[slot] = shard
         else:
