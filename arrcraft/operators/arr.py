@@ -60,16 +60,7 @@ def arr_lines(lines: DataFrame, subscriptions: DataFrame, products: DataFrame,
         "product_id", "product_name", "product_family", "charge_type",
         F.col("is_arr_eligible").alias("product_is_arr_eligible"),
     )
-    # Parent rows repeated exactly are joined once and counted: however many
-    # copies an id has, the join sees one row, and each line is repeated
-    # afterwards (an id present k times still yields k rows).
-    subs = subs.groupBy(*subs.columns).agg(F.count(F.lit(1)).alias("_subscription_copies"))
-    prods = prods.groupBy(*prods.columns).agg(F.count(F.lit(1)).alias("_product_copies"))
     joined = lines.join(prods, "product_id").join(subs, "subscription_id")
-    copies = (F.col("_subscription_copies") * F.col("_product_copies")).cast("int")
-    joined = joined.withColumn(
-        "_copy", F.explode(F.when(copies == 1, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), copies)))
-    )
     eligible = F.col("product_is_arr_eligible") & (F.col("currency") == F.lit(cfg.currency))
     return joined.select(
         *[c for c in ARR_LINE_COLUMNS if c not in ("is_arr_eligible", "line_arr")],

@@ -68,7 +68,7 @@ def backdated_line_bookings(order_lines: DataFrame, order_headers: DataFrame, li
     )
 
 
-def resolve_chains(edges: DataFrame, node: str, pointer: str, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(edges: DataFrame, node: str, pointer: str) -> DataFrame:
     """Follow pointer links from every node back to the start of its chain.
 
     ``edges`` has one or more rows per node id (``node``) with the id it
@@ -107,9 +107,7 @@ def resolve_chains(edges: DataFrame, node: str, pointer: str, max_rounds: int =
     )
     state = cut_lineage(state)
     active = state.where(F.col("status") == 0).count()
-    for _ in range(max_rounds):
-        if active == 0:
-            break
+    while active:
         nxt = state.select(
             F.col("id").alias("ptr"), F.col("ptr").alias("n_ptr"), F.col("depth").alias("n_depth"),
             F.col("status").alias("n_status"),

@@ -98,13 +98,22 @@ def at_latest_date(snapshot: DataFrame) -> DataFrame:
 
 def arr_latest_total(snapshot: DataFrame) -> DataFrame:
     """Ending ARR asked for without a date: the total at the latest snapshot."""
-    latest = at_latest_date(snapshot)
-    return _sum_arr(latest, ["snapshot_date"])
+    totals = _sum_arr(snapshot, ["snapshot_date"])
+    latest = totals.agg(F.max(F.struct("snapshot_date", "ending_arr")).alias("latest"))
+    return latest.where("latest.snapshot_date is not null").select("latest.*")
 
 
 def latest_arr_by_segment(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
-    latest = at_latest_date(snapshot)
-    return arr_by_account_attributes(latest, accounts, ["segment"]).select("segment", "ending_arr")
+    """Ending ARR per segment at the latest snapshot. The date is picked from
+    the totals per date and segment, while they still hold unknown accounts."""
+    segments = accounts.groupBy("account_id", "segment").agg(F.count(F.lit(1)).alias("copies"))
+    totals = (
+        _sum_arr(snapshot, ["snapshot_date", "account_id"]).join(segments, "account_id", "left")
+        .groupBy("snapshot_date", "segment", F.col("copies").isNotNull().alias("known"))
+        .agg(money(F.sum(F.col("ending_arr") * F.col("copies"))).alias("ending_arr"))
+    )
+    latest = F.max("snapshot_date").over(Window.partitionBy())
+    return totals.withColumn("_latest", latest).where("known and snapshot_date = _latest").select("segment", "ending_arr")
 
 
 def period_end_dates(snapshot: DataFrame, grain: str) -> DataFrame:

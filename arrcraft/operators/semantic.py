@@ -90,14 +90,17 @@ def query_metric(snapshot: DataFrame, movements: DataFrame, accounts: DataFrame,
     where = q.where or {}
     wanted = set(by) | {resolve_dimension(w, fact_name) for w in where}
 
+    # A date picks balances, so it narrows the range before the latest is chosen.
+    dates = {name: value for name, value in where.items() if resolve_dimension(name, fact_name) == "snapshot_date"}
+    fact = _filter(fact, dates, fact_name)
     if q.start is not None:
         fact = fact.where(F.col("snapshot_date") >= date_lit(q.start))
     if q.end is not None:
         fact = fact.where(F.col("snapshot_date") <= date_lit(q.end))
 
     if metric == "ending_arr":
-        # A balance: keep each period's last snapshot, chosen after the date
-        # range and before any filter or grouping, so slices add up to totals.
+        # A balance: keep each period's last snapshot, chosen after the dates
+        # asked for and before any other filter or grouping, so slices add up to totals.
         if q.grain is not None:
             ends = period_end_dates(fact, q.grain).select("snapshot_date")
             fact = fact.join(F.broadcast(ends), "snapshot_date", "left_semi")

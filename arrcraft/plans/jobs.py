@@ -426,7 +426,7 @@ def streaming_arr_snapshot(spark: SparkSession, source_dir: str, work_dir: str |
     stream until every available line is processed, then return the table."""
     work = work_dir or scratch_path(spark, "streaming_arr_snapshot")
     s = Sources.read(spark, source_dir, names=["subscriptions", "products"])
-    lines = stream_snapshot.line_stream(spark, source_dir, "subscription_lines*.parquet", max_files_per_trigger)
+    lines = stream_snapshot.line_stream(spark, source_dir, max_files_per_trigger)
     q = stream_snapshot.start_snapshot_stream(
         lines, s.subscriptions, s.products, f"{work}/arr_snapshot", f"{work}/state", f"{work}/checkpoint", cfg)
     q.awaitTermination()
@@ -437,7 +437,7 @@ def streaming_arr_snapshot(spark: SparkSession, source_dir: str, work_dir: str |
 def streaming_line_quality_counts(spark: SparkSession, source_dir: str, work_dir: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     work = work_dir or scratch_path(spark, "streaming_line_quality_counts")
-    lines = stream_snapshot.line_stream(spark, source_dir, "subscription_lines*.parquet", max_files_per_trigger)
+    lines = stream_snapshot.line_stream(spark, source_dir, max_files_per_trigger)
     q = stream_quality.start_line_quality_stream(lines, f"{work}/counts", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/counts")

@@ -15,28 +15,12 @@ def source_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
-# Source versions whose schema was already checked in this process:
-# (path, length, modification time) of the file or folder.
-_CHECKED: set[tuple[str, int, float]] = set()
-
-
-def _stamp(spark: SparkSession, path: str) -> tuple[str, int, float] | None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    status = fs.getFileStatus(hpath)
-    return (path, status.getLen(), status.getModificationTime())
-
-
 def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source and check its columns against the declaration.
 
     Parquet carries its own types, which must equal the declared ones (names
-    and types; nullability is not a type). The check reads the file footer
-    once per file version; later reads pass the declared schema and skip
-    inference. CSV is parsed under the declared schema with header checking
+    and types; nullability is not a type). The check covers the footers of all
+    part files, so a single one with a renamed or retyped column fails the read. CSV is parsed under the declared schema with header checking
     and fail-fast parsing, so a renamed column or an unparseable value
     raises instead of turning into NULL.
     """
@@ -49,14 +33,10 @@ def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
             .option("mode", "FAILFAST")
             .csv(path)
         )
-    stamp = _stamp(spark, path)
-    if stamp is None or stamp not in _CHECKED:
-        df = spark.read.format(fmt).load(path)
-        bad = schema_mismatches(df.schema, declared)
-        if bad:
-            raise SchemaMismatch(f"{name} at {path} does not match its declaration: {bad}")
-        if stamp is not None:
-            _CHECKED.add(stamp)
+    df = spark.read.format(fmt).option("mergeSchema", True).load(path)
+    bad = schema_mismatches(df.schema, declared)
+    if bad:
+        raise SchemaMismatch(f"{name} at {path} does not match its declaration: {bad}")
     return spark.read.schema(declared).format(fmt).load(path)
 
 

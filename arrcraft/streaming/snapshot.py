@@ -29,12 +29,14 @@ from arrcraft.session import path_exists
 from arrcraft.sources.sinks import publish_table, replace_partitions
 
 
-def line_stream(spark: SparkSession, lines_dir: str, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SUBSCRIPTION_LINES).option("pathGlobFilter", file_glob)
+def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Subscription lines as a stream of the table's files, whether the table
+    is one file or a folder of part files."""
+    reader = spark.readStream.schema(SUBSCRIPTION_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(lines_dir)
+    # As a pattern, the path may name a file as well as a folder.
+    return reader.parquet(f"{source_dir.rstrip('/')}/subscription_lines[.]parquet")
 
 
 def running_snapshot(lines: DataFrame, subscriptions: DataFrame, products: DataFrame,

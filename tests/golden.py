@@ -1,22 +1,20 @@
-"""A small hand-checked book of six accounts over January to June 2025 (made
-up for the tests), with the balances and movements worked out by hand."""
+"""A small book of four coastal customers over January to June 2025. It is made
+up for the tests; balances and movements are worked out by hand below it."""
 
 from tests.conftest import d, m
 
 ACCOUNTS = [
-    ("A1", "Account One", "Enterprise", "North America"),
-    ("A2", "Account Two", "SMB", "Europe"),
-    ("A3", "Account Three", "Mid-Market", "North America"),
-    ("A4", "Account Four", "Mid-Market", "Europe"),
-    ("A5", "Account Five", "SMB", "North America"),
-    ("A6", "Account Six", "Enterprise", "Europe"),
+    ("KELP", "Kelp Farm", "SMB", "APAC"),
+    ("LIGHT", "Lighthouse Trust", "Enterprise", "LATAM"),
+    ("FERRY", "Ferry Line", "Mid-Market", "APAC"),
+    ("NETS", "Net Menders", "SMB", "LATAM"),
 ]
 
 PRODUCTS = [
-    ("P1", "Platform", "Platform", "recurring", True),
-    ("P2", "Analytics", "Analytics", "recurring", True),
-    ("P3", "Setup", "Platform", "one_time", False),
-    ("P4", "Consulting", "Services", "services", False),
+    ("SEC", "Harbour Watch", "Security", "recurring", True),
+    ("STO", "Deep Store", "Storage", "recurring", True),
+    ("TRN", "Crew Training", "Services", "services", False),
+    ("FEE", "Mooring Fee", "Security", "one_time", False),
 ]
 
 
@@ -25,16 +23,12 @@ def _sub(sid, acc, status, start, end):
 
 
 SUBSCRIPTIONS = [
-    _sub("S1", "A1", "active", "2025-01-01", "2025-12-31"),
-    _sub("S2", "A2", "expired", "2025-01-01", "2025-03-31"),
-    _sub("S3", "A2", "active", "2025-04-01", "2025-12-31"),
-    _sub("S4", "A2", "active", "2025-02-15", "2025-12-31"),
-    _sub("S5", "A3", "cancelled", "2025-01-01", "2025-02-28"),
-    _sub("S6", "A3", "active", "2025-05-01", "2025-12-31"),
-    _sub("S7", "A4", "active", "2025-01-01", "2025-12-31"),
-    _sub("S8", "A5", "cancelled", "2025-01-01", "2025-04-30"),
-    _sub("S9", "A6", "active", "2025-03-15", "2025-12-31"),
-    _sub("S10", "A4", "paused", "2025-04-01", "2025-12-31"),
+    _sub("T1", "KELP", "active", "2025-02-01", "2026-01-31"),
+    _sub("T2", "LIGHT", "active", "2025-01-01", "2025-10-31"),
+    _sub("T3", "LIGHT", "paused", "2025-03-01", "2026-02-28"),
+    _sub("T4", "FERRY", "expired", "2025-01-10", "2025-03-30"),
+    _sub("T5", "FERRY", "active", "2025-06-01", "2026-05-31"),
+    _sub("T6", "NETS", "active", "2025-05-01", "2025-12-31"),
 ]
 
 
@@ -43,35 +37,32 @@ def _line(lid, sid, pid, start, end, net, months):
 
 
 LINES = [
-    _line("L1", "S1", "P1", "2025-01-01", "2025-02-28", 1000, 1),
-    _line("L2", "S1", "P1", "2025-03-01", "2025-04-30", 1500, 1),
-    _line("L3", "S1", "P1", "2025-05-01", "2025-12-31", 1200, 1),
-    _line("L4", "S1", "P3", "2025-01-01", "2025-01-01", 1000, 1),
-    _line("L5", "S1", "P4", "2025-01-01", "2025-01-31", 2000, 1),
-    _line("L6", "S2", "P1", "2025-01-01", "2025-03-31", 2400, 12),
-    _line("L7", "S3", "P1", "2025-04-01", "2025-12-31", 2640, 12),
-    _line("L8", "S4", "P2", "2025-02-15", "2025-12-31", 600, 3),
-    _line("L9", "S5", "P1", "2025-01-01", "2025-02-28", 80, 1),
-    _line("L10", "S6", "P1", "2025-05-01", "2025-12-31", 90, 1),
-    _line("L11", "S7", "P1", "2025-01-01", "2025-12-31", 100, 1),
-    _line("L12", "S7", "P2", "2025-01-01", "2025-03-31", 50, 1),
-    _line("L13", "S10", "P1", "2025-04-01", "2025-12-31", 100, 1),
-    _line("L14", "S8", "P1", "2025-01-01", "2025-04-30", 200, 1),
-    _line("L15", "S9", "P1", "2025-03-15", "2025-12-31", 3600, 12),
+    _line("M1", "T1", "SEC", "2025-02-01", "2025-04-29", 70, 1),      # 840 a year, gone a day before the month-end
+    _line("M2", "T1", "SEC", "2025-04-30", "2026-01-31", 55, 1),      # 660, from the month-end itself
+    _line("M3", "T2", "STO", "2025-01-01", "2025-10-31", 9000, 12),   # 9,000
+    _line("M4", "T2", "SEC", "2025-02-10", "2025-10-31", 450, 3),     # 1,800
+    _line("M5", "T2", "TRN", "2025-02-10", "2025-02-28", 500, 1),     # not recurring
+    _line("M6", "T3", "STO", "2025-03-01", "2026-02-28", 200, 1),     # 2,400, paused: counts until the policy date
+    _line("M7", "T4", "SEC", "2025-01-10", "2025-03-30", 30, 1),      # 360
+    _line("M8", "T5", "STO", "2025-06-01", "2026-05-31", 125, 3),     # 500
+    _line("M9", "T6", "SEC", "2025-05-01", "2025-12-31", 1000, 12),   # 1,000
+    _line("M10", "T6", "FEE", "2025-05-01", "2025-05-01", 80, 1),     # not recurring
 ]
 
 MONTHS = ["2025-01-31", "2025-02-28", "2025-03-31", "2025-04-30", "2025-05-31", "2025-06-30"]
-TOTALS = [19560, 21960, 30600, 30240, 25320, 25320]
-BEFORE_POLICY = [19560, 21960, 30600, 31440, 26520, 26520]
+ROWS = [2, 4, 4, 3, 4, 5]
+# KELP:      0,    840,   840,   660,   660,   660
+# LIGHT:  9000,  10800, 13200, 10800, 10800, 10800
+# FERRY:   360,    360,     0,     0,     0,   500
+# NETS:      0,      0,     0,     0,  1000,  1000
+TOTALS = [9360, 12000, 14040, 11460, 12460, 12960]
+BEFORE_POLICY = [9360, 12000, 14040, 13860, 14860, 15360]
 
 MOVEMENTS = {
-    ("2025-01-31", "A1"): (0, 12000, "new"), ("2025-03-31", "A1"): (12000, 18000, "expansion"),
-    ("2025-05-31", "A1"): (18000, 14400, "contraction"),
-    ("2025-01-31", "A2"): (0, 2400, "new"), ("2025-02-28", "A2"): (2400, 4800, "expansion"),
-    ("2025-04-30", "A2"): (4800, 5040, "expansion"),
-    ("2025-01-31", "A3"): (0, 960, "new"), ("2025-03-31", "A3"): (960, 0, "churn"),
-    ("2025-05-31", "A3"): (0, 1080, "reactivation"),
-    ("2025-01-31", "A4"): (0, 1800, "new"), ("2025-04-30", "A4"): (1800, 1200, "contraction"),
-    ("2025-01-31", "A5"): (0, 2400, "new"), ("2025-05-31", "A5"): (2400, 0, "churn"),
-    ("2025-03-31", "A6"): (0, 3600, "new"),
+    ("2025-02-28", "KELP"): (0, 840, "new"), ("2025-04-30", "KELP"): (840, 660, "contraction"),
+    ("2025-01-31", "LIGHT"): (0, 9000, "new"), ("2025-02-28", "LIGHT"): (9000, 10800, "expansion"),
+    ("2025-03-31", "LIGHT"): (10800, 13200, "expansion"), ("2025-04-30", "LIGHT"): (13200, 10800, "contraction"),
+    ("2025-01-31", "FERRY"): (0, 360, "new"), ("2025-03-31", "FERRY"): (360, 0, "churn"),
+    ("2025-06-30", "FERRY"): (0, 500, "reactivation"),
+    ("2025-05-31", "NETS"): (0, 1000, "new"),
 }

@@ -24,7 +24,7 @@ def test_ending_arr_totals(book):
 
 def test_snapshot_rows_per_month(book):
     counts = {r["snapshot_date"]: r["count"] for r in book.arr_snapshot.groupBy("snapshot_date").count().collect()}
-    assert [counts[d(x)] for x in golden.MONTHS] == [6, 7, 7, 6, 6, 6]
+    assert [counts[d(x)] for x in golden.MONTHS] == golden.ROWS
 
 
 def test_movements(book):
@@ -44,29 +44,29 @@ def test_policy_impact(book):
 
 def test_latest_balance_is_not_the_sum(book):
     [r] = metrics.arr_latest_total(book.arr_snapshot).collect()
-    assert (r["snapshot_date"], r["ending_arr"]) == (d("2025-06-30"), m(25320))
+    assert (r["snapshot_date"], r["ending_arr"]) == (d("2025-06-30"), m(12960))
     [c] = checks.latest_balance_check(book.arr_snapshot).collect()
-    assert c["all_dates_sum"] == m(153000) and c["passed"]
+    assert c["all_dates_sum"] == m(72280) and c["passed"]
 
 
 def test_latest_by_segment(book):
     got = {r["segment"]: r["ending_arr"] for r in metrics.latest_arr_by_segment(book.arr_snapshot, book.sources.accounts).collect()}
-    assert got == {"Enterprise": m(18000), "SMB": m(5040), "Mid-Market": m(2280)}
+    assert got == {"Enterprise": m(10800), "SMB": m(1660), "Mid-Market": m(500)}
 
 
 def test_quarters(book):
     arr_q = {r["quarter_end"]: r["ending_arr"] for r in metrics.arr_period_end_by_quarter(book.arr_snapshot).collect()}
     mov_q = {r["quarter_end"]: r["net_arr_movement"] for r in metrics.net_movement_by_quarter(book.arr_movements).collect()}
-    assert arr_q == {d("2025-03-31"): m(30600), d("2025-06-30"): m(25320)}
-    assert mov_q == {d("2025-03-31"): m(30600), d("2025-06-30"): m(-5280)}
+    assert arr_q == {d("2025-03-31"): m(14040), d("2025-06-30"): m(12960)}
+    assert mov_q == {d("2025-03-31"): m(14040), d("2025-06-30"): m(-1080)}
 
 
 def test_metric_service_synonyms(book):
     q = semantic.MetricQuery(metric="board arr", by=("market segment",), grain="quarter")
     got = {(r["period_end"], r["segment"]): r["ending_arr"]
            for r in semantic.query_metric(book.arr_snapshot, book.arr_movements, book.sources.accounts, q).collect()}
-    assert got[(d("2025-06-30"), "Enterprise")] == m(18000)
-    assert sum(v for (p, _), v in got.items() if p == d("2025-06-30")) == m(25320)
+    assert got[(d("2025-06-30"), "Enterprise")] == m(10800)
+    assert sum(v for (p, _), v in got.items() if p == d("2025-06-30")) == m(12960)
     with pytest.raises(ValueError):
         semantic.query_metric(book.arr_snapshot, book.arr_movements, book.sources.accounts,
                               semantic.MetricQuery(metric="arr", by=("movement_type",)))
@@ -109,17 +109,18 @@ def test_singular_tests_are_clean(book):
 
 def test_excluded_lines_are_the_ineligible_ones(book):
     ids = [r["subscription_line_id"] for r in arr.excluded_lines(book.arr_lines).collect()]
-    assert ids == ["L4", "L5"]
-    assert book.arr_lines.where(F.col("subscription_line_id") == "L8").first()["line_arr"] == m(2400)
+    assert ids == ["M10", "M5"]
+    assert book.arr_lines.where(F.col("subscription_line_id") == "M4").first()["line_arr"] == m(1800)
 
 
 def test_consistency_check_finds_a_missing_movement(book):
-    broken = book.arr_movements.where(~((F.col("account_id") == "A1") & (F.col("snapshot_date") == d("2025-03-31"))))
+    broken = book.arr_movements.where(~((F.col("account_id") == "LIGHT") & (F.col("snapshot_date") == d("2025-02-28"))))
     got = sorted((r["snapshot_date"], r["cumulative_movement"], r["balance_change"])
                  for r in checks.movement_balance_consistency(broken, book.balances, book.sources.accounts,
-                                                              GOLDEN_CFG).where("account_id = 'A1'").collect())
-    assert got == [(d("2025-03-31"), m(12000), m(18000)), (d("2025-04-30"), m(12000), m(18000)),
-                   (d("2025-05-31"), m(8400), m(14400)), (d("2025-06-30"), m(8400), m(14400))]
+                                                              GOLDEN_CFG).where("account_id = 'LIGHT'").collect())
+    assert got == [(d("2025-02-28"), m(9000), m(10800)), (d("2025-03-31"), m(11400), m(13200)),
+                   (d("2025-04-30"), m(9000), m(10800)), (d("2025-05-31"), m(9000), m(10800)),
+                   (d("2025-06-30"), m(9000), m(10800))]
     assert checks.movement_balance_consistency(book.arr_movements, book.balances, book.sources.accounts,
                                                GOLDEN_CFG).isEmpty()
 
@@ -129,4 +130,15 @@ def test_metric_service_net_movement_with_filter(book):
                              start=d("2025-01-01"), end=d("2025-06-30"))
     got = {r["movement_type"]: r["net_arr_movement"]
            for r in semantic.query_metric(book.arr_snapshot, book.arr_movements, book.sources.accounts, q).collect()}
-    assert got == {"new": m(4800), "expansion": m(2640), "churn": m(-2400)}
+    assert got == {"new": m(1840), "contraction": m(-180)}
+
+
+@pytest.mark.parametrize("where, expected", [
+    ({"snapshot_date": d("2025-03-31")}, 14040),
+    ({"snapshot_date": [d("2025-02-28"), d("2025-03-31")]}, 14040),
+    ({"snapshot_date": d("2025-03-31"), "segment": "SMB"}, 840),
+])
+def test_a_balance_on_a_date_is_that_of_the_date(book, where, expected):
+    q = semantic.MetricQuery(metric="ending_arr", where=where)
+    [r] = semantic.query_metric(book.arr_snapshot, book.arr_movements, book.sources.accounts, q).collect()
+    assert r["ending_arr"] == m(expected)

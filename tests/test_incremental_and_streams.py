@@ -57,7 +57,7 @@ def _split_lines(sf, target, parts=4):
     idx = list(range(n))[::-1]
     bounds = [0, n // 7, n // 3, n // 2, n]
     for i in range(parts):
-        pq.write_table(table.take(idx[bounds[i]:bounds[i + 1]]), f"{target}/subscription_lines-{i:03d}.parquet")
+        pq.write_table(table.take(idx[bounds[i]:bounds[i + 1]]), f"{target}/part-{i:03d}.parquet")
 
 
 def test_streaming_snapshot_with_restart(spark, sf, tmp_path):
@@ -70,19 +70,21 @@ def test_streaming_snapshot_with_restart(spark, sf, tmp_path):
     _split_lines(sf, str(staging))
     files = sorted(os.listdir(staging))
     work = str(tmp_path / "work")
+    lines = src / "subscription_lines.parquet"
+    lines.mkdir()
     for f in files[:2]:
-        shutil.copy(staging / f, src / f)
+        shutil.copy(staging / f, lines / f)
     jobs.streaming_arr_snapshot(spark, str(src), work, max_files_per_trigger=1)
     for f in files[2:]:
-        shutil.copy(staging / f, src / f)
+        shutil.copy(staging / f, lines / f)
     out = jobs.streaming_arr_snapshot(spark, str(src), work, max_files_per_trigger=1)
     assert rows(out) == rows(jobs.arr_snapshot(spark, sf))
 
 
 def test_streaming_line_quality_counts(spark, sf, tmp_path):
     src = tmp_path / "src"
-    src.mkdir()
-    _split_lines(sf, str(src))
+    (src / "subscription_lines.parquet").mkdir(parents=True)
+    _split_lines(sf, str(src / "subscription_lines.parquet"))
     out = jobs.streaming_line_quality_counts(spark, str(src), str(tmp_path / "work"), max_files_per_trigger=1).first()
     s = Pipeline.read(spark, sf, names=ARR_SOURCES).sources
     comp = [r for r in quality.dq_completeness(s.subscriptions, s.subscription_lines).collect()

@@ -115,11 +115,12 @@ def test_history_before_reporting_start_counts(spark):
 
 
 def test_movement_labels_unit(spark):
-    cfg = GOLDEN_CFG.with_(reporting_end=d("2025-04-30"))
-    got = _moves(spark, [("2025-01-31", 100), ("2025-04-30", 80)], cfg)
-    assert [t for _, t, _ in got] == ["new", "churn", "reactivation"]
-    got = _moves(spark, [("2025-01-31", 100), ("2025-02-28", 150), ("2025-03-31", 120), ("2025-04-30", 120)], cfg)
-    assert [t for _, t, _ in got] == ["new", "expansion", "contraction"]
+    # Away for one month, back with more, less a month later, then unchanged.
+    got = _moves(spark, [("2025-01-31", 45), ("2025-03-31", 60), ("2025-04-30", 52), ("2025-05-31", 52),
+                         ("2025-06-30", 53)], GOLDEN_CFG)
+    assert got == [(d("2025-01-31"), "new", m(45)), (d("2025-02-28"), "churn", m(-45)),
+                   (d("2025-03-31"), "reactivation", m(60)), (d("2025-04-30"), "contraction", m(-8)),
+                   (d("2025-06-30"), "expansion", m(1))]
 
 
 def test_empty_table_scores_100_and_fails(spark):

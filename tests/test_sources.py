@@ -3,6 +3,7 @@
 import pytest
 
 from arrcraft.operators import metrics
+from arrcraft.schemas import SOURCES
 from arrcraft.sources.raw import SchemaMismatch, read_source
 from arrcraft.sources.sinks import publish_view
 from tests.conftest import d
@@ -38,3 +39,13 @@ def test_views_and_detail_order(spark):
     publish_view(metrics.snapshot_detail(snap), "snapshot_detail_view")
     got = [r["snapshot_date"] for r in spark.sql("SELECT * FROM snapshot_detail_view").collect()]
     assert got == [d("2025-01-31"), d("2025-02-28")]
+
+
+def test_a_part_file_with_a_renamed_column_fails_the_read(spark, tmp_path):
+    """Both part files are made up for the test."""
+    path = str(tmp_path / "accounts.parquet")
+    rows = spark.createDataFrame([("A1", "One", "SMB", "APAC")], SOURCES["accounts"])
+    rows.write.parquet(path)
+    rows.withColumnRenamed("segment", "tier").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, path, "accounts")
