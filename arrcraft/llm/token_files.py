@@ -13,9 +13,9 @@ number of ids before each row in its file part; ``part_starts`` adds up parts.
 
 from __future__ import annotations
 
-import re
-import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,52 +48,73 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return low.view("<u4").ravel()
 
 
-# A word's ids, by word. It lives as long as the worker process, so later tasks
-# find the words of earlier ones. It starts anew when full, to bound memory.
-_known: dict[bytes, bytes] = {}
-_KNOWN_LIMIT = 1_000_000
-_loaded: dict[int, Tokenizer] = {}
-# A full stop or comma between a letter and white space is a token of its own.
-_STOP = re.compile(rb"(?<=[a-z])[.,](?=[ \n]|$)")
+class _Words:
+    """Encodes texts word by word and remembers each word's ids.
 
+    For tokenizers that drop white space, ignore case and keep a run of letters
+    whole: their ids for a text are those of its words in turn."""
 
-def _tokenizer(source: str) -> Tokenizer:
-    key = zlib.crc32(source.encode())
-    if key not in _loaded:
-        _loaded.clear()
-        _known.clear()
-        _loaded[key] = Tokenizer.from_str(source)
-    return _loaded[key]
+    def __init__(self, tokenizer: Tokenizer, kind: str, limit: int = 1_000_000):
+        self.tokenizer, self.model, self.kind, self.limit = tokenizer, tokenizer.model, kind, limit
+        self.known: dict[bytes, bytes] = {}
+        self.stops = {s: self._encoded(s) for s in (b".", b",")}
 
+    def _encoded(self, word: bytes) -> bytes:
+        return array(self.kind, self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
 
-def _by_word(tokenizer: Tokenizer, text: bytes) -> bytes:
-    if len(_known) > _KNOWN_LIMIT:
-        _known.clear()
-    # Only a text without special tokens reads the same in lower case.
-    chunks = _STOP.sub(rb" \g<0>", text if b"<|" in text else text.lower()).split()
-    if new := [w for w in dict.fromkeys(chunks) if w not in _known]:
-        for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            _known[word] = np.array(found.ids, "<u4").tobytes()
-    return b"".join([_known[w] for w in chunks])
+    def _new(self, word: bytes) -> bytes:
+        # A full stop or comma between a letter and white space stands alone.
+        if word[-1:] in self.stops and word[-2:-1].isalpha():
+            return (self.known.get(word[:-1]) or self._new(word[:-1])) + self.stops[word[-1:]]
+        if word.isalpha() and word.islower():  # ASCII letters that need no normalization
+            ids = array(self.kind, [t.id for t in self.model.tokenize(word.decode())]).tobytes()
+        else:
+            ids = self._encoded(word)
+        self.known[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        if len(self.known) > self.limit:
+            self.known.clear()
+        # Only a text without special tokens reads the same in lower case.
+        words = (text if b"<|" in text else text.lower()).split()
+        ids = [*map(self.known.get, words)]
+        if None in ids:
+            ids = [self._new(w) if i is None else i for w, i in zip(words, ids)]
+        return b"".join(ids)
+
+
+@lru_cache(1)
+def _words(source: str, kind: str) -> _Words:
+    """One memory per worker process: later tasks find the words of earlier ones."""
+    return _Words(Tokenizer.from_str(source), kind)
+
+
+def _id_type(tokenizer_json: str, end_id: int) -> str:
+    """The narrowest unsigned type, as a code of ``array`` and of numpy."""
+    return "H" if max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, word_wise: bool = False) -> DataFrame:
-    """``doc_id`` and ``ids``: the text's token ids and ``end_id``, as
-    little-endian unsigned 32-bit integers. A null text counts as empty.
+    """``doc_id`` and ``ids``: the text's token ids and ``end_id``, as unsigned
+    16-bit integers, or 32-bit ones if the vocabulary needs them. A null text
+    counts as empty.
 
-    ``word_wise`` is for tokenizers that ignore case and drop white space:
-    each distinct word is then encoded once per worker, to the same ids."""
+    ``word_wise`` is for tokenizers that drop white space, ignore case and keep
+    a run of letters whole: each distinct word is then encoded once per worker,
+    to the same ids."""
     source = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end = np.array([end_id], "<u4").tobytes()
+    kind = _id_type(tokenizer_json, end_id)
+    end = array(kind, [end_id]).tobytes()
 
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _tokenizer(source.value)
+        words = _words(source.value, kind)
         for batch in texts:
             if word_wise:
-                rows = [_by_word(tokenizer, t or b"") + end for t in utf8(batch)]
+                rows = [words.encode(t or b"") + end for t in utf8(batch)]
             else:
                 rows = [
-                    np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, end_id], "<u4").tobytes()
+                    array(kind, words.tokenizer.encode(t or "", add_special_tokens=False).ids).tobytes() + end
                     for t in batch.to_pylist()
                 ]
             yield pa.array(rows, pa.binary())
@@ -101,16 +122,14 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, word_wise: bool
     return docs.select("doc_id", F.arrow_udf(ids, "binary")("text").alias("ids"))
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column(0).to_pylist():
-            counts = np.bincount(np.frombuffer(ids, "<u4"))
-            if len(counts) > len(total):
-                total = np.pad(total, (0, len(counts) - len(total)))
-            total[: len(counts)] += counts
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "uses"])
+def _counter(kind: str):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uses = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind))
+            seen = np.flatnonzero(uses)
+            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(uses[seen])], ["id", "uses"])
+
+    return count
 
 
 def write(docs: DataFrame, path: str, scratch: str, tokenizer_json: str, end_id: int, word_wise: bool = False) -> None:
@@ -119,10 +138,10 @@ def write(docs: DataFrame, path: str, scratch: str, tokenizer_json: str, end_id:
     ``scratch`` is a new shared folder for the ids before they are ranked:
     texts are tokenized once, and lost tasks resume from there. Rows that
     share a doc_id stand together; null ids come first."""
-    spark = docs.sparkSession
+    spark, kind = docs.sparkSession, _id_type(tokenizer_json, end_id)
     tokenize(docs, tokenizer_json, end_id, word_wise).write.option("compression", "zstd").parquet(scratch)
     tokenized = spark.read.schema("doc_id long, ids binary").parquet(scratch)
-    uses = tokenized.select("ids").mapInArrow(_count_ids, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
+    uses = tokenized.select("ids").mapInArrow(_counter(kind), "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
     # No longer than the tokenizer's vocabulary.
     by_rank = [r[0] for r in uses.orderBy(F.desc("uses"), "id").collect()]
     spark.createDataFrame(list(enumerate(by_rank)), "rank long, id long").coalesce(1).write.parquet(f"{path}/vocabulary")
@@ -135,7 +154,7 @@ def write(docs: DataFrame, path: str, scratch: str, tokenizer_json: str, end_id:
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = shared.value[np.frombuffer(ids, "<u4")]
+                found = shared.value[np.frombuffer(ids, kind)]
                 rows.append((doc_id, part, before, len(found), *encode_ranks(found)))
                 before += len(found)
             yield pa.RecordBatch.from_arrays(
