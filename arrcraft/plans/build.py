@@ -13,11 +13,24 @@ from pyspark.sql import functions as F
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
 from arrcraft.operators import arr, checks, dimensions, movements, quality
+from arrcraft.plans import incremental
 from arrcraft.schemas import ARR_MOVEMENTS, ARR_SNAPSHOT, SOURCES
 from arrcraft.session import scratch_path
 from arrcraft.sources.raw import Sources, read_source, source_path
 from arrcraft.sources.sinks import publish_table, publish_view, publish_with_contract
 
+# Columns of each model that must be filled.
+MODEL_NOT_NULL = {
+    "subscriptions": "start_date end_date",
+    "subscription_lines": "line_start_date line_end_date net_amount_per_period",
+    "arr_lines": "subscription_line_id subscription_id account_id product_id is_arr_eligible line_arr",
+    "arr_snapshot": "snapshot_date account_id subscription_id product_family ending_arr",
+    "arr_movements": "snapshot_date account_id beginning_arr ending_arr movement_amount",
+    "account_dimension": "account_id account_name segment region",
+    "daily_calendar": "date_day",
+    "month_end_calendar": "snapshot_date",
+}
+
 RESULT_SCHEMA = "step string, model string, row_count bigint, status string"
 
 
@@ -46,7 +59,7 @@ def _paths(target: str) -> dict[str, str]:
     t = target.rstrip("/")
     names = ["raw", "staging", "arr_lines", "account_dimension", "arr_snapshot", "arr_movements",
              "dq_completeness", "dq_validity", "dq_duplicates", "dq_referential_integrity", "dq_coverage",
-             "dq_summary", "calendar"]
+             "dq_summary", "calendar", "arr_snapshot_state"]
     return {n: f"{t}/{n}" for n in names}
 
 
@@ -77,7 +90,7 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
 
     days = dimensions.daily_calendar(spark, cfg)
     publish_table(dimensions.month_end_calendar(days), p["calendar"])
-    published("month_end_calendar", p["calendar"])
+    month_ends = published("month_end_calendar", p["calendar"])
 
     publish_table(dimensions.account_dimension(staged.accounts), p["account_dimension"])
     accounts = published("account_dimension", p["account_dimension"])
@@ -86,6 +99,7 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
                   p["arr_lines"])
     lines_arr = published("arr_lines", p["arr_lines"])
 
+    incremental.write_state(lines_arr, p["arr_snapshot_state"])
     snapshot = arr.arr_snapshot(lines_arr, cfg)
     publish_with_contract(snapshot, ARR_SNAPSHOT, p["arr_snapshot"], "arr_snapshot", ["snapshot_date"])
     snapshot = published("arr_snapshot", p["arr_snapshot"])
@@ -113,7 +127,7 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
 
     # All tests as one union of counts: one action, and Spark schedules the
     # independent test scans side by side. One row per test reaches the driver.
-    tests = data_tests(staged, lines_arr, snapshot, moves, accounts, cfg)
+    tests = data_tests(staged, lines_arr, snapshot, moves, accounts, cfg, days, month_ends)
     counts = None
     for name, violations in tests.items():
         c = violations.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("test"), "n")
@@ -124,8 +138,18 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
     return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
+def refresh_snapshot(spark: SparkSession, source_dir: str, target_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Bring the snapshot of a full build under ``target_dir`` up to date with
+    the sources. Returns the month-ends that were restated."""
+    p = _paths(target_dir)
+    s = Sources.read(spark, source_dir)
+    lines_arr = arr.arr_lines(s.subscription_lines, s.subscriptions, s.products, cfg)
+    return incremental.refresh_snapshot(
+        spark, lines_arr, p["arr_snapshot"], p["arr_snapshot_state"], scratch_path(spark, "refresh"), cfg)
+
+
 def data_tests(s: Sources, lines_arr: DataFrame, snapshot: DataFrame, moves: DataFrame,
-               accounts: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+               accounts: DataFrame, cfg: ArrConfig, days: DataFrame, month_ends: DataFrame) -> dict[str, DataFrame]:
     """Every declared data test, by name, as a DataFrame of offending rows."""
     frames = s.as_dict()
     tests: dict[str, DataFrame] = {}
@@ -137,11 +161,18 @@ def data_tests(s: Sources, lines_arr: DataFrame, snapshot: DataFrame, moves: Dat
         tests[f"accepted_values_{t}_{c}"] = checks.check_accepted_values(frames[t], c, values)
     for ct, cc, pt, pc in checks.DECLARED_RELATIONSHIPS:
         tests[f"relationships_{ct}_{cc}"] = checks.check_relationship(frames[ct], cc, frames[pt], pc)
-    for c in ["subscription_line_id", "is_arr_eligible", "line_arr"]:
-        tests[f"not_null_arr_lines_{c}"] = checks.check_not_null(lines_arr, c)
+    models = {"subscriptions": s.subscriptions, "subscription_lines": s.subscription_lines, "arr_lines": lines_arr,
+              "arr_snapshot": snapshot, "arr_movements": moves, "account_dimension": accounts, "daily_calendar": days,
+              "month_end_calendar": month_ends}
+    for model, columns in MODEL_NOT_NULL.items():
+        for c in columns.split():
+            tests[f"not_null_{model}_{c}"] = checks.check_not_null(models[model], c)
+    for model, c in [("account_dimension", "account_id"), ("daily_calendar", "date_day"), ("month_end_calendar", "snapshot_date")]:
+        tests[f"unique_{model}_{c}"] = checks.check_unique(models[model], c)
+    tests["relationships_arr_snapshot_snapshot_date"] = checks.check_relationship(
+        snapshot, "snapshot_date", month_ends, "snapshot_date")
+    tests["relationships_arr_snapshot_account_id"] = checks.check_relationship(snapshot, "account_id", accounts, "account_id")
     tests["unique_arr_lines_subscription_line_id"] = checks.check_unique(lines_arr, "subscription_line_id")
-    for c in ["snapshot_date", "account_id", "subscription_id", "ending_arr"]:
-        tests[f"not_null_arr_snapshot_{c}"] = checks.check_not_null(snapshot, c)
     tests["accepted_values_arr_movements_movement_type"] = checks.check_accepted_values(
         moves, "movement_type", movements.MOVEMENT_TYPES)
     tests["relationships_arr_movements_account_id"] = checks.check_relationship(

@@ -397,6 +397,10 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
     return build.full_build(spark, source_dir, target_dir, cfg)
 
 
+def refresh_snapshot(spark: SparkSession, source_dir: str, target_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return build.refresh_snapshot(spark, source_dir, target_dir, cfg)
+
+
 def semantic_contract_results(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     return validation.semantic_contract_results(spark, source_dir, cfg)
 

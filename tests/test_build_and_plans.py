@@ -2,13 +2,15 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from arrcraft.operators import churn
 from arrcraft.plans import build, jobs
 from arrcraft.plans.pipeline import ARR_ACCOUNT_SOURCES, Pipeline
 from arrcraft.schemas import ARR_SNAPSHOT
-from arrcraft.sources.raw import SchemaMismatch
+from arrcraft.sources.raw import SchemaMismatch, Sources
 from arrcraft.sources.sinks import publish_with_contract
+from tests.conftest import GOLDEN_CFG, d, m, make_sources
 
 
 def test_full_build_publishes_and_tests(spark, data_root, tmp_path):
@@ -17,6 +19,7 @@ def test_full_build_publishes_and_tests(spark, data_root, tmp_path):
     assert res[("model", "arr_snapshot")]["row_count"] == jobs.arr_snapshot(spark, sf).count()
     assert res[("test", "snapshot_grain")]["status"] == "pass"
     assert spark.read.parquet(str(tmp_path / "b" / "arr_snapshot")).columns[-1] == "snapshot_date"
+    assert jobs.refresh_snapshot(spark, sf, str(tmp_path / "b")).isEmpty()
     again = {(r["step"], r["model"]): r["row_count"] for r in build.full_build(spark, sf, str(tmp_path / "b")).collect()}
     assert again == {k: v["row_count"] for k, v in res.items()}
 
@@ -71,3 +74,22 @@ def test_churn_model_beats_chance(spark, data_root):
     assert churn.held_out_auc(feats) > 0.7
     scores = churn.churn_risk_scores(feats).collect()
     assert scores and all(0.0 <= r["churn_probability"] <= 1.0 for r in scores)
+
+
+def test_planted_bad_rows_fail_the_declared_tests(spark):
+    """One row of NULLs in every model, and keys that have no parent."""
+    s = make_sources(spark)
+    empty = Pipeline(s, GOLDEN_CFG)
+
+    def one(df):
+        return spark.createDataFrame([(None,) * len(df.columns)], StructType([StructField(x.name, x.dataType) for x in df.schema]))
+
+    blank = {name: one(df) for name, df in s.as_dict().items()}
+    days = spark.createDataFrame([(None,)], "date_day date")
+    month_ends = spark.createDataFrame([(None,)], "snapshot_date date")
+    snapshot = one(empty.arr_snapshot).union(spark.createDataFrame([(d("2025-01-31"), "A", "S", "F", m(1))], ARR_SNAPSHOT))
+    tests = build.data_tests(Sources(blank), one(empty.arr_lines), snapshot, one(empty.arr_movements), one(s.accounts), GOLDEN_CFG,
+                             days, month_ends)
+    wanted = [f"not_null_{model}_{c}" for model, columns in build.MODEL_NOT_NULL.items() for c in columns.split()]
+    wanted += ["relationships_arr_snapshot_snapshot_date", "relationships_arr_snapshot_account_id"]
+    assert {name: tests[name].count() for name in wanted} == dict.fromkeys(wanted, 1)

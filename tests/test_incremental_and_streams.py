@@ -46,6 +46,8 @@ def test_incremental_refresh_equals_full_build(spark, sf, tmp_path):
     assert [r[0] for r in dates.collect()] == [dt.date(2020, 3, 31)]
     assert rows(spark.read.parquet(snap)) == rows(current.arr_snapshot)
     assert sorted(os.listdir(untouched)) == before
+    # A state write that stopped half-way leaves a folder without its end mark.
+    (tmp_path / "state" / "000000009").mkdir()
     incremental.refresh_snapshot(spark, new_lines, snap, state, str(tmp_path / "staging1"))
     assert rows(spark.read.parquet(snap)) == rows(current.arr_snapshot)
 
