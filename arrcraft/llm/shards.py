@@ -62,8 +62,9 @@ def rebalance(slot_map: Mapping[int, int], loads: Mapping[int, int], shards: int
 
 def save_version(spark: SparkSession, path: str, version: int, slot_map: Mapping[int, int]) -> None:
     """Writes one version of the map under ``path``; earlier ones stay."""
-    rows = [(slot, shard) for slot, shard in sorted(slot_map.items())]
-    spark.createDataFrame(rows, "virtual_slot int, shard int").coalesce(1).write.parquet(f"{path}/version={version}")
+    by_slot = F.split(F.lit(",".join(str(slot_map[slot]) for slot in range(len(slot_map)))), ",")
+    rows = spark.range(0, len(slot_map), 1, 1).withColumn("shard", by_slot[F.col("id").cast("int")].cast("int"))
+    rows.select(F.col("id").cast("int").alias("virtual_slot"), "shard").write.parquet(f"{path}/version={version}")
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
