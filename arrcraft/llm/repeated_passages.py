@@ -7,23 +7,25 @@ sorts positions by name, and those whose name is unique leave before the next
 length, until the names cover the whole threshold.
 
 Not every position has to be sorted. Each string of 100 bytes is represented by
-the 32 bytes in it with the smallest name, the last if there are several.
-Neighbouring strings mostly share them, and equal strings have them in the same
-place. So runs of strings with common representatives are sorted first, by
-these 32 bytes. Of the runs that meet others there, equal runs are repeats as a
-whole, and only where runs differ are their strings sorted one by one.
-
-Texts are large and stay where they are read: the documents are scanned three
-times, and what was found out about the rows of each part is read by the task
-that scans it. ``docs`` must therefore be a table that gives the same parts
-when it is read again, as files do.
+the 32 bytes in it with the smallest name, its anchor; the last if there are
+several. Neighbouring strings mostly share an anchor, and equal strings have it
+in the same place. So positions leave in three rounds: anchors that occur once,
+with all strings around them; then runs of strings with a common anchor, which
+are repeats as a whole if an equal run stands earlier; and only where runs with
+the same anchor differ are their strings sorted one by one.
+
+Texts are large and stay where they are read: the documents are scanned once
+per round, and what was found out about the rows of each part is read by the
+task that scans it. ``docs`` must therefore be a table that gives the same parts
+when it is read again, as files do. Tasks settle repeats among their own rows
+and send on one entry per name, packed by columns, so a passage that fills the
+corpus is never more than one entry per task.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,11 @@ from arrcraft.llm.text import utf8
 _ANCHOR = 32
 _MIX, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
 _LOW = np.uint64(0xFFFFFFFF)
-_RUNS = "anchor long, content long, doc_id long, part int, row int, start int, size int"
+_TOGETHER = 400_000
+_NO_ID = np.iinfo(np.int64).max
+_SENT = "shard int, part int, turn int, chunk binary"
+_FOUND = "part int, kind string, chunk binary"
+Columns = dict[str, np.ndarray]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -49,7 +55,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def names(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Names of the strings of 32 and of ``length`` bytes at each position.
     Equal strings have equal names; others differ but for a chance of 2**-64."""
-    name, n = _mixed(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)), 1
+    # The first eight bytes at each position are one number.
+    name, n = _mixed(np.ndarray(len(text) - 7, "<u8", text, strides=(1,)) + np.uint64(1)), 8
     short = name
     while n < length:
         step = min(n, length - n)
@@ -75,115 +82,189 @@ def _runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     sizes = np.diff(starts, append=len(name))
     # A string's distance from the anchor is part of the run's name.
     content = np.add.reduceat(_mixed(name + (anchor - np.arange(len(name))).astype(np.uint64)), starts)
-    return short[anchor[starts]].view(np.int64), content.view(np.int64), starts, sizes
-
-
-def _parts(folder: str | None, part: int) -> dict[int, list[tuple[int, int]]]:
-    """What is known of a part's rows: (start, size) of runs or strings."""
-    found = defaultdict(list)
-    files, path = located(f"{folder}/part={part}")
-    if files.get_file_info(path).type.name == "Directory":
-        rows = ds.dataset(path, format="parquet", filesystem=files).to_table(["row", "start", "size"])
-        for row, start, size in zip(*(c.to_pylist() for c in rows.columns)):
-            found[row].append((start, size))
-    return found
-
-
-def _scanner(each, schema: pa.Schema, folder: str | None = None):
-    """A scan that calls ``each(doc_id, text, part, row, known)`` for every row
-    and returns the columns it yields; ``known`` comes from ``folder``."""
+    return short[anchor[starts]], content, starts, sizes
+
+
+def _packed(columns: Columns) -> bytes:
+    table, out = pa.table(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(chunks: list[bytes]) -> Columns:
+    table = pa.concat_tables([pa.ipc.open_stream(c).read_all() for c in chunks])
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
+def _found(folders: list[str], part: int, kind: str) -> Columns | None:
+    """What earlier rounds found out about a part's rows."""
+    chunks = []
+    for folder in folders:
+        files, path = located(f"{folder}/part={part}")
+        if files.get_file_info(path).type.name == "Directory":
+            rows = ds.dataset(path, format="parquet", filesystem=files).to_table(["kind", "chunk"])
+            chunks += [c for k, c in zip(*(x.to_pylist() for x in rows.columns)) if k == kind]
+    return _unpacked(chunks) if chunks else None
+
+
+class _ByRow:
+    """Positions by the number of their row."""
+
+    def __init__(self, found: Columns | None):
+        self.found = found and {n: v[np.argsort(found["row"], kind="stable")] for n, v in found.items()}
+
+    def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        if not self.found:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        a, b = np.searchsorted(self.found["row"], [row, row + 1])
+        return self.found["start"][a:b].astype(np.int64), self.found["size"][a:b].astype(np.int64)
+
+
+def _sorted(columns: Columns) -> tuple[Columns, np.ndarray]:
+    """By name and doc_id, else in the order given; and where names begin."""
+    order = np.lexsort([columns[n] for n in ("doc", "name") if n in columns])
+    columns = {n: v[order] for n, v in columns.items()}
+    return columns, np.flatnonzero(np.r_[True, columns["name"][1:] != columns["name"][:-1]])
+
+
+def _picked(columns: Columns, chosen: np.ndarray, names: str = "row start size") -> Columns:
+    return {n: columns[n][chosen] for n in names.split()}
+
+
+def _send(waiting: list[Columns], part: int, turn: int, shards: int) -> pa.RecordBatch:
+    """One entry per name, its earliest, to the name's shard. The others are
+    repeats already; they go past the shards under a negative number."""
+    columns, first = _sorted({n: np.concatenate([w[n] for w in waiting]) for n in waiting[0]})
+    later = np.ones(len(columns["name"]), bool)
+    later[first] = False
+    rows = [(-1 - part, part, turn, _packed(_picked(columns, later)))] if "doc" in columns and later.any() else []
+    columns = {n: v[first] for n, v in columns.items()} | {"seen": np.diff(first, append=len(later)).astype(np.int32)}
+    shard = (columns["name"] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    cuts = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
+    rows += [(s, part, turn, _packed({n: v[a:b] for n, v in columns.items()})) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    kinds = [pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["shard", "part", "turn", "chunk"])
+
+
+def _judge(table: pa.Table) -> pa.Table:
+    """Of one shard's names, for the parts they came from: ``repeat``, entries
+    with an earlier one elsewhere, and ``differ``, earliest entries of fewer runs
+    than share their anchor; or, of names without positions, the ``known`` ones,
+    which were seen repeatedly."""
+    rows = sorted(table.select(["part", "turn", "shard", "chunk"]).to_pylist(), key=lambda r: (r["part"], r["turn"]))
+    if rows[0]["shard"] < 0:
+        out = [(r["part"], "repeat", r["chunk"]) for r in rows]
+    else:
+        chunks = [_unpacked([r["chunk"]]) for r in rows]
+        columns = {n: np.concatenate([c[n] for c in chunks]) for n in chunks[0]}
+        columns["part"] = np.repeat([r["part"] for r in rows], [len(c["name"]) for c in chunks])
+        columns, first = _sorted(columns)
+        counts = np.diff(first, append=len(columns["name"]))
+        columns["total"] = np.repeat(np.add.reduceat(columns["seen"].astype(np.int64), first), counts)
+        if "doc" in columns:
+            earliest = np.zeros(len(columns["name"]), bool)
+            earliest[first] = True
+            verdicts = {"repeat": ~earliest, "differ": earliest & (columns["total"] < columns["sharing"])}
+        else:
+            verdicts = {"known": columns["total"] > 1}
+        out = []
+        for kind, chosen in verdicts.items():
+            own = _picked(columns, chosen, "part name total" if kind == "known" else "part row start size")
+            order = np.argsort(own["part"], kind="stable")
+            parts = own.pop("part")[order]
+            cuts = np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]]) if len(parts) else []
+            for start, end in zip(cuts, [*cuts[1:], len(parts)]):
+                out.append((int(parts[start]), kind, _packed({n: v[order[start:end]] for n, v in own.items()})))
+    kinds = [pa.int32(), pa.string(), pa.binary()]
+    return pa.table([pa.array(c, k) for c, k in zip([*zip(*out)] or [[]] * 3, kinds)], names=["part", "kind", "chunk"])
+
+
+def _round(texts: DataFrame, folder: str, prepare: Callable, shards: int) -> None:
+    """``prepare(part)`` gives a function of (text, row) that returns the row's
+    names, alone or with their start, size and ``sharing``, the number of runs
+    that share the anchor. Findings are written to ``folder`` by part."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, row = TaskContext.get().partitionId(), 0
-        known = _parts(folder, part) if folder else {}
+        part, row, turn, waiting, size = TaskContext.get().partitionId(), 0, 0, [], 0
+        names_of = prepare(part)
         for batch in batches:
-            columns, size = [[] for _ in schema], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-                for values in each(doc_id, text or b"", part, row, known.get(row, ())):
-                    for column, value in zip(columns, values):
-                        column.append(value)
-                    size += len(values[0])
+                name, *place = names_of(text or b"", row)
+                if n := len(name):
+                    waiting.append({"name": name})
+                    if place:
+                        waiting[-1] |= {"doc": np.full(n, _NO_ID if doc_id is None else doc_id), "row": np.full(n, row, np.int32)}
+                        waiting[-1] |= {c: v.astype(np.int32) for c, v in zip(("start", "size"), place)} | {"sharing": place[2]}
+                    size += n
                 row += 1
-                if size >= 500_000:
-                    yield _batch(columns, schema)
-                    columns, size = [[] for _ in schema], 0
-            yield _batch(columns, schema)
+                if size >= _TOGETHER:
+                    yield _send(waiting, part, turn, shards)
+                    turn, waiting, size = turn + 1, [], 0
+        if waiting:
+            yield _send(waiting, part, turn, shards)
 
-    return scan
+    judged = texts.mapInArrow(scan, _SENT).groupBy("shard").applyInArrow(_judge, _FOUND)
+    judged.repartition("part").write.partitionBy("part").parquet(folder)
 
 
-def _batch(columns: list[list], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([
-        pa.concat_arrays([pa.array(v, f.type) for v in column]) if column else pa.array([], f.type)
-        for column, f in zip(columns, schema)
-    ], schema=schema)
+_NOTHING = (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 3
 
 
-def _fields(ddl: str) -> pa.Schema:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
-    return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in ddl.split(", "))])
-
+def mark(docs: DataFrame, scratch: str, length: int = 100) -> list[str]:
+    """Finds all positions of ``docs`` where a string of ``length`` bytes starts
+    that also starts earlier: in a smaller doc_id, null last; in an earlier row
+    of the same id; or earlier in the same text. ``scratch`` is a new shared
+    folder; returns the folders in it that hold the findings by part."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    shards = max(1, texts.rdd.getNumPartitions())
+    anchors, runs, strings = (f"{scratch}/{name}" for name in ("anchors", "runs", "strings"))
 
-def _repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with ``first``, the earliest position with the same ``keys``,
-    where more than one has them. The minimum is taken before rows meet, so a
-    passage that fills the corpus is never one task."""
-    order = F.struct(F.col("doc_id").isNull().alias("_"), "doc_id", "part", "row", "start")
-    seen = rows.groupBy(*keys).agg(F.count("*").alias("seen"), F.min(order).alias("first")).where("seen > 1").drop("seen")
-    return rows.join(seen, keys).withColumn("repeat", order != F.col("first")).drop("first")
+    def by_anchor(part: int):
+        def names_of(text: bytes, row: int):
+            if len(text) < length:
+                return _NOTHING
+            return _runs(text, length)[:1]
 
+        return names_of
 
-def mark(docs: DataFrame, scratch: str, length: int = 100) -> DataFrame:
-    """``part``, ``row``, ``start`` and ``size``: at each row of ``docs``, runs
-    of positions where a string of ``length`` bytes starts that also starts
-    earlier (in a smaller doc_id, null last; in an earlier row of the same id;
-    or earlier in the same text). ``scratch`` is a new shared folder."""
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    def by_run(part: int):
+        known = _found([anchors], part, "known") or {"name": np.zeros(0, np.uint64), "total": np.zeros(0, np.int64)}
+        order = np.argsort(known["name"])
+        met, total = known["name"][order], known["total"][order]
 
-    def runs(doc_id, text, part, row, known):
-        if len(text) >= length:
+        def names_of(text: bytes, row: int):
+            if len(text) < length or not len(met):
+                return _NOTHING
             anchor, content, starts, sizes = _runs(text, length)
-            own = [np.full(len(starts), v) if v is not None else [None] * len(starts) for v in (doc_id, part, row)]
-            yield anchor, content, *own, starts, sizes
-
-    texts.mapInArrow(_scanner(runs, _fields(_RUNS)), _RUNS).write.parquet(f"{scratch}/runs")
-    found = spark.read.schema(_RUNS).parquet(f"{scratch}/runs")
-    met = found.join(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchor")
-    met.write.parquet(f"{scratch}/met")
-    met = spark.read.schema(_RUNS).parquet(f"{scratch}/met")
-    order = F.struct(F.col("doc_id").isNull().alias("_"), "doc_id", "part", "row", "start")
-    firsts = met.groupBy("anchor", "content").agg(F.min(order).alias("first"), F.first("size").alias("size"))
-    differing = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
-    (
-        firsts.join(differing, "anchor").select("first.part", "first.row", "first.start", "size")
-        .repartition("part").write.partitionBy("part").parquet(f"{scratch}/differing")
-    )
-    whole = _repeated(met, ["anchor", "content"]).where("repeat").select("part", "row", "start", "size")
-
-    def strings(doc_id, text, part, row, known):
-        if known:
-            name = names(text, length)[1].view(np.int64)
-            at = np.concatenate([np.arange(s, s + n) for s, n in known])
-            own = [np.full(len(at), v) if v is not None else [None] * len(at) for v in (doc_id, part, row)]
-            yield name[at], *own, at
-
-    columns = "name long, doc_id long, part int, row int, start int"
-    single = texts.mapInArrow(_scanner(strings, _fields(columns), f"{scratch}/differing"), columns)
-    single.write.parquet(f"{scratch}/strings")
-    single = _repeated(spark.read.schema(columns).parquet(f"{scratch}/strings"), ["name"]).where("repeat")
-    return whole.union(single.select("part", "row", "start", F.lit(1)))
-
-
-_DIGEST = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-
-
-def _kept(text: bytes, known: list[tuple[int, int]], length: int) -> np.ndarray:
+            at = np.minimum(np.searchsorted(met, anchor), len(met) - 1)
+            again = met[at] == anchor
+            return content[again], starts[again], sizes[again], total[at[again]]
+
+        return names_of
+
+    def by_string(part: int):
+        differing = _ByRow(_found([runs], part, "differ"))
+
+        def names_of(text: bytes, row: int):
+            starts, sizes = differing[row]
+            if not len(starts):
+                return _NOTHING
+            at = np.sort(np.concatenate([np.arange(s, s + n) for s, n in zip(starts, sizes)]))
+            return names(text, length)[1][at], at, np.ones(len(at), np.int64), np.zeros(len(at), np.int64)
+
+        return names_of
+
+    for folder, prepare in ((anchors, by_anchor), (runs, by_run), (strings, by_string)):
+        _round(texts, folder, prepare, shards)
+    return [runs, strings]
+
+
+def _kept(text: bytes, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
     """Which bytes stay, given where repeated strings start."""
     edges = np.zeros(len(text) + 1, np.int64)
-    for start, size in known:
-        edges[start] += 1
-        edges[start + size + length - 1] -= 1
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + sizes + length - 1, -1)
     return np.cumsum(edges[:-1]) == 0
 
 
@@ -195,17 +276,26 @@ def remove(docs: DataFrame, scratch: str, length: int = 100, digest: bool = Fals
 
     Everything is judged on the texts as given, not on what is left of them.
     Null texts count as empty; texts shorter than ``length`` bytes stay whole."""
-    mark(docs, scratch, length).repartition("part").write.partitionBy("part").parquet(f"{scratch}/repeats")
-
-    def clean(doc_id, text, part, row, known):
-        stays = _kept(text, known, length)
-        left = np.frombuffer(text, np.uint8)[stays].tobytes()
-        if digest:
-            spans = int(np.count_nonzero(np.diff(stays.astype(np.int8), prepend=1) < 0))
-            yield [doc_id], [len(text)], [len(text) - len(left)], [spans], [hashlib.sha256(left).hexdigest()]
-        else:
-            yield [doc_id], [left.decode(errors="ignore")]
+    folders = mark(docs, scratch, length)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeats, row = _ByRow(_found(folders, TaskContext.get().partitionId(), "repeat")), 0
+        for batch in batches:
+            out = []
+            for text in utf8(batch.column(1)):
+                text = text or b""
+                stays = _kept(text, *repeats[row], length)
+                left = np.frombuffer(text, np.uint8)[stays].tobytes()
+                if digest:
+                    spans = int(np.count_nonzero(np.diff(stays.astype(np.int8), prepend=1) < 0))
+                    out.append((len(text), len(text) - len(left), spans, hashlib.sha256(left).hexdigest()))
+                else:
+                    out.append((left.decode(errors="ignore"),))
+                row += 1
+            if out:
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*out))], ["doc_id", *columns])
 
-    columns = _DIGEST if digest else "doc_id long, text string"
+    columns = ["n_bytes", "n_removed", "n_spans", "kept_sha256"] if digest else ["text"]
+    kinds = ["long", "long", "long", "string"] if digest else ["string"]
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(_scanner(clean, _fields(columns), f"{scratch}/repeats"), columns)
+    return texts.mapInArrow(clean, ", ".join(["doc_id long", *map(" ".join, zip(columns, kinds))]))
