@@ -40,7 +40,7 @@ from arrcraft.llm.text import utf8
 _ANCHOR = 32
 _MIX, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
 _LOW = np.uint64(0xFFFFFFFF)
-_TOGETHER = 400_000
+_TOGETHER = 200_000
 _NO_ID = np.iinfo(np.int64).max
 _SENT = "shard int, part int, turn int, chunk binary"
 _FOUND = "part int, kind string, chunk binary"
@@ -217,7 +217,8 @@ def mark(docs: DataFrame, scratch: str, length: int = 100) -> list[str]:
     of the same id; or earlier in the same text. ``scratch`` is a new shared
     folder; returns the folders in it that hold the findings by part."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    shards = max(1, texts.rdd.getNumPartitions())
+    # A shard's entries are judged in memory; they take more than a part's text does.
+    shards = 4 * max(1, texts.rdd.getNumPartitions())
     anchors, runs, strings = (f"{scratch}/{name}" for name in ("anchors", "runs", "strings"))
 
     def by_anchor(part: int):
