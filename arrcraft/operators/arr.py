@@ -37,7 +37,7 @@ SNAPSHOT_GRAIN = ["snapshot_date", "account_id", "subscription_id", "product_fam
 
 
 def arr_lines(lines: DataFrame, subscriptions: DataFrame, products: DataFrame,
-              cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+              cfg: ArrConfig = DEFAULT_CONFIG, keep: list[str] = ()) -> DataFrame:
     """Every line with its subscription and product, its eligibility and its
     annual value.
 
@@ -48,7 +48,8 @@ def arr_lines(lines: DataFrame, subscriptions: DataFrame, products: DataFrame,
     of a product or subscription that carries a large share of all lines. Eligibility is three-valued (product
     flag AND currency equals the configured one); ``line_arr`` is the
     annualized net amount, rounded per line, for eligible lines, NULL when it
-    cannot be computed, and 0.00 otherwise.
+    cannot be computed, and 0.00 otherwise. ``keep`` names further columns of
+    the lines to carry along.
     """
     subs = subscriptions.select(
         "subscription_id", "account_id", "contract_id", "subscription_status",
@@ -68,6 +69,7 @@ def arr_lines(lines: DataFrame, subscriptions: DataFrame, products: DataFrame,
         F.when(eligible, annualize(F.col("net_amount_per_period"), F.col("billing_interval_months")))
         .otherwise(money(F.lit(0)))
         .alias("line_arr"),
+        *keep,
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
 from arrcraft.functions.columns import date_lit, entity_key, money, period_end
+from arrcraft.operators.arr import active_month_rows
 from arrcraft.operators.movements import MOVEMENT_TYPES, labelled_changes
 
 ACCOUNT_ATTRIBUTES = ["account_name", "segment", "region"]
@@ -208,6 +209,52 @@ def arr_bridge(balances: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFram
     )
 
 
+def arr_by_contract_status(lines_arr: DataFrame, contracts: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ending ARR per month-end and current status of the contract behind it;
+    NULL where the contract is unknown."""
+    rows = active_month_rows(lines_arr, cfg, ["contract_id", "line_arr"]).where(~F.col("policy_excluded"))
+    totals = _sum_arr(rows, ["snapshot_date", "contract_id"], "line_arr", "ending_arr")
+    statuses = contracts.groupBy("contract_id").agg(F.max("contract_status").alias("contract_status"))
+    return _sum_arr(totals.join(statuses, "contract_id", "left"), ["snapshot_date", "contract_status"])
+
+
+def movement_waterfall_by_segment(balances: DataFrame, accounts: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The monthly bridge within each customer segment, for every reported
+    month-end, with zeros where nothing moves. An account listed k times counts
+    k times, in the segment of each row."""
+    start, b, e = date_lit(cfg.first_reported_month_end), F.col("b"), F.col("e")
+    changes = labelled_changes(balances, cfg).where(F.col("snapshot_date") >= start)
+    moved = join_accounts(changes, accounts, ["segment"]).select(
+        "snapshot_date", "segment", "movement_type", (b * F.col("copies")).alias("b"), (e * F.col("copies")).alias("e"))
+    month_ends = F.array(*[date_lit(d) for d in cfg.month_ends() if d >= cfg.first_reported_month_end])
+    still = accounts.select("segment").distinct().select(
+        F.explode(month_ends).alias("snapshot_date"), "segment", F.lit(None).cast("string").alias("movement_type"),
+        money(F.lit(0)).alias("b"), money(F.lit(0)).alias("e"))
+    flow = lambda t: F.sum(F.when(F.col("movement_type") == t, e - b).otherwise(0))
+    return moved.unionByName(still).groupBy("snapshot_date", "segment").agg(
+        money(F.sum("b")).alias("beginning_arr"),
+        *[money(flow(t)).alias(f"{t}_arr") for t in ["new", "expansion", "reactivation", "contraction", "churn"]],
+        money(F.sum("e")).alias("ending_arr"),
+    )
+
+
+def movement_drivers(snapshot: DataFrame, movements: DataFrame) -> DataFrame:
+    """The subscriptions and product families behind each account movement.
+    Every snapshot value stands once at its own month-end and once as the
+    opening value of the next, so no row has to look for its neighbour."""
+    zero, value = money(F.lit(0)), F.coalesce("ending_arr", money(F.lit(0)))
+    following = F.last_day(F.date_add("snapshot_date", 1))
+    keys = ["snapshot_date", "account_id", "subscription_id", "product_family"]
+    sides = snapshot.select("account_id", "subscription_id", "product_family", F.inline(F.array(
+        F.struct(F.col("snapshot_date").alias("snapshot_date"), zero.alias("b"), value.alias("e")),
+        F.struct(following.alias("snapshot_date"), value.alias("b"), zero.alias("e")))))
+    changed = sides.groupBy(*keys).agg(money(F.sum("b")).alias("beginning_arr"), money(F.sum("e")).alias("ending_arr")).where(
+        F.col("beginning_arr") != F.col("ending_arr"))
+    return changed.join(movements.select("snapshot_date", "account_id", "movement_type"), ["snapshot_date", "account_id"]).select(
+        *keys, "movement_type", "beginning_arr", "ending_arr",
+        money(F.col("ending_arr") - F.col("beginning_arr")).alias("change_amount"))
+
+
 def arr_entity_keys(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumn(
         "arr_snapshot_key",

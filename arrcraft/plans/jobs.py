@@ -7,16 +7,26 @@ holds one ``<table>.parquet`` per source.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
-from arrcraft.operators import arr, checks, churn, lineage, metrics, movements, quality, reconcile, semantic
+from arrcraft.functions.columns import money
+from arrcraft.operators import (
+    arr, checks, churn, history, lineage, metrics, movements, quality, reconcile, renewals, semantic,
+)
 from arrcraft.operators.dimensions import account_dimension as _account_dimension
+from arrcraft.operators.dimensions import daily_calendar, month_end_calendar
 from arrcraft.plans.pipeline import ARR_ACCOUNT_SOURCES, ARR_SOURCES, Pipeline
 from arrcraft.operators.semantic import MetricQuery
-from arrcraft.plans import build, validation
+from arrcraft.plans import build, model_tests, validation
+from arrcraft.schemas import SOURCES
 from arrcraft.session import cut_lineage, scratch_path
 from arrcraft.sources.raw import Sources
+from arrcraft.sources.sinks import publish_table
 from arrcraft.streaming import line_quality as stream_quality
 from arrcraft.streaming import snapshot as stream_snapshot
 
@@ -445,3 +455,136 @@ def streaming_line_quality_counts(spark: SparkSession, source_dir: str, work_dir
     q = stream_quality.start_line_quality_stream(lines, f"{work}/counts", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/counts")
+
+
+# History, renewals and line changes --------------------------------------------------------
+
+def _published(spark: SparkSession, df: DataFrame, name: str, target_dir: str | None) -> DataFrame:
+    """Writes ``df`` as table ``name`` under ``target_dir`` (default: a fresh
+    scratch folder) and reads it back."""
+    path = f"{(target_dir or scratch_path(spark, name)).rstrip('/')}/{name}"
+    publish_table(df, path)
+    return spark.read.parquet(path)
+
+
+def account_history(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish the dated account dimension."""
+    versions = Sources.read(spark, source_dir).account_versions
+    return _published(spark, history.account_history(versions), "account_history", target_dir)
+
+
+def arr_by_historical_segment(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _arr(spark, source_dir, cfg)
+    return history.arr_by_historical_segment(p.arr_rows, p.sources.account_versions)
+
+
+def apply_line_changes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish the lines as all loads so far leave them. The result depends on
+    the extract and the loads alone, so run it again after a further load or
+    after a stop."""
+    s = Sources.read(spark, source_dir)
+    merged = history.apply_line_changes(s.subscription_lines, s.subscription_line_changes)
+    return _published(spark, merged, "subscription_lines", target_dir)
+
+
+def arr_restatements(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    s = Sources.read(spark, source_dir)
+    return history.arr_restatements(s.subscription_lines, s.subscription_line_changes, s.subscriptions, s.products, cfg)
+
+
+def arr_through_today(spark: SparkSession, source_dir: str, end_date: dt.date | None = None,
+                      cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ending ARR at every month-end up to ``end_date``, by default the current
+    date of the session. An end before the reporting start is refused."""
+    today = end_date or spark.range(1).select(F.current_date()).first()[0]
+    until = cfg.with_(reporting_end=today)
+    month_ends = month_end_calendar(daily_calendar(spark, until))
+    totals = metrics.arr_over_time(_arr(spark, source_dir, until).arr_rows)
+    return month_ends.join(totals, "snapshot_date", "left").select(
+        "snapshot_date", F.coalesce("ending_arr", money(F.lit(0))).alias("ending_arr"))
+
+
+def arr_by_contract_status(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _arr(spark, source_dir, cfg)
+    return metrics.arr_by_contract_status(p.arr_lines, p.sources.contracts, cfg)
+
+
+def arr_up_for_renewal(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return renewals.arr_up_for_renewal(_arr(spark, source_dir, cfg).arr_lines, cfg)
+
+
+def renewal_rate_by_quarter(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return renewals.renewal_rate_by_quarter(Sources.read(spark, source_dir).subscriptions, cfg)
+
+
+def opportunity_to_arr_conversion(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _arr(spark, source_dir, cfg)
+    return renewals.opportunity_to_arr_conversion(p.sources.opportunities, p.arr_lines, cfg)
+
+
+def order_booking_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources.read(spark, source_dir)
+    return renewals.order_booking_lag(s.order_lines, s.order_headers, s.subscription_lines)
+
+
+def movement_waterfall_by_segment(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    cfg.validate_for_movements()
+    p = _arr_accounts(spark, source_dir, cfg)
+    return metrics.movement_waterfall_by_segment(p.balances, p.sources.accounts, cfg)
+
+
+def movement_drivers(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _arr_accounts(spark, source_dir, cfg)
+    moves = movements.arr_movements(p.arr_snapshot, p.sources.accounts, cfg)
+    return metrics.movement_drivers(p.arr_snapshot, moves)
+
+
+def snapshot_detail(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return metrics.snapshot_detail(_arr(spark, source_dir, cfg).arr_snapshot)
+
+
+def movement_detail(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return metrics.movement_detail(_arr_accounts(spark, source_dir, cfg).arr_movements)
+
+
+def quarantine_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Split the lines into the tables ``clean_lines`` and ``quarantined_lines``,
+    the latter with the reasons; returns the quarantined ids and reasons."""
+    s, target = Sources.read(spark, source_dir), target_dir or scratch_path(spark, "quarantine")
+    marked = cut_lineage(quality.mark_broken_lines(s.subscription_lines, s.subscriptions, s.products))
+    _published(spark, marked.where(F.size("reasons") == 0).drop("reasons"), "clean_lines", target)
+    broken = _published(spark, marked.where(F.size("reasons") > 0), "quarantined_lines", target)
+    return broken.select("subscription_line_id", "reasons")
+
+
+def declared_model_tests(spark: SparkSession, source_dir: str, target_dir: str | None = None, fail: bool = False,
+                         cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Publish the result of every declared model test. With ``fail``, raise
+    afterwards if any test failed."""
+    tests = model_tests.declared_model_tests(_arr_accounts(spark, source_dir, cfg))
+    results = _published(spark, tests, "declared_model_tests", target_dir)
+    if fail:
+        reconcile.require_empty(results.where(~F.col("passed")), "declared model tests")
+    return results
+
+
+def reconcile_latest_balance(spark: SparkSession, source_dir: str, expected: DataFrame, fail: bool = True,
+                             cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    totals = metrics.arr_over_time(_arr(spark, source_dir, cfg).arr_rows)
+    result = reconcile.reconcile_latest_balance(totals, expected)
+    if fail:
+        reconcile.require_empty(result.where(~(F.col("date_matches") & F.col("balance_matches") & F.col("not_summed"))),
+                                "latest Ending ARR")
+    return result
+
+
+def load_csv_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the sources from ``<table>.csv`` files or folders into raw tables;
+    rows and NULL cells per table."""
+    target = target_dir or scratch_path(spark, "raw")
+    counts = build.load_raw_sources(spark, source_dir, target, fmt="csv")
+    nulls = reduce(DataFrame.unionByName, [
+        spark.read.parquet(f"{target.rstrip('/')}/{name}").agg(
+            sum((F.count_if(F.col(c).isNull()) for c in schema.fieldNames()), F.lit(0)).cast("long").alias("null_values"),
+        ).withColumn("table_name", F.lit(name)) for name, schema in SOURCES.items()])
+    return counts.join(nulls, "table_name").select("table_name", "row_count", "null_values")

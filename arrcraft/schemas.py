@@ -74,6 +74,21 @@ SOURCES: dict[str, StructType] = {
     "order_lines": ORDER_LINES,
 }
 
+# What is loaded beside the extract: past account attributes and line changes.
+ACCOUNT_VERSIONS = _schema(
+    ("account_version_id", S), ("account_id", S), ("version_number", IntegerType()), ("segment", S), ("region", S),
+    ("effective_date", D),
+)
+
+SUBSCRIPTION_LINE_CHANGES = StructType(
+    _schema(("change_id", S), ("load_date", D), ("line_version", IntegerType()), ("operation", S)).fields
+    + SUBSCRIPTION_LINES.fields
+)
+
+TABLES: dict[str, StructType] = {
+    **SOURCES, "account_versions": ACCOUNT_VERSIONS, "subscription_line_changes": SUBSCRIPTION_LINE_CHANGES,
+}
+
 # Published facts: the names and types their consumers rely on.
 ARR_SNAPSHOT = _schema(
     ("snapshot_date", D), ("account_id", S), ("subscription_id", S), ("product_family", S),

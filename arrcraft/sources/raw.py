@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from arrcraft.schemas import SOURCES, schema_mismatches
+from arrcraft.schemas import SOURCES, TABLES, schema_mismatches
 
 
 class SchemaMismatch(ValueError):
@@ -22,17 +24,24 @@ def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     and types; nullability is not a type). The check covers the footers of all
     part files, so a single one with a renamed or retyped column fails the read. CSV is parsed under the declared schema with header checking
     and fail-fast parsing, so a renamed column or an unparseable value
-    raises instead of turning into NULL.
+    raises instead of turning into NULL. Quoted text may hold commas, doubled
+    quotes and line breaks; an empty field is NULL, quoted or not.
     """
-    declared = SOURCES[name]
+    declared = TABLES[name]
     if fmt == "csv":
-        return (
+        df = (
             spark.read.schema(declared)
             .option("header", True)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
+            .option("multiLine", True)
+            .option("escape", '"')
             .csv(path)
         )
+        return df.select(*[
+            F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType == StringType() else f.name
+            for f in declared.fields
+        ])
     df = spark.read.format(fmt).option("mergeSchema", True).load(path)
     bad = schema_mismatches(df.schema, declared)
     if bad:
@@ -55,7 +64,7 @@ class Sources:
         return cls(loader=lambda name: read_source(spark, source_path(base, name, fmt), name, fmt))
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SOURCES:
+        if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         if name not in self._frames:
             if self._loader is None:
