@@ -4,9 +4,10 @@ A text is the weighted set of its runs of five words. Improved consistent
 weighted sampling draws one element per random seed, such that two texts draw
 the same one with a probability equal to their weighted Jaccard similarity.
 Texts that agree on all samples of a band are candidates. Within each band's
-group, every text is compared with one leader instead of all others; each band
-chooses its leaders anew, so that a group of near copies hangs together
-through verified links whose number grows with its size, not its square.
+group, every text is first compared with one leader; each band chooses its
+leaders anew, so most groups of near copies hang together after that. Whatever
+candidates are then still apart are compared with each other, in blocks. So
+only pairs that are already connected are left out.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _COUNTERS = 1 << 16
 # wider range would let a large group's common wording fade against its edits.
 _IDF_STEPS, _IDF_RANGE = 6, 0.5
 _STEP = 50_000
+# Texts, and bytes of them, in a block of candidates: two blocks are compared at once.
+_BLOCK_TEXTS, _BLOCK_BYTES = 1000, 8 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -151,6 +154,81 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights: Broadcast, threshold:
     )
 
 
+def _elements(text: bytes | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles with their weights. The second and later occurrences of one are
+    elements of their own, so that what two texts share is a plain intersection."""
+    hashes, counts = shingles(text)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(hashes, counts) + nth.astype(np.uint64) * _MIX, np.repeat(weights[_counters(hashes)], counts).astype(np.float64)
+
+
+def _connect(texts: pa.Table, weights: np.ndarray, threshold: float) -> pa.Table:
+    """Links between the texts of two blocks, or within one, that lie in
+    different components: one link for each two components that meet. Pairs
+    that also share an earlier band are compared there."""
+    texts = texts.sort_by("key")
+    keys, band = texts["key"].to_pylist(), texts["band"][0].as_py()
+    earlier = np.array(texts["bands"].to_pylist(), np.int64)[:, :band]
+    block = texts["block"].to_numpy()
+    across = block.min() < block.max()
+    component = np.unique(np.array([c.hex() for c in texts["component"].to_pylist()]), return_inverse=True)[1]
+    elements, own_weights = zip(*(_elements(t, weights) for t in utf8(texts["text"])))
+    sizes = np.array([len(e) for e in elements])
+    total = np.array([w.sum() for w in own_weights])
+    numbers = np.unique(np.concatenate(elements), return_inverse=True)[1]
+    elements = np.split(numbers, np.cumsum(sizes)[:-1])
+    held, out = np.zeros(numbers.max() + 1), []
+    for i in range(len(keys) - 1):
+        rest = slice(i + 1, None)
+        # The lighter text's weight is the most that two texts can share.
+        open_ = (component[rest] != component[i]) & (np.minimum(total[rest], total[i]) >= threshold * 0.999 * np.maximum(total[rest], total[i]))
+        if across:
+            open_ &= block[rest] != block[i]
+        others = i + 1 + np.flatnonzero(open_)
+        others = others[~(earlier[others] == earlier[i]).any(1)]
+        if not len(others):
+            continue
+        held[elements[i]] = own_weights[i]
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        shared = np.add.reduceat(held[np.concatenate([elements[j] for j in others])], starts)
+        held[elements[i]] = 0
+        alike = shared / (total[others] + total[i] - shared)
+        for j, similar in zip(others[alike >= threshold], alike[alike >= threshold]):
+            if component[j] != component[i]:
+                component[component == component[j]] = component[i]
+                out.append((keys[j], keys[i], float(similar)))
+    kinds = [pa.binary(), pa.binary(), pa.float64()]
+    return pa.table([pa.array(c, k) for c, k in zip([*zip(*out)] or [[]] * 3, kinds)], names=["src", "dst", "similarity"])
+
+
+def _remaining(members: DataFrame, crowded: DataFrame, found: DataFrame, texts: DataFrame, weights: Broadcast, threshold: float) -> DataFrame:
+    """Links between candidates that the links ``found`` leave in different
+    components. ``crowded`` are the buckets of more than two texts."""
+    placed = cut_lineage(
+        members.join(crowded, ["band", "bucket"]).join(components(found).withColumnRenamed("node", "key"), "key", "left")
+        .withColumn("component", F.coalesce("component", "key"))
+    )
+    apart = (
+        placed.groupBy("band", "bucket")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"), F.sum("bytes").alias("bytes"))
+        .where("low <> high")
+        .select("band", "bucket", F.ceil(F.greatest(F.col("size") / _BLOCK_TEXTS, F.col("bytes") / _BLOCK_BYTES)).alias("blocks"))
+    )
+    dealt = (
+        placed.drop("bytes").join(apart, ["band", "bucket"])
+        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
+        .select("key", "band", "bucket", "bands", "component", "block", "one", "two")
+    )
+    return (
+        dealt.join(texts, "key").groupBy("band", "bucket", "one", "two")
+        .applyInArrow(lambda t: _connect(t, weights.value, threshold), "src binary, dst binary, similarity double")
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"), "similarity")
+        .dropDuplicates(["src", "dst"])
+    )
+
+
 def text_key(text: str = "text"):
     """Equal texts share a key; a null text has none."""
     return F.unhex(F.md5(F.col(text).cast("binary")))
@@ -158,21 +236,22 @@ def text_key(text: str = "text"):
 
 def links(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Verified links between different texts: ``src``, ``dst`` (text keys) and
-    ``similarity``. Exact copies share a key and need no link."""
+    ``similarity``. Exact copies share a key and need no link, and candidates
+    that other links connect may have none of their own."""
     weights = docs.sparkSession.sparkContext.broadcast(idf(docs))
 
     def bands(texts: pa.Array) -> pa.Array:
         return pa.array(signatures(utf8(texts), weights.value), pa.list_(pa.int64()))
 
-    signed = docs.select(text_key().alias("key"), F.arrow_udf(bands, "array<long>")("text").alias("bands"))
-    members = cut_lineage(
-        signed.where("key is not null").groupBy("key").agg(F.first("bands").alias("bands"))
-        .select("key", F.posexplode("bands").alias("band", "bucket"))
+    signed = docs.select(text_key().alias("key"), F.octet_length("text").alias("bytes"), F.arrow_udf(bands, "array<long>")("text").alias("bands"))
+    signed = cut_lineage(
+        signed.where("key is not null").groupBy("key").agg(F.first("bands").alias("bands"), F.first("bytes").cast("long").alias("bytes"))
     )
-    leaders = (
+    members = signed.select("key", "bytes", "bands", F.posexplode("bands").alias("band", "bucket"))
+    leaders = cut_lineage(
         members.groupBy("band", "bucket")
         .agg(F.min(F.struct(F.xxhash64("key", "band"), "key")).alias("first"), F.count("*").alias("size"))
-        .where("size > 1").select("band", "bucket", F.col("first.key").alias("leader"))
+        .where("size > 1").select("band", "bucket", F.col("first.key").alias("leader"), "size")
     )
     pairs = cut_lineage(
         members.join(leaders, ["band", "bucket"]).where("key <> leader")
@@ -182,7 +261,9 @@ def links(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = (
         docs.select(text_key().alias("key"), "text").join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
     )
-    return _verified(pairs, texts, weights, threshold)
+    found = cut_lineage(_verified(pairs, texts, weights, threshold))
+    crowded = leaders.where("size > 2").select("band", "bucket")
+    return found.union(_remaining(members, crowded, found, texts, weights, threshold))
 
 
 def groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -173,6 +173,26 @@ def test_near_duplicates_share_a_group_and_others_do_not(spark, odd, empty):
     assert weighted_minhash.remove_near_duplicates(empty).count() == 0
 
 
+def test_copies_edited_in_different_places_are_linked_through_their_original(spark, monkeypatch):
+    # Made up: each copy is about 0.85 like the original, and less than 0.8 like any other copy.
+    words = prose(800, 400).split()
+    rows = [(0, " ".join(words), "a")]
+    for c in range(1, 301):
+        own, r = list(words), random.Random(c)
+        for block in r.sample(range(40), 6):
+            own[10 * block + 5] = f"edit{c}x{block}"
+        rows.append((c, " ".join(own), "a"))
+    docs = table(spark, rows)
+    weights = weighted_minhash.idf(docs)
+    alike = [weighted_minhash.similarity(rows[0][1].encode(), t.encode(), weights) for _, t, _ in rows[1:]]
+    assert min(alike) >= 0.8
+    for size in (1000, 50):  # in one block and in several
+        monkeypatch.setattr(weighted_minhash, "_BLOCK_TEXTS", size)
+        found = weighted_minhash.groups(docs).select("first_id").collect()
+        # A copy that shares no band with the original is no candidate.
+        assert sum(r["first_id"] == 0 for r in found) >= 299
+
+
 def test_near_vectors_are_linked_and_unusable_ones_are_not(spark):
     r = np.random.default_rng(3)
     centres = r.normal(size=(60, 32))
