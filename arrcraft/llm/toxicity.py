@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from arrcraft.llm.text import packed, split_words, utf8
 
 _LEVEL = 12
-_DICTIONARY_BYTES = 2048
+_DICTIONARY_BYTES = 4096
 _WIDEST = 12
+# A word is typical of a class that uses it so many times as often as the other,
+# if twice the log of the likelihood ratio reaches the second number.
+_CLEARLY, _SURELY = 4.0, 15.0
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
@@ -72,11 +75,24 @@ class ToxicityModel:
     per_window: float
 
 
-def _dictionary(counts: Counter, other: Counter, least: int) -> bytes:
-    """Trained on the words of one class that the other lacks, each as often
-    as documents use it. Wording that both share would tell nothing, and words
-    of fewer than ``least`` documents are left out as chance."""
-    samples = [b" " + w + b" " for w, n in sorted(counts.items()) if n >= least and w not in other for _ in range(n)]
+def _typical(own: Counter, other: Counter, share: float) -> dict[bytes, int]:
+    """Words that texts of one class use clearly more often than the other's,
+    and in how many texts. ``share`` is the number of its texts per text of the
+    other class. Stray uses in the other class lower the smoothed ratio but do
+    not rule a word out; the likelihood ratio leaves out what may be chance."""
+    typical = {}
+    for word, n in own.items():
+        m = other[word]
+        if (n + 0.5) / (m + 0.5) >= _CLEARLY * share:
+            likelihood = n * math.log(n / (n + m) * (1 + share) / share) + (m and m * math.log(m / (n + m) * (1 + share)))
+            if n > 1 and 2 * likelihood >= _SURELY:
+                typical[word] = n
+    return typical
+
+
+def _dictionary(typical: dict[bytes, int]) -> bytes:
+    """Trained on the words typical of a class, each as often as documents use it."""
+    samples = [b" " + w + b" " for w, n in sorted(typical.items()) for _ in range(n)]
     np.random.default_rng(0).shuffle(samples)
     grouped = [b"".join(samples[i : i + 8]) for i in range(0, len(samples), 8)]
     try:
@@ -101,8 +117,8 @@ def fit(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
     if min(len(toxic), len(ordinary)) < 4:
         return ToxicityModel(b" ", b" ", _WIDEST, prior, 0.0, 0.0)
     used = [Counter(w for t in texts[::2] for w in {*split_words(t)}) for texts in (toxic, ordinary)]
-    least = max(2, len(toxic) // 150)
-    dictionaries = _dictionary(used[0], used[1], least), _dictionary(used[1], used[0], 2)
+    share = len(toxic[::2]) / len(ordinary[::2])
+    dictionaries = _dictionary(_typical(used[0], used[1], share)), _dictionary(_typical(used[1], used[0], 1 / share))
     windows = Windows(*dictionaries)
     rest = toxic[1::2] + ordinary[1::2]
     is_toxic = np.arange(len(rest)) < len(toxic[1::2])

@@ -71,6 +71,16 @@ def test_toxic_wording_is_learnt_and_found(spark, odd, empty):
     assert toxicity.score(empty, toxicity.train(empty, known)).count() == 0
 
 
+def test_stray_uses_do_not_rule_toxic_wording_out():
+    # Made up: every toxic word also stands in one of the ordinary texts.
+    bad = ["grumblefink", "snotwhistle", "muckbrained"]
+    toxic = [f"{prose(i, 30)} {bad[i % 3]} {bad[i // 3 % 3]} {prose(500 + i, 30)}".encode() for i in range(120)]
+    ordinary = [f"{prose(1000 + i, 60)} {bad[i // 2] if i in (0, 2, 4) else ''}".encode() for i in range(600)]
+    model = toxicity.fit(toxic, ordinary)
+    windows = toxicity.Windows(model.toxic, model.ordinary)
+    assert all(saved >= model.saved_bytes for saved in windows.savings(" ".join(bad).encode()))
+
+
 def test_license_templates_match_like_brute_force(spark, odd, empty):
     said = "Released under\nthe MIT License. " + prose(3, 20) + " GNU general, public license GNU general public license"
     docs = odd.union(table(spark, [(10, said, "a"), (11, "version 2 0 the apache license under licensed", "a")]))
