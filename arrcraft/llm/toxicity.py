@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -151,12 +151,14 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 8000) -> Toxicity
     """Fits on at most about ``per_class`` labelled documents of each class.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null). The sample is
-    chosen by a hash of doc_id, so reruns agree."""
+    chosen by a hash of doc_id, so reruns agree. Where that takes the classes at
+    different rates, the odds are set back to those of all labelled documents."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
-    chosen = None
+    chosen, rates = None, {0: 1.0, 1: 1.0}
     counts = dict(known.groupBy("toxic").count().collect())
     for toxic, count in sorted(counts.items()):
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * min(1.0, per_class / count))
+        rates[toxic] = min(1.0, per_class / count)
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) < int(1e9 * rates[toxic])
         own = known.where((F.col("toxic") == toxic) & part)
         chosen = own if chosen is None else chosen.union(own)
     if chosen is None:
@@ -166,7 +168,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 8000) -> Toxicity
     texts: dict[int, list[bytes]] = {0: [], 1: []}
     for toxic, text in sorted(rows.collect()):
         texts[toxic].append(bytes(text))
-    return fit(texts[1], texts[0])
+    model = fit(texts[1], texts[0])
+    return replace(model, intercept=model.intercept - math.log(rates[1] / rates[0]))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

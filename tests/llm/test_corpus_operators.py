@@ -81,6 +81,14 @@ def test_stray_uses_do_not_rule_toxic_wording_out():
     assert all(saved >= model.saved_bytes for saved in windows.savings(" ".join(bad).encode()))
 
 
+def test_toxicity_odds_do_not_depend_on_the_sample_size(spark):
+    rows = [(i, prose(i, 40) + (" grumblefink" if i % 10 == 0 and i % 30 else ""), "a") for i in range(2000)]
+    docs, labels = table(spark, rows), spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(2000)], "doc_id long, toxic int")
+    clean = [toxicity.score(docs.limit(1).withColumn("text", F.lit(prose(9999, 40))), toxicity.train(docs, labels, n)).first() for n in (2000, 200)]
+    odds = [math.log(r["score"] / (1 - r["score"])) for r in clean]
+    assert abs(odds[0] - odds[1]) < 1  # the sample of 200 a class alone would add log(9)
+
+
 def test_license_templates_match_like_brute_force(spark, odd, empty):
     said = "Released under\nthe MIT License. " + prose(3, 20) + " GNU general, public license GNU general public license"
     docs = odd.union(table(spark, [(10, said, "a"), (11, "version 2 0 the apache license under licensed", "a")]))
