@@ -14,10 +14,10 @@ with all strings around them; then runs of strings with a common anchor, which
 are repeats as a whole if an equal run stands earlier; and only where runs with
 the same anchor differ are their strings sorted one by one.
 
-Texts are large and stay where they are read: the documents are scanned once
-per round, and what was found out about the rows of each part is read by the
-task that scans it. ``docs`` must therefore be a table that gives the same parts
-when it is read again, as files do. Tasks settle repeats among their own rows
+Texts are large, so they are not shuffled. They are written once, each with the
+number of its part and row, and scanned once per round. What was found out about
+a part's rows is looked up by these stored numbers, so it does not matter which
+task reads a row, or how the files are split. Tasks settle repeats among their own rows
 and send on one entry per name, packed by columns, so a passage that fills the
 corpus is never more than one entry per task.
 """
@@ -30,7 +30,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as ds
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +40,8 @@ _ANCHOR = 32
 _MIX, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
 _LOW = np.uint64(0xFFFFFFFF)
 _TOGETHER = 200_000
+# A row's place: its part's number, then this many bits for its own.
+_ROW_BITS = 33
 _NO_ID = np.iinfo(np.int64).max
 _SENT = "shard int, part int, turn int, chunk binary"
 _FOUND = "part int, kind string, chunk binary"
@@ -186,21 +187,24 @@ def _round(texts: DataFrame, folder: str, prepare: Callable, shards: int) -> Non
     that share the anchor. Findings are written to ``folder`` by part."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, row, turn, waiting, size = TaskContext.get().partitionId(), 0, 0, [], 0
-        names_of = prepare(part)
+        part, turn, waiting, size = -1, 0, [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-                name, *place = names_of(text or b"", row)
+            for doc_id, text, place in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
+                if waiting and (size >= _TOGETHER or place >> _ROW_BITS != part):
+                    yield _send(waiting, part, turn, shards)
+                    waiting, size = [], 0
+                if place >> _ROW_BITS != part:
+                    part = place >> _ROW_BITS
+                    names_of = prepare(part)
+                row = place & (1 << _ROW_BITS) - 1
+                name, *where = names_of(text or b"", row)
                 if n := len(name):
+                    turn = turn if waiting else row
                     waiting.append({"name": name})
-                    if place:
+                    if where:
                         waiting[-1] |= {"doc": np.full(n, _NO_ID if doc_id is None else doc_id), "row": np.full(n, row, np.int32)}
-                        waiting[-1] |= {c: v.astype(np.int32) for c, v in zip(("start", "size"), place)} | {"sharing": place[2]}
+                        waiting[-1] |= {c: v.astype(np.int32) for c, v in zip(("start", "size"), where)} | {"sharing": where[2]}
                     size += n
-                row += 1
-                if size >= _TOGETHER:
-                    yield _send(waiting, part, turn, shards)
-                    turn, waiting, size = turn + 1, [], 0
         if waiting:
             yield _send(waiting, part, turn, shards)
 
@@ -211,12 +215,19 @@ def _round(texts: DataFrame, folder: str, prepare: Callable, shards: int) -> Non
 _NOTHING = (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 3
 
 
-def mark(docs: DataFrame, scratch: str, length: int = 100) -> list[str]:
-    """Finds all positions of ``docs`` where a string of ``length`` bytes starts
+def stored(docs: DataFrame, scratch: str) -> DataFrame:
+    """``doc_id``, ``text`` and ``place`` of every row, as written to ``scratch``,
+    a new shared folder: the same rows have the same places in every scan."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("place"))
+    texts.write.parquet(f"{scratch}/texts", compression="zstd")
+    return docs.sparkSession.read.schema(texts.schema).parquet(f"{scratch}/texts")
+
+
+def mark(texts: DataFrame, scratch: str, length: int = 100) -> list[str]:
+    """Finds all positions of ``stored`` texts where a string of ``length`` bytes starts
     that also starts earlier: in a smaller doc_id, null last; in an earlier row
-    of the same id; or earlier in the same text. ``scratch`` is a new shared
-    folder; returns the folders in it that hold the findings by part."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    of the same id; or earlier in the same text. Returns the folders in
+    ``scratch`` that hold the findings by part."""
     # A shard's entries are judged in memory; they take more than a part's text does.
     shards = 4 * max(1, texts.rdd.getNumPartitions())
     anchors, runs, strings = (f"{scratch}/{name}" for name in ("anchors", "runs", "strings"))
@@ -277,26 +288,28 @@ def remove(docs: DataFrame, scratch: str, length: int = 100, digest: bool = Fals
 
     Everything is judged on the texts as given, not on what is left of them.
     Null texts count as empty; texts shorter than ``length`` bytes stay whole."""
-    folders = mark(docs, scratch, length)
+    texts = stored(docs, scratch)
+    folders = mark(texts, scratch, length)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeats, row = _ByRow(_found(folders, TaskContext.get().partitionId(), "repeat")), 0
+        part = -1
         for batch in batches:
             out = []
-            for text in utf8(batch.column(1)):
+            for text, place in zip(utf8(batch.column(1)), batch.column(2).to_pylist()):
+                if place >> _ROW_BITS != part:
+                    part = place >> _ROW_BITS
+                    repeats = _ByRow(_found(folders, part, "repeat"))
                 text = text or b""
-                stays = _kept(text, *repeats[row], length)
+                stays = _kept(text, *repeats[place & (1 << _ROW_BITS) - 1], length)
                 left = np.frombuffer(text, np.uint8)[stays].tobytes()
                 if digest:
                     spans = int(np.count_nonzero(np.diff(stays.astype(np.int8), prepend=1) < 0))
                     out.append((len(text), len(text) - len(left), spans, hashlib.sha256(left).hexdigest()))
                 else:
                     out.append((left.decode(errors="ignore"),))
-                row += 1
             if out:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*out))], ["doc_id", *columns])
 
     columns = ["n_bytes", "n_removed", "n_spans", "kept_sha256"] if digest else ["text"]
     kinds = ["long", "long", "long", "string"] if digest else ["string"]
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(clean, ", ".join(["doc_id long", *map(" ".join, zip(columns, kinds))]))

@@ -297,6 +297,15 @@ def test_repeated_passages_are_removed_like_brute_force(spark, odd, empty):
     assert repeated_passages.remove(empty, scratch_path(spark, "r")).count() == 0
 
 
+def test_passages_are_removed_from_the_right_texts_whatever_task_reads_them(spark):
+    shared = prose(61, 60)
+    docs = table(spark, [(i, f"{prose(i, 20)} {shared if i % 3 else ''}", "a") for i in range(60)]).repartition(4, "doc_id")
+    left = repeated_passages.remove(docs, scratch_path(spark, "r")).coalesce(1).collect()
+    assert len(left) == 60 and [r["doc_id"] for r in left if shared in r["text"]] == [1]
+    # A passage may begin a few letters early, where the texts before it end alike.
+    assert all(r["text"].startswith(prose(r["doc_id"], 20)[:80]) for r in left)
+
+
 def test_token_files_round_trip(spark, odd, empty):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         source = f.read()
