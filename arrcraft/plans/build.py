@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
 from arrcraft.operators import arr, checks, dimensions, movements, quality
 from arrcraft.plans import incremental
-from arrcraft.schemas import ARR_MOVEMENTS, ARR_SNAPSHOT, SOURCES
+from arrcraft.schemas import ARR_MOVEMENTS, SOURCES
 from arrcraft.session import scratch_path
 from arrcraft.sources.raw import Sources, read_source, source_path
 from arrcraft.sources.sinks import publish_table, publish_view, publish_with_contract
+from arrcraft.sources.tables import read_table
 
 # Columns of each model that must be filled.
 MODEL_NOT_NULL = {
@@ -45,7 +46,7 @@ def load_raw_sources(spark: SparkSession, source_dir: str, target_dir: str | Non
     for name, df in frames.items():
         publish_table(df, f"{target.rstrip('/')}/{name}")
     counts = [
-        spark.read.parquet(f"{target.rstrip('/')}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        read_table(spark, f"{target.rstrip('/')}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name in SOURCES
     ]
@@ -59,7 +60,7 @@ def _paths(target: str) -> dict[str, str]:
     t = target.rstrip("/")
     names = ["raw", "staging", "arr_lines", "account_dimension", "arr_snapshot", "arr_movements",
              "dq_completeness", "dq_validity", "dq_duplicates", "dq_referential_integrity", "dq_coverage",
-             "dq_summary", "calendar", "arr_snapshot_state"]
+             "dq_summary", "calendar"]
     return {n: f"{t}/{n}" for n in names}
 
 
@@ -75,7 +76,7 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
     results: list[tuple[str, str, int, str]] = []
 
     def published(model: str, path: str) -> DataFrame:
-        df = spark.read.parquet(path)
+        df = read_table(spark, path)
         results.append(("model", model, df.count(), "published"))
         return df
 
@@ -84,7 +85,7 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
     for row in raw_counts.collect():
         results.append(("load", row["table_name"], row["row_count"], "loaded"))
     staged = Sources({
-        name: publish_view(dimensions.stage_source(spark.read.parquet(f"{p['raw']}/{name}"), name), f"stg_{name}")
+        name: publish_view(dimensions.stage_source(read_table(spark, f"{p['raw']}/{name}"), name), f"stg_{name}")
         for name in SOURCES
     })
 
@@ -99,9 +100,7 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
                   p["arr_lines"])
     lines_arr = published("arr_lines", p["arr_lines"])
 
-    incremental.write_state(lines_arr, p["arr_snapshot_state"])
-    snapshot = arr.arr_snapshot(lines_arr, cfg)
-    publish_with_contract(snapshot, ARR_SNAPSHOT, p["arr_snapshot"], "arr_snapshot", ["snapshot_date"])
+    incremental.publish_snapshot(lines_arr, p["arr_snapshot"], cfg)
     snapshot = published("arr_snapshot", p["arr_snapshot"])
 
     moves = movements.arr_movements(snapshot, accounts, cfg)
@@ -118,7 +117,7 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
     }
     for name, df in reports.items():
         publish_table(df, p[name])
-    read = {name: spark.read.parquet(p[name]) for name in reports}
+    read = {name: read_table(spark, p[name]) for name in reports}
     summary = quality.dq_summary(read["dq_completeness"], read["dq_validity"], read["dq_duplicates"],
                                  read["dq_referential_integrity"], read["dq_coverage"])
     publish_table(summary, p["dq_summary"])
@@ -141,11 +140,9 @@ def full_build(spark: SparkSession, source_dir: str, target_dir: str | None = No
 def refresh_snapshot(spark: SparkSession, source_dir: str, target_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bring the snapshot of a full build under ``target_dir`` up to date with
     the sources. Returns the month-ends that were restated."""
-    p = _paths(target_dir)
     s = Sources.read(spark, source_dir)
     lines_arr = arr.arr_lines(s.subscription_lines, s.subscriptions, s.products, cfg)
-    return incremental.refresh_snapshot(
-        spark, lines_arr, p["arr_snapshot"], p["arr_snapshot_state"], scratch_path(spark, "refresh"), cfg)
+    return incremental.refresh_snapshot(spark, lines_arr, _paths(target_dir)["arr_snapshot"], cfg)
 
 
 def data_tests(s: Sources, lines_arr: DataFrame, snapshot: DataFrame, moves: DataFrame,

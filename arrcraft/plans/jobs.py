@@ -27,6 +27,7 @@ from arrcraft.schemas import SOURCES
 from arrcraft.session import cut_lineage, scratch_path
 from arrcraft.sources.raw import Sources
 from arrcraft.sources.sinks import publish_table
+from arrcraft.sources.tables import read_table
 from arrcraft.streaming import line_quality as stream_quality
 from arrcraft.streaming import snapshot as stream_snapshot
 
@@ -442,10 +443,9 @@ def streaming_arr_snapshot(spark: SparkSession, source_dir: str, work_dir: str |
     s = Sources.read(spark, source_dir, names=["subscriptions", "products"])
     lines = stream_snapshot.line_stream(spark, source_dir, max_files_per_trigger)
     q = stream_snapshot.start_snapshot_stream(
-        lines, s.subscriptions, s.products, f"{work}/arr_snapshot", f"{work}/state", f"{work}/checkpoint", cfg)
+        lines, s.subscriptions, s.products, f"{work}/arr_snapshot", f"{work}/checkpoint", cfg)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/arr_snapshot").select("snapshot_date", "account_id", "subscription_id",
-                                                            "product_family", "ending_arr")
+    return read_table(spark, f"{work}/arr_snapshot")
 
 
 def streaming_line_quality_counts(spark: SparkSession, source_dir: str, work_dir: str | None = None,
@@ -454,7 +454,7 @@ def streaming_line_quality_counts(spark: SparkSession, source_dir: str, work_dir
     lines = stream_snapshot.line_stream(spark, source_dir, max_files_per_trigger)
     q = stream_quality.start_line_quality_stream(lines, f"{work}/counts", f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/counts")
+    return read_table(spark, f"{work}/counts")
 
 
 # History, renewals and line changes --------------------------------------------------------
@@ -464,7 +464,7 @@ def _published(spark: SparkSession, df: DataFrame, name: str, target_dir: str |
     scratch folder) and reads it back."""
     path = f"{(target_dir or scratch_path(spark, name)).rstrip('/')}/{name}"
     publish_table(df, path)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def account_history(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -584,7 +584,7 @@ def load_csv_sources(spark: SparkSession, source_dir: str, target_dir: str | Non
     target = target_dir or scratch_path(spark, "raw")
     counts = build.load_raw_sources(spark, source_dir, target, fmt="csv")
     nulls = reduce(DataFrame.unionByName, [
-        spark.read.parquet(f"{target.rstrip('/')}/{name}").agg(
+        read_table(spark, f"{target.rstrip('/')}/{name}").agg(
             sum((F.count_if(F.col(c).isNull()) for c in schema.fieldNames()), F.lit(0)).cast("long").alias("null_values"),
         ).withColumn("table_name", F.lit(name)) for name, schema in SOURCES.items()])
     return counts.join(nulls, "table_name").select("table_name", "row_count", "null_values")

@@ -55,19 +55,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     start from a short lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def complete_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders under ``path`` that a finished write left there."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in files.listStatus(root)] if files.exists(root) else []
-    return sorted(n for n in names if path_exists(spark, f"{path}/{n}/_SUCCESS"))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

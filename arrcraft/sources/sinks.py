@@ -2,7 +2,8 @@
 
 A model is replaced whole on every run; a fact is partitioned by its
 snapshot date so readers prune to the months they ask for. Facts with a
-declared contract are checked before anything is written.
+declared contract are checked before anything is written. ``read_table`` in
+``arrcraft.sources.tables`` reads what is published here.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from arrcraft.schemas import schema_mismatches
+from arrcraft.sources import tables
 from arrcraft.sources.raw import SchemaMismatch
 
 
@@ -23,17 +25,10 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ()) -> None:
     """Replace the table at ``path`` whole (every partition, also ones the new
-    rows no longer have). A stopped run is repaired by running it again."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions that ``df`` has rows for; others stay as
-    they are."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    rows no longer have). Readers see the old table until the new one is
+    complete, also when the run stops on the way."""
+    before = tables.version(df.sparkSession, path)
+    tables.commit(df.sparkSession, path, before, {tables.MAIN: tables.write_part(df, path, partition_by=partition_by)})
 
 
 def check_contract(df: DataFrame, declared: StructType, name: str) -> None:

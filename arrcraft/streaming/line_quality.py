@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arrcraft.operators.quality import REQUIRED_LINE_FIELDS, default_validity_rules
+from arrcraft.sources.sinks import publish_table
 
 LINE_COUNTERS = ["invalid_date_ranges", "invalid_billing_intervals", "invalid_quantities", "invalid_prices",
                  "invalid_discounts"]
@@ -34,7 +35,7 @@ def start_line_quality_stream(lines: DataFrame, output_path: str, checkpoint_pat
     """Keep the counters at ``output_path`` (one row, replaced each batch)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        publish_table(batch, output_path)
 
     writer = (
         line_quality_counters(lines).writeStream.outputMode("complete").foreachBatch(write)

@@ -1,32 +1,29 @@
 """The certified snapshot maintained from a stream of subscription lines.
 
-Subscriptions and products are static; lines arrive in any order and
-batching. The stream is enriched, exploded into active month-ends and
-summed per snapshot grain by a stateful streaming aggregation: Spark's state
-store keeps the running sum of every grain key, checkpointed with the
-stream's progress, so a restart neither loses nor double counts a line and
-state size follows the snapshot, not the number of batches.
+Subscriptions and products are static; lines arrive in any order and batching.
+Each batch is an ordinary Spark job: its lines are valued, expanded into the
+month-ends they are active on, and added to the sums behind the published
+snapshot. Only the ``snapshot_date`` partitions with a changed row are written
+anew, so late or backdated lines restate past months.
 
-In update mode each micro-batch emits the current totals of the keys it
-changed. They are merged into the published table: for the month-ends a
-batch touched, the existing rows of other keys are kept, the changed keys
-take their new totals, and exactly those ``snapshot_date`` partitions are
-replaced. Late or backdated lines therefore restate past months. The totals
-are absolute, so replaying a batch after a stop writes the same partitions.
+The table's version names the last batch it holds. A batch that is replayed
+after a stop is therefore added once, whether the stop came before or after it
+was published, and no sums are kept in the memory of executors.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
-from arrcraft.functions.columns import cents, money_from_cents
 from arrcraft.operators import arr
-from arrcraft.schemas import ARR_SNAPSHOT, SUBSCRIPTION_LINES
-from arrcraft.session import path_exists
-from arrcraft.sources.sinks import publish_table, replace_partitions
+from arrcraft.plans.incremental import apply_signed_lines
+from arrcraft.schemas import SUBSCRIPTION_LINES
+from arrcraft.sources import tables
 
 
 def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,57 +36,30 @@ def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(f"{source_dir.rstrip('/')}/subscription_lines[.]parquet")
 
 
-def running_snapshot(lines: DataFrame, subscriptions: DataFrame, products: DataFrame,
-                     cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Streaming aggregation: current Ending ARR per snapshot grain."""
-    lines_arr = arr.arr_lines(lines, subscriptions, products, cfg)
-    rows = arr.active_month_rows(lines_arr, cfg, ["account_id", "subscription_id", "product_family", "line_arr"])
-    return (
-        rows.where(~F.col("policy_excluded"))
-        .groupBy(*arr.SNAPSHOT_GRAIN)
-        .agg(F.sum(cents(F.col("line_arr"))).alias("arr_cents"))
-        .select(*arr.SNAPSHOT_GRAIN, money_from_cents(F.col("arr_cents")).alias("ending_arr"))
-    )
-
-
-def merge_updates(spark: SparkSession, updates: DataFrame, output_path: str, staging_path: str) -> None:
-    """Merge current totals of changed keys into the published snapshot,
-    replacing only the month-end partitions they belong to."""
-    columns = [f.name for f in ARR_SNAPSHOT.fields]
-    publish_table(updates.select(*columns), f"{staging_path}/updates")
-    upd = spark.read.parquet(f"{staging_path}/updates")
-    if path_exists(spark, output_path):
-        # At most one row per calendar month-end.
-        dates = F.broadcast(upd.select("snapshot_date").distinct())
-        existing = spark.read.parquet(output_path).select(*columns).join(dates, "snapshot_date", "left_semi")
-        same_key = [existing[k].eqNullSafe(upd[k]) for k in arr.SNAPSHOT_GRAIN]
-        cond = same_key[0]
-        for c in same_key[1:]:
-            cond = cond & c
-        kept = existing.join(upd, cond, "left_anti")
-        merged = kept.unionByName(upd.select(*columns))
-    else:
-        merged = upd.select(*columns)
-    publish_table(merged, f"{staging_path}/merged", ["snapshot_date"])
-    replace_partitions(spark.read.parquet(f"{staging_path}/merged").select(*columns), output_path, ["snapshot_date"])
+def add_batch(lines: DataFrame, number: int, stream: str, subscriptions: DataFrame, products: DataFrame, path: str,
+              cfg: ArrConfig = DEFAULT_CONFIG) -> None:
+    """Add one batch of lines to the snapshot at ``path``, unless the table
+    already holds it. Batches of one ``stream`` are numbered upwards."""
+    spark, before = lines.sparkSession, tables.version(lines.sparkSession, path)
+    if number <= before.applied.get(stream, -1):
+        return
+    valued = arr.arr_lines(lines, subscriptions, products, cfg).withColumn("copies", F.lit(1).cast("long"))
+    apply_signed_lines(spark, valued, path, before, cfg, applied={stream: number})
 
 
 def start_snapshot_stream(lines: DataFrame, subscriptions: DataFrame, products: DataFrame, output_path: str,
-                          state_path: str, checkpoint_path: str, cfg: ArrConfig = DEFAULT_CONFIG,
+                          checkpoint_path: str, cfg: ArrConfig = DEFAULT_CONFIG,
                           available_now: bool = True) -> StreamingQuery:
     """Start maintaining the snapshot at ``output_path`` from the line stream.
-    ``state_path`` is scratch space for merging; ``checkpoint_path`` holds the
-    stream's progress and aggregation state. With ``available_now`` the query
-    stops once every available line is processed."""
-    spark = lines.sparkSession
-    staging = f"{state_path.rstrip('/')}/staging"
+    ``checkpoint_path`` holds the stream's progress. With ``available_now`` the
+    query stops once every available line is processed."""
+    started: Future[StreamingQuery] = Future()
 
-    def apply_batch(updates: DataFrame, batch_id: int) -> None:
-        merge_updates(spark, updates, output_path, staging)
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        # The query's id stays the same when it restarts from its checkpoint.
+        add_batch(batch, number, started.result().id, subscriptions, products, output_path, cfg)
 
-    writer = (
-        running_snapshot(lines, subscriptions, products, cfg).writeStream.outputMode("update")
-        .foreachBatch(apply_batch).option("checkpointLocation", checkpoint_path)
-    )
+    writer = lines.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    started.set_result(writer.start())
+    return started.result()

@@ -10,6 +10,7 @@ from arrcraft.plans.pipeline import ARR_ACCOUNT_SOURCES, Pipeline
 from arrcraft.schemas import ARR_SNAPSHOT
 from arrcraft.sources.raw import SchemaMismatch, Sources
 from arrcraft.sources.sinks import publish_with_contract
+from arrcraft.sources.tables import read_table
 from tests.conftest import GOLDEN_CFG, d, m, make_sources
 
 
@@ -18,7 +19,9 @@ def test_full_build_publishes_and_tests(spark, data_root, tmp_path):
     res = {(r["step"], r["model"]): r for r in build.full_build(spark, sf, str(tmp_path / "b")).collect()}
     assert res[("model", "arr_snapshot")]["row_count"] == jobs.arr_snapshot(spark, sf).count()
     assert res[("test", "snapshot_grain")]["status"] == "pass"
-    assert spark.read.parquet(str(tmp_path / "b" / "arr_snapshot")).columns[-1] == "snapshot_date"
+    published = read_table(spark, str(tmp_path / "b" / "arr_snapshot"))
+    assert published.schema == ARR_SNAPSHOT
+    assert "PartitionFilters: [isnotnull(snapshot_date" in _plan(published.where("snapshot_date = date'2024-01-31'"))
     assert jobs.refresh_snapshot(spark, sf, str(tmp_path / "b")).isEmpty()
     again = {(r["step"], r["model"]): r["row_count"] for r in build.full_build(spark, sf, str(tmp_path / "b")).collect()}
     assert again == {k: v["row_count"] for k, v in res.items()}

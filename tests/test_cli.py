@@ -2,6 +2,7 @@
 
 from arrcraft.__main__ import _job_names, main
 from arrcraft.plans import jobs
+from arrcraft.sources.tables import read_table
 
 
 def test_cli_publishes_a_job_result(spark, data_root, tmp_path):
@@ -9,6 +10,6 @@ def test_cli_publishes_a_job_result(spark, data_root, tmp_path):
     out = tmp_path / "arr_over_time"
     src = f"{data_root.rstrip('/')}/sf0.001"
     main(["arr_over_time", src, "--output", str(out)])
-    written = spark.read.parquet(str(out))
+    written = read_table(spark, str(out))
     assert written.count() > 0
     assert written.exceptAll(jobs.arr_over_time(spark, src)).isEmpty()

@@ -14,6 +14,7 @@ from arrcraft.plans import jobs, model_tests
 from arrcraft.plans.pipeline import Pipeline
 from arrcraft.schemas import ACCOUNT_VERSIONS, SUBSCRIPTION_LINE_CHANGES
 from arrcraft.sources.raw import Sources
+from arrcraft.sources.tables import read_table
 from tests.conftest import d, m, make_sources
 
 FOLDERS = ["sf0.001", "odd"]
@@ -177,7 +178,7 @@ def test_quarantine_gives_every_reason_in_order(spark, data_root):
 def test_quarantined_and_clean_lines_are_all_lines(spark, data_root, tmp_path):
     jobs.quarantine_lines(spark, f"{data_root}/odd", str(tmp_path))
     lines = Sources.read(spark, f"{data_root}/odd").subscription_lines
-    parts = [spark.read.parquet(f"{tmp_path}/{t}").select(lines.columns) for t in ("clean_lines", "quarantined_lines")]
+    parts = [read_table(spark, f"{tmp_path}/{t}").select(lines.columns) for t in ("clean_lines", "quarantined_lines")]
     both = parts[0].unionByName(parts[1])
     assert both.exceptAll(lines).isEmpty() and lines.exceptAll(both).isEmpty()
 
@@ -212,5 +213,5 @@ def test_csv_text_comes_back_as_written(spark, tmp_path):
             "ignoreTrailingWhiteSpace", False).csv(f"{tmp_path}/in/{name}.csv")
     counts = rows(jobs.load_csv_sources(spark, f"{tmp_path}/in", f"{tmp_path}/out"))
     assert ("accounts", 2, 2) in counts and ("products", 0, 0) in counts
-    assert rows(spark.read.parquet(f"{tmp_path}/out/accounts")) == {
+    assert rows(read_table(spark, f"{tmp_path}/out/accounts")) == {
         ("A", ' a "b", c\nd ', None, None), ("B", "Zoë", "x ", "-")}

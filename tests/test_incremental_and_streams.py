@@ -14,6 +14,7 @@ from arrcraft.operators import quality
 from arrcraft.plans import incremental, jobs
 from arrcraft.plans.pipeline import ARR_SOURCES, Pipeline
 from arrcraft.schemas import ARR_SNAPSHOT
+from arrcraft.sources.tables import read_table, version
 
 
 def rows(df):
@@ -37,19 +38,18 @@ def test_incremental_refresh_equals_full_build(spark, sf, tmp_path):
         .withColumn("line_start_date", F.lit("2020-03-01").cast("date"))
         .withColumn("line_end_date", F.lit("2020-03-31").cast("date"))
     )
-    snap, state = str(tmp_path / "snap"), str(tmp_path / "state")
-    incremental.publish_snapshot(new_lines.unionByName(ghost), snap, state)
-    assert not spark.read.parquet(snap).where("account_id = 'ghost-account'").isEmpty()
-    untouched = tmp_path / "snap" / "snapshot_date=2023-06-30"
-    before = sorted(os.listdir(untouched))
-    dates = incremental.refresh_snapshot(spark, new_lines, snap, state, str(tmp_path / "staging0"))
+    snap = str(tmp_path / "snap")
+    incremental.publish_snapshot(new_lines.unionByName(ghost), snap)
+    assert not read_table(spark, snap).where("account_id = 'ghost-account'").isEmpty()
+    before = set(version(spark, snap).parts["table"].folders)
+    dates = incremental.refresh_snapshot(spark, new_lines, snap)
     assert [r[0] for r in dates.collect()] == [dt.date(2020, 3, 31)]
-    assert rows(spark.read.parquet(snap)) == rows(current.arr_snapshot)
-    assert sorted(os.listdir(untouched)) == before
-    # A state write that stopped half-way leaves a folder without its end mark.
-    (tmp_path / "state" / "000000009").mkdir()
-    incremental.refresh_snapshot(spark, new_lines, snap, state, str(tmp_path / "staging1"))
-    assert rows(spark.read.parquet(snap)) == rows(current.arr_snapshot)
+    assert rows(read_table(spark, snap)) == rows(current.arr_snapshot)
+    # Only the folder of March 2020 is another one than before.
+    replaced = before ^ set(version(spark, snap).parts["table"].folders)
+    assert {f.rsplit("/", 1)[-1] for f in replaced} == {"snapshot_date=2020-03-31"} and len(replaced) == 2
+    assert incremental.refresh_snapshot(spark, new_lines, snap).isEmpty()
+    assert rows(read_table(spark, snap)) == rows(current.arr_snapshot)
 
 
 def _split_lines(sf, target, parts=4):
@@ -111,10 +111,10 @@ def test_refresh_empties_a_month_that_lost_all_arr(spark, tmp_path):
     new = make_sources(spark, products=P, subscriptions=[sub("S1")], subscription_lines=[line("L1", start="2025-02-01")])
     old_lines = arr_ops.arr_lines(old.subscription_lines, old.subscriptions, old.products, GOLDEN_CFG)
     new_lines = arr_ops.arr_lines(new.subscription_lines, new.subscriptions, new.products, GOLDEN_CFG)
-    snap, state = str(tmp_path / "snap"), str(tmp_path / "state")
-    incremental.publish_snapshot(old_lines, snap, state, GOLDEN_CFG)
-    assert spark.read.parquet(snap).where("snapshot_date = date'2025-01-31'").count() == 1
-    dates = incremental.refresh_snapshot(spark, new_lines, snap, state, str(tmp_path / "staging"), GOLDEN_CFG)
+    snap = str(tmp_path / "snap")
+    incremental.publish_snapshot(old_lines, snap, GOLDEN_CFG)
+    assert read_table(spark, snap).where("snapshot_date = date'2025-01-31'").count() == 1
+    dates = incremental.refresh_snapshot(spark, new_lines, snap, GOLDEN_CFG)
     assert [r[0] for r in dates.collect()] == [dt.date(2025, 1, 31)]
-    assert spark.read.parquet(snap).where("snapshot_date = date'2025-01-31'").isEmpty()
-    assert rows(spark.read.parquet(snap)) == rows(arr_ops.arr_snapshot(new_lines, GOLDEN_CFG))
+    assert read_table(spark, snap).where("snapshot_date = date'2025-01-31'").isEmpty()
+    assert rows(read_table(spark, snap)) == rows(arr_ops.arr_snapshot(new_lines, GOLDEN_CFG))
