@@ -132,6 +132,20 @@ def arr_snapshot(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataF
     )
 
 
+def signed_sums(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG, per: list[str] = ()) -> DataFrame:
+    """What lines with signed ``copies`` add to each snapshot key: rows, rows
+    with a value, and whole cents. A snapshot row exists while its rows sum to
+    more than 0, and is NULL while none of them has a value. ``per`` names
+    further columns to group by."""
+    rows = active_month_rows(lines_arr, cfg, [*SNAPSHOT_GRAIN[1:], "line_arr", "copies", *per])
+    has_value = F.col("line_arr").isNotNull()
+    return rows.where(~F.col("policy_excluded")).groupBy(*SNAPSHOT_GRAIN, *per).agg(
+        F.sum("copies").alias("line_rows"),
+        F.sum(F.when(has_value, F.col("copies")).otherwise(0)).alias("valued_rows"),
+        F.coalesce(F.sum(cents(F.col("line_arr")) * F.col("copies")), F.lit(0)).alias("arr_cents"),
+    ).where("line_rows <> 0 OR valued_rows <> 0 OR arr_cents <> 0")
+
+
 def policy_totals(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly totals under both definitions in one pass over the active rows:
     ``ending_arr_before_policy`` counts every active row and

@@ -19,6 +19,7 @@ from arrcraft.config import DEFAULT_CONFIG, ArrConfig
 from arrcraft.functions.columns import date_lit, entity_key, money, period_end
 from arrcraft.operators.arr import active_month_rows
 from arrcraft.operators.movements import MOVEMENT_TYPES, labelled_changes
+from arrcraft.session import cut_lineage
 
 ACCOUNT_ATTRIBUTES = ["account_name", "segment", "region"]
 
@@ -198,8 +199,7 @@ def arr_bridge(balances: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFram
         F.sum("e").alias("closing"),
     )
     zero = money(F.lit(0))
-    # The calendar has at most 12 month-ends a year: a proven broadcast bound.
-    out = F.broadcast(months).join(agg, "snapshot_date", "left")
+    out = months.join(agg, "snapshot_date", "left")
     return out.select(
         "snapshot_date",
         F.coalesce(money(F.col("opening")), zero).alias("beginning_arr"),
@@ -282,12 +282,13 @@ def top_accounts_by_latest_arr(snapshot: DataFrame, n: int = 10) -> DataFrame:
     1 + the number of accounts with a strictly greater balance, so ties at the
     boundary may give more than n rows.
 
-    Nothing here sorts the fact: a partial top-n per task gives the n-th
+    The fact is read once, into balances per date and account. Nothing sorts it:
+    a partial top-n per task gives the n-th
     largest balance, every account at or above it is a candidate, and ranks
     are computed over the candidates' distinct balances, of which there are
     at most n.
     """
-    latest = arr_by_account(at_latest_date(snapshot)).where(
+    latest = at_latest_date(cut_lineage(arr_by_account(snapshot))).where(
         F.col("account_id").isNotNull() & F.col("ending_arr").isNotNull()
     )
     top = latest.select("ending_arr").orderBy(F.col("ending_arr").desc()).limit(n)

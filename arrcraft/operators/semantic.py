@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from arrcraft.functions.columns import date_lit, money, period_end
 from arrcraft.operators.metrics import period_end_dates
+from arrcraft.session import cut_lineage
 
 # Approved names: metric or dimension -> (facts it is valid for, synonyms).
 METRICS = {
@@ -98,22 +99,19 @@ def query_metric(snapshot: DataFrame, movements: DataFrame, accounts: DataFrame,
     if q.end is not None:
         fact = fact.where(F.col("snapshot_date") <= date_lit(q.end))
 
-    if metric == "ending_arr":
-        # A balance: keep each period's last snapshot, chosen after the dates
-        # asked for and before any other filter or grouping, so slices add up to totals.
-        if q.grain is not None:
-            ends = period_end_dates(fact, q.grain).select("snapshot_date")
-            fact = fact.join(F.broadcast(ends), "snapshot_date", "left_semi")
-        elif "snapshot_date" not in by:
-            latest = fact.agg(F.max("snapshot_date").alias("snapshot_date"))
-            fact = fact.join(F.broadcast(latest), "snapshot_date", "left_semi")
-        measure, value = "ending_arr", "ending_arr"
-    else:
-        measure, value = "movement_amount", "net_arr_movement"
-
+    balance = metric == "ending_arr"
+    measure = "ending_arr" if balance else "movement_amount"
     keys = [c for c in ["snapshot_date", "account_id", "subscription_id", "product_family", "movement_type"]
             if c in fact.columns and (c in wanted or c == "snapshot_date" or (c == "account_id" and wanted & ACCOUNT_ATTRIBUTES))]
     pre = fact.groupBy(*keys).agg(F.sum(measure).alias("_m"))
+    if balance and (q.grain is not None or "snapshot_date" not in by):
+        # A balance: keep each period's last snapshot, chosen after the dates
+        # asked for and before any other filter or grouping, so slices add up to
+        # totals. The dates come from the sums, so the fact itself is read once.
+        pre = cut_lineage(pre)
+        ends = pre.agg(F.max("snapshot_date").alias("snapshot_date")) if q.grain is None else (
+            period_end_dates(pre, q.grain).select("snapshot_date"))
+        pre = pre.join(F.broadcast(ends), "snapshot_date", "left_semi")
     if wanted & ACCOUNT_ATTRIBUTES:
         attrs = sorted(wanted & ACCOUNT_ATTRIBUTES)
         dim = accounts.groupBy("account_id", *attrs).agg(F.count(F.lit(1)).alias("_copies"))
@@ -124,4 +122,4 @@ def query_metric(snapshot: DataFrame, movements: DataFrame, accounts: DataFrame,
     if q.grain is not None:
         pre = pre.withColumn("period_end", period_end(F.col("snapshot_date"), q.grain))
         group = ["period_end"] + [b for b in group if b != "snapshot_date"]
-    return pre.groupBy(*group).agg(money(F.sum("_m")).alias(value))
+    return pre.groupBy(*group).agg(money(F.sum("_m")).alias(metric))

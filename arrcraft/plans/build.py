@@ -36,13 +36,13 @@ RESULT_SCHEMA = "step string, model string, row_count bigint, status string"
 
 
 def load_raw_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None,
-                     fmt: str = "parquet") -> DataFrame:
+                     fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
     """Read the eight sources under their declared schemas and write them as
     raw tables, each replaced whole. Every source is checked before the first
     write, so a mismatch anywhere writes nothing. Returns (table_name,
     row_count) counted from the written tables."""
     target = target_dir or scratch_path(spark, "raw")
-    frames = {name: read_source(spark, source_path(source_dir, name, fmt), name, fmt) for name in SOURCES}
+    frames = {name: read_source(spark, source_path(source_dir, name, fmt), name, fmt, line_breaks) for name in SOURCES}
     for name, df in frames.items():
         publish_table(df, f"{target.rstrip('/')}/{name}")
     counts = [

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
 from arrcraft.functions.columns import money
 from arrcraft.operators import (
-    arr, checks, churn, history, lineage, metrics, movements, quality, reconcile, renewals, semantic,
+    arr, checks, churn, history, insights, lineage, metrics, movements, quality, reconcile, renewals, semantic,
 )
 from arrcraft.operators.dimensions import account_dimension as _account_dimension
 from arrcraft.operators.dimensions import daily_calendar, month_end_calendar
 from arrcraft.plans.pipeline import ARR_ACCOUNT_SOURCES, ARR_SOURCES, Pipeline
 from arrcraft.operators.semantic import MetricQuery
-from arrcraft.plans import build, model_tests, validation
+from arrcraft.plans import build, incremental, model_tests, validation
 from arrcraft.schemas import SOURCES
 from arrcraft.session import cut_lineage, scratch_path
 from arrcraft.sources.raw import Sources
@@ -175,6 +175,7 @@ def movement_entity_keys(spark: SparkSession, source_dir: str, cfg: ArrConfig =
 
 
 def arr_bridge(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    cfg.validate_for_movements()
     p = _arr_accounts(spark, source_dir, cfg)
     return metrics.arr_bridge(p.balances, cfg)
 
@@ -185,11 +186,13 @@ def quarterly_arr_and_net_movement(spark: SparkSession, source_dir: str, cfg: Ar
 
 
 def net_revenue_retention(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    cfg.validate_for_movements()
     return metrics.net_revenue_retention(_arr_accounts(spark, source_dir, cfg).balances, cfg)
 
 
 def net_revenue_retention_by_segment(spark: SparkSession, source_dir: str,
                                      cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    cfg.validate_for_movements()
     p = _arr_accounts(spark, source_dir, cfg)
     return metrics.net_revenue_retention_by_segment(p.balances, p.sources.accounts, cfg)
 
@@ -287,8 +290,9 @@ def pricing_math_violations(spark: SparkSession, source_dir: str, cfg: ArrConfig
 
 
 def snapshot_rows_without_active_line(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    p = _arr(spark, source_dir, cfg)
-    return checks.snapshot_rows_without_active_line(p.arr_snapshot, p.arr_lines, cfg)
+    # The check reads the lines twice, as snapshot rows and as their coverage.
+    lines = cut_lineage(_arr(spark, source_dir, cfg).arr_lines.select(*incremental.LINE_COLUMNS))
+    return checks.snapshot_rows_without_active_line(arr.arr_snapshot(lines, cfg), lines, cfg)
 
 
 def snapshot_rows_outside_subscription_term(spark: SparkSession, source_dir: str,
@@ -416,6 +420,14 @@ def semantic_contract_results(spark: SparkSession, source_dir: str, cfg: ArrConf
     return validation.semantic_contract_results(spark, source_dir, cfg)
 
 
+def semantic_contract_validation(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                                 cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The same checks as a gate: publishes the results, then fails the job if
+    any check failed."""
+    target = target_dir or scratch_path(spark, "semantic_checks")
+    return validation.semantic_contract_validation(spark, source_dir, f"{target.rstrip('/')}/semantic_checks", cfg)
+
+
 def query_metric(spark: SparkSession, source_dir: str, query: MetricQuery | None = None,
                  cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     """Answer a metric question (default: Ending ARR by customer segment at
@@ -492,6 +504,16 @@ def arr_restatements(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFA
     return history.arr_restatements(s.subscription_lines, s.subscription_line_changes, s.subscriptions, s.products, cfg)
 
 
+def arr_snapshot_versions(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                          cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Publish every version of the snapshot: what it held after each load of
+    line changes. Run it again after a further load or after a stop;
+    ``history.snapshot_after_load`` picks one version."""
+    s = Sources.read(spark, source_dir)
+    kept = history.arr_snapshot_versions(s.subscription_lines, s.subscription_line_changes, s.subscriptions, s.products, cfg)
+    return _published(spark, kept, "arr_snapshot_versions", target_dir)
+
+
 def arr_through_today(spark: SparkSession, source_dir: str, end_date: dt.date | None = None,
                       cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     """Ending ARR at every month-end up to ``end_date``, by default the current
@@ -578,13 +600,51 @@ def reconcile_latest_balance(spark: SparkSession, source_dir: str, expected: Dat
     return result
 
 
-def load_csv_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def load_csv_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                     line_breaks: bool = True) -> DataFrame:
     """Load the sources from ``<table>.csv`` files or folders into raw tables;
-    rows and NULL cells per table."""
+    rows and NULL cells per table. Without ``line_breaks`` inside fields, large
+    files are split across tasks."""
     target = target_dir or scratch_path(spark, "raw")
-    counts = build.load_raw_sources(spark, source_dir, target, fmt="csv")
+    counts = build.load_raw_sources(spark, source_dir, target, "csv", line_breaks)
     nulls = reduce(DataFrame.unionByName, [
         read_table(spark, f"{target.rstrip('/')}/{name}").agg(
             sum((F.count_if(F.col(c).isNull()) for c in schema.fieldNames()), F.lit(0)).cast("long").alias("null_values"),
         ).withColumn("table_name", F.lit(name)) for name, schema in SOURCES.items()])
     return counts.join(nulls, "table_name").select("table_name", "row_count", "null_values")
+
+
+# What stands behind Ending ARR ---------------------------------------------------------------
+
+def arr_concentration(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return insights.arr_concentration(_arr(spark, source_dir, cfg).arr_rows)
+
+
+def discount_leakage(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return insights.discount_leakage(_arr(spark, source_dir, cfg).arr_lines, cfg)
+
+
+def superseded_lines_in_arr(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return insights.superseded_lines_in_arr(_arr(spark, source_dir, cfg).arr_lines, cfg)
+
+
+def cohort_arr_retention(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return insights.cohort_arr_retention(_arr_accounts(spark, source_dir, cfg).balances, cfg)
+
+
+def arr_to_earned_revenue(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    return insights.arr_to_earned_revenue(_arr(spark, source_dir, cfg).arr_lines, cfg)
+
+
+def arr_backed_by_orders(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                         cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ending ARR by the orders and won opportunities behind it. The lines of
+    the latest month-end that no activated order backs are published as
+    ``unbacked_lines``."""
+    p = _arr(spark, source_dir, cfg)
+    s = p.sources
+    active = cut_lineage(insights.active_lines_with_evidence(
+        p.arr_lines, s.order_lines, s.order_headers, s.opportunities, cfg))
+    unbacked = metrics.at_latest_date(active).where(F.col("evidence").isin("no_order", "other_order"))
+    _published(spark, unbacked, "unbacked_lines", target_dir)
+    return insights.arr_backed_by_orders(active)

@@ -17,15 +17,36 @@ def source_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
-def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+# Tables whose file footers were found to match their declaration.
+_checked: set[tuple] = set()
+
+
+def _check_footers(spark: SparkSession, path: str, name: str, fmt: str, files: list[str]) -> None:
+    """Compare the columns of all part files with the declaration, once for each
+    state of the table in the life of this process."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(folder)
+    state = (name, path, status.getModificationTime(), status.getLen(), hash(frozenset(files)))
+    if state in _checked:
+        return
+    bad = schema_mismatches(spark.read.format(fmt).option("mergeSchema", True).load(path).schema, TABLES[name])
+    if bad:
+        raise SchemaMismatch(f"{name} at {path} does not match its declaration: {bad}")
+    _checked.add(state)
+
+
+def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
     """Read one source and check its columns against the declaration.
 
     Parquet carries its own types, which must equal the declared ones (names
     and types; nullability is not a type). The check covers the footers of all
-    part files, so a single one with a renamed or retyped column fails the read. CSV is parsed under the declared schema with header checking
-    and fail-fast parsing, so a renamed column or an unparseable value
-    raises instead of turning into NULL. Quoted text may hold commas, doubled
-    quotes and line breaks; an empty field is NULL, quoted or not.
+    part files, so a single one with a renamed or retyped column fails the read.
+    CSV is parsed under the declared schema with header checking and fail-fast
+    parsing, so a renamed column or an unparseable value raises instead of
+    turning into NULL. Quoted text may hold commas, doubled quotes and line
+    breaks; an empty field is NULL, quoted or not. A CSV file is read by one
+    task, because a line break may stand inside a field; without ``line_breaks``
+    there are none, and large files are split across tasks.
     """
     declared = TABLES[name]
     if fmt == "csv":
@@ -34,7 +55,7 @@ def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
             .option("header", True)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
-            .option("multiLine", True)
+            .option("multiLine", line_breaks)
             .option("escape", '"')
             .csv(path)
         )
@@ -42,11 +63,9 @@ def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
             F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType == StringType() else f.name
             for f in declared.fields
         ])
-    df = spark.read.format(fmt).option("mergeSchema", True).load(path)
-    bad = schema_mismatches(df.schema, declared)
-    if bad:
-        raise SchemaMismatch(f"{name} at {path} does not match its declaration: {bad}")
-    return spark.read.schema(declared).format(fmt).load(path)
+    df = spark.read.schema(declared).format(fmt).load(path)
+    _check_footers(spark, path, name, fmt, df.inputFiles())
+    return df
 
 
 class Sources:

@@ -86,6 +86,26 @@ def test_restatements_equal_totals_rebuilt_after_each_load(spark, data_root, fol
     assert rows(history.arr_restatements(lines, changes, s.subscriptions, s.products)) == expected
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_every_published_snapshot_can_be_restored(spark, data_root, folder, tmp_path):
+    s = Sources.read(spark, f"{data_root}/{folder}")
+    versions = jobs.arr_snapshot_versions(spark, f"{data_root}/{folder}", str(tmp_path)).cache()
+    changes = s.subscription_line_changes
+    loads = sorted(r[0] for r in changes.select("load_date").distinct().collect() if r[0])
+    for load in [None, loads[0], loads[4], loads[-1]]:
+        lines = s.subscription_lines
+        if load:
+            lines = history.apply_line_changes(lines, changes.where(F.col("load_date") <= F.lit(load)))
+        published = Pipeline(s.replace(subscription_lines=lines)).arr_snapshot
+        restored = history.snapshot_after_load(versions, load)
+        assert restored.exceptAll(published).isEmpty() and published.exceptAll(restored).isEmpty()
+    # No version is cut in two: a row that goes on is another one than before.
+    keys = ["snapshot_date", "account_id", "subscription_id", "product_family"]
+    after = versions.select(*keys, F.col("published_on").alias("replaced_on"), F.col("ending_arr").alias("next_arr"))
+    same = [versions[k].eqNullSafe(after[k]) for k in [*keys, "replaced_on"]] + [versions["ending_arr"].eqNullSafe(after["next_arr"])]
+    assert versions.where("replaced_on IS NOT NULL").join(after, same, "left_semi").isEmpty()
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_slices_add_up_to_the_monthly_totals(spark, data_root, folder):
     path = f"{data_root}/{folder}"

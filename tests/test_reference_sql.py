@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from arrcraft.operators import arr_sql, checks_sql, lineage_sql, metrics_sql, quality_sql
+from arrcraft.operators import arr_sql, checks_sql, insights_sql, lineage_sql, metrics_sql, quality_sql
 from arrcraft.plans import jobs
 from tests.conftest import duck
 
@@ -71,6 +71,12 @@ CASES = {
     "backdated_line_bookings": lineage_sql.BACKDATED_LINE_BOOKINGS_SQL,
     "subscription_renewal_chains": lineage_sql.SUBSCRIPTION_RENEWAL_CHAINS_SQL,
     "line_amendment_chains": lineage_sql.LINE_AMENDMENT_CHAINS_SQL,
+    "arr_concentration": insights_sql.ARR_CONCENTRATION_SQL,
+    "discount_leakage": insights_sql.DISCOUNT_LEAKAGE_SQL,
+    "superseded_lines_in_arr": insights_sql.SUPERSEDED_LINES_IN_ARR_SQL,
+    "cohort_arr_retention": insights_sql.COHORT_ARR_RETENTION_SQL,
+    "arr_to_earned_revenue": insights_sql.ARR_TO_EARNED_REVENUE_SQL,
+    "arr_backed_by_orders": insights_sql.ARR_BACKED_BY_ORDERS_SQL,
 }
 
 
