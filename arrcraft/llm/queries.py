@@ -2,8 +2,8 @@
 folder of tables and returns one digest row per document or vector.
 
 The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id,
-toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding,
-label) as Parquet.
+toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding,
+label) and ``pages`` (page_id, url, html) as Parquet.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrcraft.llm import (
-    cap_filters, contamination, licenses, mixing, ngram_lm, repeated_passages, shards, token_files, toxicity,
-    weighted_minhash,
+    cap_filters, contamination, licenses, main_text, mixing, ngram_lm, ranked_search, repeated_passages, shards,
+    token_files, toxicity, weighted_minhash,
 )
 from arrcraft.session import scratch_path
 
@@ -144,3 +144,15 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     stand earlier in the corpus."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return repeated_passages.remove(docs, scratch_path(spark, "repeated-passages"), digest=True)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without the page around it."""
+    pages = main_text.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def item_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return ranked_search.rank(docs, _table(spark, folder, "benchmark").select("item_id", "text"), k=50)
