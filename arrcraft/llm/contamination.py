@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from arrcraft.llm.text import packed, split_words, utf8
+from arrcraft.session import scratch_path
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -42,10 +43,10 @@ class WindowIndex:
                     found.add(str(item_id))
         self.by_length = {}
         for length, windows in owners.items():
-            rows = np.array(list(windows), np.int64)
+            rows, owning = np.array(list(windows), np.int64), list(windows.values())
             hashes = self._hashes(rows.ravel(), length)[::length]
             order = np.argsort(hashes, kind="stable")
-            self.by_length[length] = hashes[order], rows[order], [list(windows.values())[i] for i in order]
+            self.by_length[length] = hashes[order], rows[order], [owning[i] for i in order]
 
     @staticmethod
     def _hashes(ids: np.ndarray, length: int) -> np.ndarray:
@@ -123,19 +124,32 @@ def mark(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_words: i
     flat pairs of start and end; ``n_hit``, their number; ``items``, the sorted
     ids of the benchmark items with an occurring window. Columns of these names
     are replaced. Null and empty texts have no words and no hits; items without
-    words match nothing; an item without an id is found but not listed."""
-    spark = docs.sparkSession
-    marked = docs.withColumn("_hits", F.lit(None).cast("struct<n_words:bigint,spans:array<int>,items:array<string>>"))
-    for index in [*_blocks(benchmark, window, block_words)] or [WindowIndex([], window)]:
+    words match nothing; an item without an id is found but not listed.
+
+    More than ``block_words`` words of benchmark are scanned in blocks. The hits of
+    one are written before the next is built, so that one index at a time is held."""
+    spark, shared = docs.sparkSession, None
+    marked = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), "text", F.lit(None).cast(_HITS).alias("hits"))
+    for index in _blocks(benchmark, window, block_words):
+        if shared:
+            path = scratch_path(spark, "benchmark-hits")
+            marked.write.parquet(path)
+            marked = spark.read.parquet(path)
+            shared.unpersist()
         shared = spark.sparkContext.broadcast(index)
-        marked = marked.withColumn("_hits", _finder(shared)("text", "_hits"))
-    signed = F.transform("_hits.spans", lambda edge, i: F.when(i % 2 == 1, edge).otherwise(-edge))
-    return marked.withColumns({
-        "n_words": F.col("_hits.n_words"), "spans": F.col("_hits.spans"), "items": F.col("_hits.items"),
+        marked = marked.withColumn("hits", _finder(shared)("text", "hits"))
+    if not shared:
+        marked = marked.withColumn("hits", _finder(spark.sparkContext.broadcast(WindowIndex([], window)))("text", "hits"))
+    signed = F.transform("hits.spans", lambda edge, i: F.when(i % 2 == 1, edge).otherwise(-edge))
+    found = {
+        "n_words": F.col("hits.n_words"), "spans": F.col("hits.spans"), "items": F.col("hits.items"),
         "n_hit": F.aggregate(signed, F.lit(0).cast("long"), lambda total, n: total + n),
-    }).drop("_hits")
+    }
+    kept = [c for c in docs.columns if c.lower() not in found]
+    return marked.select(*[F.col("document")[c].alias(c) for c in kept], *[value.alias(name) for name, value in found.items()])
 
 
+_HITS = "struct<n_words:bigint,spans:array<int>,items:array<string>>"
 _HIT_TYPE = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
 
 

@@ -130,7 +130,7 @@ class _Sorted:
     def __init__(self, folder: str, edges: np.ndarray, present: list[int]):
         self.edges = edges
         self.keys = {s: _mapped(folder, f"keys-{s}", "<u8") for s in present}
-        self.counts = {s: _mapped(folder, f"counts-{s}", "<u4") for s in present}
+        self.counts = {s: _mapped(folder, f"counts-{s}", "<u8") for s in present}
         sizes = [len(self.keys[s]) if s in self.keys else 0 for s in range(len(edges))]
         self.starts = np.cumsum([0, *sizes])
 
@@ -151,7 +151,7 @@ class _Sorted:
 
 def _save_sorted(folder: str, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
     _save(folder, f"keys-{shard}", keys.astype("<u8"))
-    _save(folder, f"counts-{shard}", np.minimum(counts, 0xFFFFFFFF).astype("<u4"))
+    _save(folder, f"counts-{shard}", counts.astype("<u8"))
 
 
 def _pair_keys(places: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -208,16 +208,23 @@ def _remaining(members: DataFrame, crowded: DataFrame, found: DataFrame, texts:
         members.join(crowded, ["band", "bucket"]).join(components(found).withColumnRenamed("node", "key"), "key", "left")
         .withColumn("component", F.coalesce("component", "key"))
     )
+    # Texts of the bucket's largest component need no comparison with each other.
+    # They are dealt to the first blocks, all others to the ones after these.
+    parts = placed.groupBy("band", "bucket", "component").agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"))
+    blocks = lambda size, bytes_: F.ceil(F.greatest(size / _BLOCK_TEXTS, bytes_ / _BLOCK_BYTES))
     apart = (
-        placed.groupBy("band", "bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"), F.sum("bytes").alias("bytes"))
-        .where("low <> high")
-        .select("band", "bucket", F.ceil(F.greatest(F.col("size") / _BLOCK_TEXTS, F.col("bytes") / _BLOCK_BYTES)).alias("blocks"))
+        parts.groupBy("band", "bucket")
+        .agg(F.max(F.struct("size", "bytes", "component")).alias("main"), F.sum("size").alias("size"), F.sum("bytes").alias("bytes"))
+        .where("size > main.size")
+        .select(
+            "band", "bucket", F.col("main.component").alias("largest"), blocks(F.col("main.size"), F.col("main.bytes")).alias("first"),
+            blocks(F.col("size") - F.col("main.size"), F.col("bytes") - F.col("main.bytes")).alias("rest"))
     )
+    in_main, number = F.col("component") == F.col("largest"), F.xxhash64("key")
     dealt = (
         placed.drop("bytes").join(apart, ["band", "bucket"])
-        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("block", F.when(in_main, F.pmod(number, "first")).otherwise(F.col("first") + F.pmod(number, "rest")))
+        .withColumn("other", F.explode(F.sequence(F.when(in_main, F.col("first")).otherwise(0), F.col("first") + F.col("rest") - 1)))
         .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
         .select("key", "band", "bucket", "bands", "component", "block", "one", "two")
     )
@@ -290,19 +297,14 @@ def remove_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     """``docs`` with one document of each group: the one with the smallest
     doc_id. Documents without a text are all kept.
 
-    Only rows that share both that id and their text still need to be told
-    apart, so only these are regrouped."""
-    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), "doc_id", text_key().alias("key"))
+    Whole documents are shuffled once, to find their group's choice."""
     found = cut_lineage(groups(docs, threshold).select("key", "group", "first_id"))
-    rows = docs.select(text_key().alias("key"), "doc_id").groupBy("key", "doc_id").count()
+    ids = docs.select(text_key().alias("key"), "doc_id").distinct()
     chosen = cut_lineage(
-        rows.join(found, "key").where("doc_id <=> first_id")
-        .groupBy("group").agg(F.min(F.struct("key", "doc_id", "count")).alias("c")).select("c.*")
-    )
-    kept = keyed.join(chosen.select("key", F.col("doc_id").alias("_id"), "count"), "key").where("doc_id <=> _id")
-    repeated = kept.where("count > 1").groupBy("key").agg(F.first("document").alias("document"))
-    return (
-        kept.where("count = 1").select("document.*")
-        .union(repeated.select("document.*"))
-        .union(keyed.where("key is null").select("document.*"))
+        ids.join(found, "key").where("doc_id <=> first_id").groupBy("group").agg(F.min(F.struct("key", "doc_id")).alias("c")).select("c.*")
     )
+    keyed = docs.where("text is not null").select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), "doc_id", text_key().alias("key"))
+    kept = keyed.join(chosen.withColumnRenamed("doc_id", "_id"), "key").where("doc_id <=> _id")
+    # Rows that share both the id and the text are told apart by their number.
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("doc_id"))
+    return kept.withColumn("nth", nth).where("nth = 1").select("document.*").union(docs.where("text is null"))
