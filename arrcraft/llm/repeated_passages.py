@@ -1,18 +1,17 @@
 """Remove passages that already stand elsewhere in the corpus.
 
 A byte goes if it is part of a string of 100 bytes that also starts earlier.
-As in a suffix array built by prefix doubling, strings are named by ever longer
-prefixes: the name of 2n bytes is made of the names of their halves. Spark
-sorts positions by name, and those whose name is unique leave before the next
-length, until the names cover the whole threshold.
+Strings are named by fingerprints. As in prefix doubling, the name of 2n bytes is
+made of the names of their halves, so all names of a text take a few passes over it.
+Spark brings equal names together, which tells which strings are repeated.
 
-Not every position has to be sorted. Each string of 100 bytes is represented by
+Not every position has to be compared. Each string of 100 bytes is represented by
 the 32 bytes in it with the smallest name, its anchor; the last if there are
 several. Neighbouring strings mostly share an anchor, and equal strings have it
 in the same place. So positions leave in three rounds: anchors that occur once,
 with all strings around them; then runs of strings with a common anchor, which
 are repeats as a whole if an equal run stands earlier; and only where runs with
-the same anchor differ are their strings sorted one by one.
+the same anchor differ are their strings compared one by one.
 
 Texts are large, so they are not shuffled. They are written once, each with the
 number of its part and row, and scanned once per round. What was found out about
