@@ -105,25 +105,24 @@ def resolve_chains(edges: DataFrame, node: str, pointer: str) -> DataFrame:
         F.when(F.col("status") == 1, 0).when(F.col("status") == 0, 1).alias("depth"),
         "status",
     )
+    # Resolved nodes never change again, so a round writes the walking ones only.
     state = cut_lineage(state)
-    active = state.where(F.col("status") == 0).count()
-    while active:
-        nxt = state.select(
-            F.col("id").alias("ptr"), F.col("ptr").alias("n_ptr"), F.col("depth").alias("n_depth"),
-            F.col("status").alias("n_status"),
-        )
-        moving = state.where(F.col("status") == 0).join(nxt, "ptr", "left")
-        stepped = moving.select(
+    resolved, walking = state.where("status <> 0"), state.where("status = 0")
+    left = walking.count()
+    while left:
+        following = resolved.unionByName(walking).select(
+            F.col("id").alias("ptr"), F.col("ptr").alias("n_ptr"), F.col("depth").alias("n_depth"), F.col("status").alias("n_status"))
+        stepped = cut_lineage(walking.join(following, "ptr", "left").select(
             "id",
             F.col("n_ptr").alias("ptr"),
             F.when(F.col("n_status") == 2, F.lit(None)).otherwise(F.col("depth") + F.col("n_depth")).alias("depth"),
             F.col("n_status").alias("status"),
-        )
-        state = cut_lineage(state.where(F.col("status") != 0).unionByName(stepped))
-        now_active = state.where(F.col("status") == 0).count()
-        if now_active == active:
+        ))
+        resolved, walking = resolved.unionByName(stepped.where("status <> 0")), stepped.where("status = 0")
+        before, left = left, walking.count()
+        if left == before:
             break
-        active = now_active
+    state = resolved.unionByName(walking)
     return state.select(
         F.col("id").alias(node),
         F.when(F.col("status") == 1, F.col("ptr")).alias("root"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
 from arrcraft.functions.columns import money
 from arrcraft.operators import (
-    arr, checks, churn, history, insights, lineage, metrics, movements, quality, reconcile, renewals, semantic,
+    arr, checks, churn, forecast, history, insights, lineage, metrics, movements, quality, reconcile, renewals, semantic,
 )
 from arrcraft.operators.dimensions import account_dimension as _account_dimension
 from arrcraft.operators.dimensions import daily_calendar, month_end_calendar
@@ -648,3 +648,9 @@ def arr_backed_by_orders(spark: SparkSession, source_dir: str, target_dir: str |
     unbacked = metrics.at_latest_date(active).where(F.col("evidence").isin("no_order", "other_order"))
     _published(spark, unbacked, "unbacked_lines", target_dir)
     return insights.arr_backed_by_orders(active)
+
+
+def arr_forecast(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Expected Ending ARR per segment for the year after the calendar."""
+    p = _arr_accounts(spark, source_dir, cfg)
+    return forecast.arr_forecast(p.arr_lines, p.sources.subscriptions, p.sources.accounts, cfg)
