@@ -24,6 +24,10 @@ from arrcraft.llm.text import packed, split_words, utf8
 _LEVEL = 12
 _DICTIONARY_BYTES = 4096
 _WIDEST = 12
+_ORDINARY_WORDS = 1000
+# Stands before each window and at the end of both dictionaries. A word alone is
+# too short for the compressor to use a dictionary at all.
+_LEAD = bytes(range(1, 17))
 # A word is typical of a class that uses it so many times as often as the other,
 # if twice the log of the likelihood ratio reaches the second number.
 _CLEARLY, _SURELY = 4.0, 15.0
@@ -57,7 +61,7 @@ class Windows:
         return saved
 
     def _new(self, word: bytes) -> int:
-        window = b" " + word + b" "
+        window = _LEAD + b" " + word + b" "
         self.saved[word] = saved = len(self.ordinary(window)) - len(self.toxic(window))
         return saved
 
@@ -75,19 +79,27 @@ class ToxicityModel:
     per_window: float
 
 
+def _beginnings(text: bytes) -> set[bytes]:
+    """The words of a text and their beginnings of four bytes and more."""
+    return {w[:n] for w in {*split_words(text)} for n in range(min(4, len(w)), len(w) + 1)}
+
+
 def _typical(own: Counter, other: Counter, share: float) -> dict[bytes, int]:
-    """Words that texts of one class use clearly more often than the other's,
-    and in how many texts. ``share`` is the number of its texts per text of the
-    other class. Stray uses in the other class lower the smoothed ratio but do
-    not rule a word out; the likelihood ratio leaves out what may be chance."""
-    typical = {}
+    """Beginnings of words that texts of one class use clearly more often than
+    the other's, and in how many texts. ``share`` is the number of its texts per
+    text of the other class. Stray uses in the other class lower the smoothed
+    ratio but do not rule a word out; the likelihood ratio leaves out what may be
+    chance. Of the beginnings of a word, the one that tells most stands for it,
+    so that all forms of a toxic word share an entry."""
+    sure = {}
     for word, n in own.items():
         m = other[word]
         if (n + 0.5) / (m + 0.5) >= _CLEARLY * share:
             likelihood = n * math.log(n / (n + m) * (1 + share) / share) + (m and m * math.log(m / (n + m) * (1 + share)))
             if n > 1 and 2 * likelihood >= _SURELY:
-                typical[word] = n
-    return typical
+                sure[word] = likelihood
+    chosen = {max((w[:n] for n in range(min(4, len(w)), len(w) + 1)), key=lambda p: (sure.get(p, 0), len(p))) for w in sure}
+    return {w: own[w] for w in chosen}
 
 
 def _dictionary(typical: dict[bytes, int]) -> bytes:
@@ -96,9 +108,9 @@ def _dictionary(typical: dict[bytes, int]) -> bytes:
     np.random.default_rng(0).shuffle(samples)
     grouped = [b"".join(samples[i : i + 8]) for i in range(0, len(samples), 8)]
     try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, grouped).as_bytes()
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, grouped).as_bytes() + _LEAD
     except zstandard.ZstdError:  # too few samples to train on: they are the dictionary
-        return b" " + b"".join(grouped)[-_DICTIONARY_BYTES:]
+        return b" " + b"".join(grouped)[-_DICTIONARY_BYTES:] + _LEAD
 
 
 def _ranking(score: np.ndarray, toxic: np.ndarray) -> float:
@@ -116,9 +128,10 @@ def fit(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
     prior = math.log((len(toxic) + 1) / (len(ordinary) + 1))
     if min(len(toxic), len(ordinary)) < 4:
         return ToxicityModel(b" ", b" ", _WIDEST, prior, 0.0, 0.0)
-    used = [Counter(w for t in texts[::2] for w in {*split_words(t)}) for texts in (toxic, ordinary)]
-    share = len(toxic[::2]) / len(ordinary[::2])
-    dictionaries = _dictionary(_typical(used[0], used[1], share)), _dictionary(_typical(used[1], used[0], 1 / share))
+    used = [Counter(w for t in texts[::2] for w in _beginnings(t)) for texts in (toxic, ordinary)]
+    typical = _typical(*used, len(toxic[::2]) / len(ordinary[::2]))
+    words = Counter(w for t in ordinary[::2] for w in {*split_words(t)} if not any(w[:n] in typical for n in range(4, len(w) + 1)))
+    dictionaries = _dictionary(typical), _dictionary(dict(words.most_common(_ORDINARY_WORDS)))
     windows = Windows(*dictionaries)
     rest = toxic[1::2] + ordinary[1::2]
     is_toxic = np.arange(len(rest)) < len(toxic[1::2])
