@@ -78,7 +78,7 @@ def test_stray_uses_do_not_rule_toxic_wording_out():
     ordinary = [f"{prose(1000 + i, 60)} {bad[i // 2] if i in (0, 2, 4) else ''}".encode() for i in range(600)]
     model = toxicity.fit(toxic, ordinary)
     windows = toxicity.Windows(model.toxic, model.ordinary)
-    assert all(saved >= model.saved_bytes for saved in windows.savings(" ".join(bad).encode()))
+    assert all(saved >= model.least_saved for saved in windows.savings(" ".join(bad).encode()))
 
 
 def test_toxicity_odds_do_not_depend_on_the_sample_size(spark):
@@ -89,6 +89,24 @@ def test_toxicity_odds_do_not_depend_on_the_sample_size(spark):
     assert abs(odds[0] - odds[1]) < 1  # the sample of 200 a class alone would add log(9)
 
 
+def test_toxic_wording_is_not_learnt_from_copies():
+    # Made up: forty edited copies of one toxic text share wording that is not toxic by itself.
+    copied = prose(77, 60).split()
+    copies = [" ".join(copied[:i] + ["grumblefink"] + copied[i + 1 :]).encode() for i in range(40)]
+    toxic = copies + [f"{prose(i, 30)} grumblefink {prose(500 + i, 30)}".encode() for i in range(80)]
+    model = toxicity.fit(toxic, [prose(1000 + i, 60).encode() for i in range(600)])
+    windows = toxicity.Windows(model.toxic, model.ordinary)
+    assert windows.savings(b"Grumblefink")[0] >= model.least_saved
+    assert sum(s >= model.least_saved for s in windows.savings(" ".join(copied).encode())) <= 1
+
+
+def test_toxicity_training_takes_a_bounded_part_of_long_texts(spark):
+    rows = [(i, prose(i, 400) + " grumblefink" * (i % 2), "a") for i in range(200)]
+    docs, labels = table(spark, rows), spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    assert toxicity.train(docs, labels, class_bytes=1 << 18).per_hit > 0
+    assert toxicity.train(docs, labels, class_bytes=1 << 10).per_hit == 0  # no text is short enough
+
+
 def test_license_templates_match_like_brute_force(spark, odd, empty):
     said = "Released under\nthe MIT License. " + prose(3, 20) + " GNU general, public license GNU general public license"
     docs = odd.union(table(spark, [(10, said, "a"), (11, "version 2 0 the apache license under licensed", "a")]))
