@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -324,6 +325,24 @@ def test_passages_are_removed_from_the_right_texts_whatever_task_reads_them(spar
     assert all(r["text"].startswith(prose(r["doc_id"], 20)[:80]) for r in left)
 
 
+def test_short_texts_are_named_together_with_the_same_runs_as_alone():
+    texts = [prose(i % 90, 5 + i % 40) for i in range(400)] + [None, "", "x" * 99, "x" * 100, "ab" * 200]
+    places = list(range(len(texts)))
+    batch = lambda own: pa.record_batch([own, [texts[i] for i in own], own], ["doc_id", "text", "place"])
+    runs = collections.Counter()
+    together = list(repeated_passages._joined(batch(places), 100))
+    for own in together:
+        anchor, content, starts, sizes = repeated_passages._runs(own, 100)
+        text = np.searchsorted(own.begins, starts, "right") - 1
+        runs.update(zip(own.rows[text].tolist(), (starts - own.begins[text]).tolist(), anchor.tolist(), content.tolist(), sizes.tolist()))
+    alone = collections.Counter()
+    for own in (x for i in places for x in repeated_passages._joined(batch([i]), 100)):
+        anchor, content, starts, sizes = repeated_passages._runs(own, 100)
+        alone.update(zip([int(own.rows[0])] * len(starts), starts.tolist(), anchor.tolist(), content.tolist(), sizes.tolist()))
+    assert runs == alone and len(together) <= 2
+    assert sum(r[4] * n for r, n in runs.items()) == sum(max(0, len(t or "") - 99) for t in texts)
+
+
 def test_token_files_round_trip(spark, odd, empty):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         source = f.read()
