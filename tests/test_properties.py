@@ -6,8 +6,12 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from arrcraft.operators import arr, movements
+from arrcraft.plans.pipeline import Pipeline
+from arrcraft.schemas import SOURCES
+from arrcraft.sources.raw import Sources
 from tests.conftest import GOLDEN_CFG, m
 
 MONTHS = GOLDEN_CFG.month_ends()
@@ -72,3 +76,22 @@ def test_month_generation_equals_interval_check(spark, ivs):
            for r in arr.active_line_months(df, GOLDEN_CFG).collect()}
     want = {(str(i), d) for i, (a, b, c, e) in enumerate(ivs) for d in MONTHS if a <= d <= b and c <= d <= e}
     assert got == want
+
+
+def test_many_lines_are_expanded_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(arr, "LINES_PER_TASK", 5)
+
+    def table(name, n, **values):
+        return spark.range(n).select(*[
+            F.expr(values.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in SOURCES[name].fields])
+
+    term = {"start_date": "date'2025-01-01'", "end_date": "date'2025-06-30'", "line_start_date": "date'2025-01-01'",
+            "line_end_date": "date'2025-06-30'", "subscription_id": "string(id)", "product_id": "'p'"}
+    sources = Sources({
+        "subscription_lines": table("subscription_lines", 60, net_amount_per_period="10", billing_interval_months="1", **term),
+        "subscriptions": table("subscriptions", 60, currency="'EUR'", subscription_status="'active'", status="'active'", **term),
+        "products": table("products", 1, is_arr_eligible="true", **term),
+    })
+    snapshot = Pipeline(sources, GOLDEN_CFG).arr_snapshot
+    per_task = snapshot.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in per_task) == 60 * 6 and len(per_task) > 8
