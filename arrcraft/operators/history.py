@@ -114,7 +114,8 @@ def arr_snapshot_versions(lines: DataFrame, changes: DataFrame, subscriptions: D
     A snapshot key has one row per load that touches it, so the window over a
     key is as short as the list of loads, however many lines a key has."""
     valued = arr.arr_lines(signed_line_steps(lines, changes), subscriptions, products, cfg, keep=["load_date", "sign"])
-    sums = signed_sums(valued.withColumnRenamed("sign", "copies"), cfg, per=["load_date"])
+    spread = arr.spread_lines(valued, lines.count() + changes.count())
+    sums = signed_sums(spread.withColumnRenamed("sign", "copies"), cfg, per=["load_date"])
     by_load = Window.partitionBy(*arr.SNAPSHOT_GRAIN).orderBy(F.col("load_date").asc_nulls_first())
     after = by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     states = sums.select(

@@ -8,10 +8,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from arrcraft.operators import arr, movements
+from arrcraft.operators import arr, history, movements
+from arrcraft.plans import incremental, jobs
 from arrcraft.plans.pipeline import Pipeline
-from arrcraft.schemas import SOURCES
+from arrcraft.schemas import SOURCES, SUBSCRIPTION_LINE_CHANGES
 from arrcraft.sources.raw import Sources
+from arrcraft.sources.tables import read_table
+from arrcraft.streaming import snapshot
 from tests.conftest import GOLDEN_CFG, m
 
 MONTHS = GOLDEN_CFG.month_ends()
@@ -78,20 +81,37 @@ def test_month_generation_equals_interval_check(spark, ivs):
     assert got == want
 
 
-def test_many_lines_are_expanded_by_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(arr, "LINES_PER_TASK", 5)
-
+def sixty_lines(spark) -> Sources:
+    """Lines of 60 subscriptions that run for six months."""
     def table(name, n, **values):
         return spark.range(n).select(*[
             F.expr(values.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in SOURCES[name].fields])
 
     term = {"start_date": "date'2025-01-01'", "end_date": "date'2025-06-30'", "line_start_date": "date'2025-01-01'",
-            "line_end_date": "date'2025-06-30'", "subscription_id": "string(id)", "product_id": "'p'"}
-    sources = Sources({
+            "line_end_date": "date'2025-06-30'", "subscription_id": "string(id)", "product_id": "'p'",
+            "subscription_line_id": "string(id)", "account_id": "string(id)"}
+    return Sources({
         "subscription_lines": table("subscription_lines", 60, net_amount_per_period="10", billing_interval_months="1", **term),
         "subscriptions": table("subscriptions", 60, currency="'EUR'", subscription_status="'active'", status="'active'", **term),
         "products": table("products", 1, is_arr_eligible="true", **term),
+        **{name: table(name, 0) for name in SOURCES if name not in ("subscription_lines", "subscriptions", "products")},
     })
-    snapshot = Pipeline(sources, GOLDEN_CFG).arr_snapshot
-    per_task = snapshot.groupBy(F.spark_partition_id().alias("task")).count().collect()
-    assert sum(r["count"] for r in per_task) == 60 * 6 and len(per_task) > 8
+
+
+def rows_per_task(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+
+
+def test_many_lines_are_expanded_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(arr, "LINES_PER_TASK", 5)
+    per_task = rows_per_task(Pipeline(sixty_lines(spark), GOLDEN_CFG).arr_snapshot)
+    assert sum(per_task) == 60 * 6 and len(per_task) > 8
+
+
+def test_many_lines_are_expanded_by_many_tasks_for_snapshot_versions(spark, monkeypatch):
+    monkeypatch.setattr(arr, "LINES_PER_TASK", 5)
+    s = sixty_lines(spark)
+    changes = spark.createDataFrame([], SUBSCRIPTION_LINE_CHANGES)
+    per_task = rows_per_task(history.arr_snapshot_versions(
+        s.subscription_lines, changes, s.subscriptions, s.products, GOLDEN_CFG))
+    assert sum(per_task) == 60 * 6 and len(per_task) > 8
