@@ -44,7 +44,8 @@ def add_batch(lines: DataFrame, number: int, stream: str, subscriptions: DataFra
     if number <= before.applied.get(stream, -1):
         return
     valued = arr.arr_lines(lines, subscriptions, products, cfg).withColumn("copies", F.lit(1).cast("long"))
-    apply_signed_lines(spark, valued, path, before, cfg, applied={stream: number})
+    spread = arr.spread_lines(valued, lines.count(), write=True)
+    apply_signed_lines(spark, spread, path, before, cfg, applied={stream: number})
 
 
 def start_snapshot_stream(lines: DataFrame, subscriptions: DataFrame, products: DataFrame, output_path: str,

@@ -115,3 +115,12 @@ def test_many_lines_are_expanded_by_many_tasks_for_snapshot_versions(spark, monk
     per_task = rows_per_task(history.arr_snapshot_versions(
         s.subscription_lines, changes, s.subscriptions, s.products, GOLDEN_CFG))
     assert sum(per_task) == 60 * 6 and len(per_task) > 8
+
+
+
+def test_many_lines_of_a_stream_are_added_by_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(arr, "LINES_PER_WRITER", 5)
+    s, path = sixty_lines(spark), f"{tmp_path}/snapshot"
+    snapshot.add_batch(s.subscription_lines, 0, "lines", s.subscriptions, s.products, path, GOLDEN_CFG)
+    assert read_table(spark, path).count() == 60 * 6
+    assert len(list(tmp_path.glob("snapshot/sums/*/snapshot_date=2025-01-31/*.parquet"))) > 8
