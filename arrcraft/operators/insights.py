@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
 from arrcraft.functions.columns import date_lit, money, money_from_cents, month_end_from_index, month_index
-from arrcraft.operators.arr import active_month_rows
-from arrcraft.operators.metrics import arr_by_account
+from arrcraft.operators.arr import active_month_rows, spread_lines
+from arrcraft.operators.metrics import arr_by_account, at_latest_date
 from arrcraft.session import cut_lineage
 
 TOP_ACCOUNTS = (1, 10, 100)
@@ -128,10 +128,10 @@ def arr_to_earned_revenue(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG)
 _EVIDENCE = ["no_order", "other_order", "activated_order", "won_opportunity"]
 
 
-def active_lines_with_evidence(lines_arr: DataFrame, order_lines: DataFrame, order_headers: DataFrame,
-                               opportunities: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
-    """ARR of each active line per month-end, with the best evidence among the
-    orders that booked the line."""
+def lines_with_evidence(lines_arr: DataFrame, order_lines: DataFrame, order_headers: DataFrame,
+                        opportunities: DataFrame) -> DataFrame:
+    """The lines that can have ARR, with the best evidence among the orders that
+    booked each line."""
     won = opportunities.where("stage_name = 'Closed Won'").select("opportunity_id").distinct().withColumn("won", F.lit(True))
     activated = F.col("order_status") == "activated"
     orders = order_headers.join(won, "opportunity_id", "left").select(
@@ -139,15 +139,27 @@ def active_lines_with_evidence(lines_arr: DataFrame, order_lines: DataFrame, ord
     booked = order_lines.select("order_id", "subscription_line_id").distinct().join(orders, "order_id").groupBy(
         "subscription_line_id").agg(F.max("rank").alias("rank"))
     found = F.element_at(F.array(*[F.lit(e) for e in _EVIDENCE]), F.coalesce("rank", F.lit(0)) + 1)
-    lines = lines_arr.join(booked, "subscription_line_id", "left").withColumn("evidence", found)
+    return lines_arr.where("is_arr_eligible").join(booked, "subscription_line_id", "left").select(
+        "subscription_line_id", "account_id", "line_arr", "is_arr_eligible", "subscription_status", "subscription_start_date",
+        "subscription_end_date", "line_start_date", "line_end_date", found.alias("evidence"))
+
+
+def unbacked_lines(lines: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """ARR of the lines active at the latest month-end that no activated order
+    backs. ``lines`` come with their evidence."""
     keys = ["subscription_line_id", "account_id", "evidence"]
-    return _active(lines, cfg, [*keys, "line_arr"]).groupBy("snapshot_date", *keys).agg(
+    latest = at_latest_date(_active(lines, cfg, [*keys, "line_arr"]))
+    return latest.where(F.col("evidence").isin("no_order", "other_order")).groupBy("snapshot_date", *keys).agg(
         money(F.sum("line_arr")).alias("ending_arr"))
 
 
-def arr_backed_by_orders(active_lines: DataFrame) -> DataFrame:
-    """Ending ARR per month-end by the evidence behind it."""
-    # A repeated subscription can give one line several accounts.
-    per_line = active_lines.groupBy("snapshot_date", "evidence", "subscription_line_id").agg(F.sum("ending_arr").alias("arr"))
+def arr_backed_by_orders(lines: DataFrame, count: int, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ending ARR per month-end by the evidence behind it, from about ``count``
+    lines with their evidence. All rows of a line meet in one task before they
+    are expanded, so its months are never sent on."""
+    spread = spread_lines(lines, count, by="subscription_line_id")
+    # A repeated line, or one with a repeated subscription, counts once.
+    per_line = _active(spread, cfg, ["subscription_line_id", "evidence", "line_arr"]).groupBy(
+        "snapshot_date", "evidence", "subscription_line_id").agg(F.sum("line_arr").alias("arr"))
     return per_line.groupBy("snapshot_date", "evidence").agg(
         F.count("*").alias("lines"), money(F.sum("arr")).alias("ending_arr"))

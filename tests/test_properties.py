@@ -124,3 +124,15 @@ def test_many_lines_of_a_stream_are_added_by_many_tasks(spark, monkeypatch, tmp_
     snapshot.add_batch(s.subscription_lines, 0, "lines", s.subscriptions, s.products, path, GOLDEN_CFG)
     assert read_table(spark, path).count() == 60 * 6
     assert len(list(tmp_path.glob("snapshot/sums/*/snapshot_date=2025-01-31/*.parquet"))) > 8
+
+
+
+def test_months_of_lines_are_not_stored_to_find_their_orders(spark, monkeypatch, tmp_path):
+    stored = []
+    monkeypatch.setattr(jobs, "cut_lineage", lambda df: stored.append(df.count()) or df)
+    monkeypatch.setattr(Pipeline, "read", lambda *_, **__: Pipeline(sixty_lines(spark), GOLDEN_CFG))
+    found = jobs.arr_backed_by_orders(spark, "", str(tmp_path), GOLDEN_CFG).collect()
+    assert {(r["evidence"], r["lines"], r["ending_arr"]) for r in found} == {("no_order", 60, 60 * 120)} and len(found) == 6
+    unbacked = read_table(spark, f"{tmp_path}/unbacked_lines")
+    assert unbacked.count() == 60 and {str(r[0]) for r in unbacked.select("snapshot_date").collect()} == {"2025-06-30"}
+    assert stored == [60]
