@@ -126,6 +126,13 @@ def test_many_lines_of_a_stream_are_added_by_many_tasks(spark, monkeypatch, tmp_
     assert len(list(tmp_path.glob("snapshot/sums/*/snapshot_date=2025-01-31/*.parquet"))) > 8
 
 
+def test_many_lines_are_published_by_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(arr, "LINES_PER_WRITER", 5)
+    path = f"{tmp_path}/snapshot"
+    incremental.publish_snapshot(Pipeline(sixty_lines(spark), GOLDEN_CFG).arr_lines, path, GOLDEN_CFG)
+    assert read_table(spark, path).count() == 60 * 6
+    assert len(list(tmp_path.glob("snapshot/sums/*/snapshot_date=2025-01-31/*.parquet"))) > 8
+
 
 def test_months_of_lines_are_not_stored_to_find_their_orders(spark, monkeypatch, tmp_path):
     stored = []
