@@ -117,6 +117,13 @@ def test_many_lines_are_expanded_by_many_tasks_for_snapshot_versions(spark, monk
     assert sum(per_task) == 60 * 6 and len(per_task) > 8
 
 
+def test_arr_up_for_renewal_expands_lines_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(arr, "LINES_PER_TASK", 5)
+    monkeypatch.setattr(Pipeline, "read", lambda *_, **__: Pipeline(sixty_lines(spark), GOLDEN_CFG))
+    found = jobs.arr_up_for_renewal(spark, "", GOLDEN_CFG)
+    assert "subscription_id#" in (plan := found._jdf.queryExecution().toString()) and ", 13), REPARTITION_BY_NUM" in plan
+    assert [(r["subscriptions"], r["ending_arr"]) for r in found.collect()] == [(60, 60 * 120)]
+
 
 def test_many_lines_of_a_stream_are_added_by_many_tasks(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(arr, "LINES_PER_WRITER", 5)
