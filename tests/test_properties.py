@@ -150,3 +150,13 @@ def test_months_of_lines_are_not_stored_to_find_their_orders(spark, monkeypatch,
     unbacked = read_table(spark, f"{tmp_path}/unbacked_lines")
     assert unbacked.count() == 60 and {str(r[0]) for r in unbacked.select("snapshot_date").collect()} == {"2025-06-30"}
     assert stored == [60]
+
+
+def test_reconcile_accounts_expands_lines_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(arr, "LINES_PER_TASK", 5)
+    monkeypatch.setattr(Pipeline, "read", lambda *_, **__: Pipeline(sixty_lines(spark), GOLDEN_CFG))
+    expected = spark.createDataFrame([], "snapshot_date date, account_id string, expected_ending_arr decimal(18,2)")
+    found = jobs.reconcile_accounts(spark, "", expected, GOLDEN_CFG)
+    assert ", 13), REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    # Sixty accounts over six month-ends.
+    assert [r["actual_ending_arr"] for r in found.collect()] == [120] * 360
