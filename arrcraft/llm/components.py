@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from arrcraft.session import cut_lineage
 
+_EDGES_PER_TASK = 100_000
 
-def _relinked(edges: DataFrame, towards: DataFrame) -> DataFrame:
+
+def _relinked(edges: DataFrame, towards: DataFrame, tasks: int) -> DataFrame:
     """Each edge's far end, linked to the smallest neighbour of its near end.
     The minima are aggregated before the join, so no task ever holds all
     neighbours of a hub."""
     nearest = towards.groupBy("src").agg(F.min("dst").alias("nearest"))
-    return edges.join(nearest, "src")
+    return edges.join(nearest, "src").coalesce(tasks)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -23,7 +25,9 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: link larger neighbours to the
     smallest one, then smaller ones. Both keep the graph connected, and it ends
     as one star per component after a number of rounds that grows with the
-    logarithm of the node count. Every round is checkpointed."""
+    logarithm of the node count. Every round is checkpointed. Its tasks are as
+    many as the edges need: each one writes files of its own in every shuffle,
+    which for a small graph take more disk than the edges."""
     stars = cut_lineage(
         edges.where("src <> dst")
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
@@ -36,13 +40,15 @@ def components(edges: DataFrame) -> DataFrame:
                 stars.select("dst", "dst").distinct()
             )
         before = state
+        tasks = max(1 + state[0] // _EDGES_PER_TASK, edges.sparkSession.sparkContext.defaultParallelism)
+        stars = stars.coalesce(tasks)
         both = stars.union(stars.select("dst", "src"))
         larger = (
-            _relinked(both, both).where("dst > src")
-            .select(F.col("dst").alias("src"), F.least("nearest", "src").alias("dst")).distinct()
+            _relinked(both, both, tasks).where("dst > src")
+            .select(F.col("dst").alias("src"), F.least("nearest", "src").alias("dst")).distinct().coalesce(tasks)
         )
-        smaller = _relinked(larger, larger)
+        smaller = _relinked(larger, larger, tasks)
         stars = cut_lineage(
             smaller.select("src", F.col("nearest").alias("dst"))
-            .union(smaller.where("dst <> nearest").select("dst", "nearest")).distinct()
+            .union(smaller.where("dst <> nearest").select("dst", "nearest")).distinct().coalesce(tasks)
         )

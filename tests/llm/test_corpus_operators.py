@@ -189,6 +189,23 @@ def test_components_of_chains_stars_and_loops(spark):
     assert components.components(spark.createDataFrame([], "src long, dst long")).count() == 0
 
 
+def test_components_of_few_edges_take_few_tasks(spark, monkeypatch):
+    written, write = [], components.cut_lineage
+    monkeypatch.setattr(components, "cut_lineage", lambda df: written.append(write(df)) or written[-1])
+    conf = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        found = components.components(spark.range(5).selectExpr("id AS src", "id + 1 AS dst"))
+        assert {r["component"] for r in found.collect()} == {0} and found.count() == 6
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    tasks = [df.rdd.getNumPartitions() for df in written[1:]]
+    assert tasks and max(tasks) <= spark.sparkContext.defaultParallelism
+
+
 def test_near_duplicates_share_a_group_and_others_do_not(spark, odd, empty):
     rows = []
     for g in range(30):
