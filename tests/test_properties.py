@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from arrcraft.operators import arr, history, movements
-from arrcraft.plans import incremental, jobs
+from arrcraft.plans import build, incremental, jobs
 from arrcraft.plans.pipeline import Pipeline
 from arrcraft.schemas import SOURCES, SUBSCRIPTION_LINE_CHANGES
 from arrcraft.sources.raw import Sources
@@ -160,3 +160,13 @@ def test_reconcile_accounts_expands_lines_by_their_number(spark, monkeypatch):
     assert ", 13), REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
     # Sixty accounts over six month-ends.
     assert [r["actual_ending_arr"] for r in found.collect()] == [120] * 360
+
+
+def test_build_checks_of_the_snapshot_share_its_shuffle(spark):
+    s, empty = sixty_lines(spark), spark.createDataFrame([], "snapshot_date date, date_day date")
+    p = Pipeline(s.replace(products=s.products.withColumn("product_family", F.lit("family"))), GOLDEN_CFG)
+    tests = build.data_tests(p.sources, p.arr_lines, arr.arr_snapshot(p.arr_lines, GOLDEN_CFG), p.arr_movements,
+                             p.sources.accounts, GOLDEN_CFG, empty, empty)
+    for name, dealt in (("snapshot_grain", 1), ("snapshot_only_contains_active_lines", 2)):
+        plan = tests[name]._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("REPARTITION_BY_NUM") == dealt and tests[name].count() == 0
