Send lines, not their months, to find uncovered snapshot rows

Symptom: snapshot_rows_without_active_line spilled to disk on large tables, because a task took lines by their bytes and then held a row for each of their months.
Evidence: at 10 times the sf0.1 tables it shuffled 525 MB, most of it months of the snapshot and of its coverage, one side even twice; its largest task held 218 MB.
Fix: the lines are dealt out once by account, subscription and family, in tasks that follow their number, and coverage is kept as date ranges, so nothing is shuffled after lines become months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1130 -> 536 s, shuffle 6.93 -> 1.14 GB, spill 1.34 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 839 -> 230 MB; at 6 GB of input CPU 5645 -> 1717 s, shuffle 42.21 -> 6.95 GB, spill 13.28 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 48 -> 6 s, peak JVM execution memory of a task 1040 -> 285 MB; with hot keys, at 1 GB of input CPU 951 -> 480 s, shuffle 5.73 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 671 -> 303 MB.

@@ -122,17 +122,19 @@ def active_line_months(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) ->
     return rows.where(~F.col("policy_excluded")).select("snapshot_date", *cols)
 
 
-def spread_lines(lines_arr: DataFrame, count: int, by: str = "subscription_id", write: bool = False) -> DataFrame:
+def spread_lines(lines_arr: DataFrame, count: int, by: str | list[str] = "subscription_id",
+                 write: bool = False) -> DataFrame:
     """The lines dealt out by subscription, about ``LINES_PER_TASK`` of ``count``
     to a task. Spark sizes tasks by the bytes they read, but a line turns into a
     row for each month: the more lines there are, the more rows a task would hold.
-    Whatever is then grouped or joined by subscription, or by the column ``by``,
-    stays in its task. With ``write``, the tasks are fewer and hold about
+    Whatever is then grouped or joined by subscription, or by the columns ``by``,
+    stays in its task; a join does so only if it goes by all of them and no others. With ``write``, the tasks are fewer and hold about
     ``LINES_PER_WRITER`` lines."""
+    by = [by] if isinstance(by, str) else by
     if write:
-        return lines_arr.repartition(1 + count // LINES_PER_WRITER, by)
+        return lines_arr.repartition(1 + count // LINES_PER_WRITER, *by)
     tasks = max(1 + count // LINES_PER_TASK, lines_arr.sparkSession.sparkContext.defaultParallelism)
-    return lines_arr.repartition(tasks, by)
+    return lines_arr.repartition(tasks, *by)
 
 
 def arr_snapshot(lines_arr: DataFrame, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:

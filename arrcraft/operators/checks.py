@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arrcraft.config import DEFAULT_CONFIG, ArrConfig
-from arrcraft.functions.columns import date_lit, money, month_end_from_index, month_end_indexes_between
+from arrcraft.functions.columns import date_lit, last_month_end_on_or_before, money
 from arrcraft.operators.quality import orphan_keys
 from arrcraft.schemas import FACT_CONTRACTS, schema_mismatches
 from arrcraft.sources.raw import Sources
@@ -157,6 +157,8 @@ def relationship_violations(s: Sources, tests=DECLARED_RELATIONSHIPS) -> DataFra
 # Singular tests on the ARR facts -----------------------------------------------------
 
 SNAPSHOT_GRAIN = ["snapshot_date", "account_id", "subscription_id", "product_family"]
+# A line covers a snapshot row only if these are equal.
+COVERAGE_KEYS = SNAPSHOT_GRAIN[1:]
 
 
 def snapshot_grain_violations(snapshot: DataFrame) -> DataFrame:
@@ -206,22 +208,23 @@ def snapshot_rows_without_active_line(snapshot: DataFrame, lines_arr: DataFrame,
     and family covers on that date (plain equality: NULL keys never match;
     subscription dates are not consulted).
 
-    Each eligible line is expanded to the calendar month-ends its own dates
-    cover and the coverage is de-duplicated, so the check is an equi anti-join
-    on (account, subscription, family, month-end) with one row per key: a
-    subscription with a huge number of lines is never compared pair by pair.
+    Each eligible line covers a range of calendar month-ends, from the first to
+    the last within its own dates. Of the ranges of a key that start alike only
+    the longest is kept, so a row is compared with one range per month of the
+    calendar at most, however many lines its subscription has.
     """
     lo = F.greatest(F.col("line_start_date"), date_lit(cfg.history_start))
     hi = F.least(F.col("line_end_date"), date_lit(cfg.reporting_end))
-    keys = ["account_id", "subscription_id", "product_family"]
     coverage = (
         lines_arr.where(F.col("is_arr_eligible") & F.col("line_start_date").isNotNull()
                         & F.col("line_end_date").isNotNull() & (lo <= hi))
-        .select(*keys, F.explode(month_end_indexes_between(lo, hi)).alias("_month"))
-        .select(*keys, month_end_from_index(F.col("_month")).alias("snapshot_date"))
-        .distinct()
+        .groupBy(*COVERAGE_KEYS, F.last_day(lo).alias("covered_from"))
+        .agg(F.max(last_month_end_on_or_before(hi)).alias("covered_to"))
     )
-    return snapshot.join(coverage, [*keys, "snapshot_date"], "left_anti").select(*snapshot.columns)
+    date = snapshot["snapshot_date"]
+    covered = date.between(coverage["covered_from"], coverage["covered_to"]) & (date == F.last_day(date))
+    same_key = [snapshot[k] == coverage[k] for k in COVERAGE_KEYS]
+    return snapshot.join(coverage, [*same_key, covered], "left_anti")
 
 
 def snapshot_rows_outside_subscription_term(snapshot: DataFrame, subscriptions: DataFrame) -> DataFrame:

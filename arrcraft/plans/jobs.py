@@ -291,8 +291,11 @@ def pricing_math_violations(spark: SparkSession, source_dir: str, cfg: ArrConfig
 
 def snapshot_rows_without_active_line(spark: SparkSession, source_dir: str, cfg: ArrConfig = DEFAULT_CONFIG) -> DataFrame:
     # The check reads the lines twice, as snapshot rows and as their coverage.
-    lines = cut_lineage(_arr(spark, source_dir, cfg).arr_lines.select(*incremental.LINE_COLUMNS))
-    return checks.snapshot_rows_without_active_line(arr.arr_snapshot(lines, cfg), lines, cfg)
+    p = _arr(spark, source_dir, cfg)
+    lines = cut_lineage(p.arr_lines.select(*incremental.LINE_COLUMNS))
+    # A task sums up its months and then sorts them for the comparison, hence half as many lines.
+    dealt = arr.spread_lines(lines, 2 * p.sources.subscription_lines.count(), checks.COVERAGE_KEYS)
+    return checks.snapshot_rows_without_active_line(arr.arr_snapshot(dealt, cfg), dealt, cfg)
 
 
 def snapshot_rows_outside_subscription_term(spark: SparkSession, source_dir: str,

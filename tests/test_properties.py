@@ -170,3 +170,14 @@ def test_build_checks_of_the_snapshot_share_its_shuffle(spark):
     for name, dealt in (("snapshot_grain", 1), ("snapshot_only_contains_active_lines", 2)):
         plan = tests[name]._jdf.queryExecution().executedPlan().toString()
         assert plan.count("REPARTITION_BY_NUM") == dealt and tests[name].count() == 0
+
+
+def test_uncovered_snapshot_rows_are_found_without_sending_months(spark, monkeypatch):
+    monkeypatch.setattr(arr, "LINES_PER_TASK", 5)
+    s = sixty_lines(spark)
+    s = s.replace(products=s.products.withColumn("product_family", F.lit("family")))
+    monkeypatch.setattr(Pipeline, "read", lambda *_, **__: Pipeline(s, GOLDEN_CFG))
+    found = jobs.snapshot_rows_without_active_line(spark, "", GOLDEN_CFG)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 25), REPARTITION_BY_NUM") == 2 and "ENSURE_REQUIREMENTS" not in plan
+    assert found.count() == 0

@@ -10,6 +10,7 @@ import pytest
 from arrcraft.config import ArrConfig
 from arrcraft.operators import arr, checks, movements, quality, reconcile
 from arrcraft.plans.pipeline import Pipeline
+from arrcraft.schemas import ARR_SNAPSHOT
 from tests.conftest import GOLDEN_CFG, d, m, make_sources
 
 P = [("P1", "Platform", "Platform", "recurring", True), ("P2", "Services", "Services", "services", False)]
@@ -218,3 +219,27 @@ def test_top_accounts_keep_ties_at_the_boundary(spark):
 def test_latest_balance_check_with_one_date_passes(spark):
     [r] = checks.latest_balance_check(_snapshot(spark, [("2025-06-30", "A", 300)])).collect()
     assert r["snapshot_dates"] == 1 and r["passed"] and r["latest_ending_arr"] == r["all_dates_sum"]
+
+
+def test_snapshot_rows_need_a_line_of_their_key_on_their_date(spark):
+    lines = spark.createDataFrame(
+        [(a, "S1", f, eligible, start and d(start), end and d(end)) for a, f, eligible, start, end in [
+            ("A", "F", True, "2025-01-10", "2025-02-27"), ("A", "F", True, "2025-01-31", "2025-01-31"),
+            ("A", "F", True, "2025-04-30", "2025-05-31"), ("A", "F", True, "2025-04-30", "2025-05-31"),
+            ("A", "F", True, "2025-04-02", "2025-04-30"), ("A", "F", False, "2025-01-01", "2025-06-30"),
+            ("A", "F", None, "2025-01-01", "2025-06-30"), ("A", "F", True, None, "2025-06-30"),
+            ("A", "F", True, "2025-01-01", None), ("A", "F", True, "2025-06-30", "2025-01-01"),
+            (None, "F", True, "2025-01-01", "2025-06-30"), ("A", None, True, "2025-01-01", "2025-06-30"),
+            ("B", "F", True, "2024-01-01", "2026-12-31")]],
+        "account_id string, subscription_id string, product_family string, is_arr_eligible boolean, "
+        "line_start_date date, line_end_date date")
+    rows = [(d(date), a, "S1", f, m(1)) for date, a, f in [
+        *[(f"2025-{day}", "A", "F") for day in ("01-31", "02-28", "03-31", "04-30", "05-31", "06-30", "06-30")],
+        ("2025-01-31", None, "F"), ("2025-01-31", "A", None),
+        ("2024-12-31", "B", "F"), ("2025-01-31", "B", "F"), ("2025-03-15", "B", "F"), ("2025-07-31", "B", "F")]]
+    snapshot = spark.createDataFrame(rows, ARR_SNAPSHOT)
+    found = checks.snapshot_rows_without_active_line(snapshot, lines, GOLDEN_CFG)
+    assert found.columns == snapshot.columns
+    # Row by place: the repeated row is returned twice; dates outside the calendar or within a month never match.
+    assert sorted(map(str, found.collect())) == sorted(
+        str(r) for i, r in enumerate(snapshot.collect()) if i in (1, 2, 5, 6, 7, 8, 9, 11, 12))
