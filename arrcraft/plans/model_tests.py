Shuffle half as much for the declared model tests

Symptom: declared_model_tests shuffled 507 MB at 10 times the sf0.1 tables, about ten times what it reads.
Evidence: 155 MB were month rows sent to sum up the snapshot, 140 MB lines joined with columns that no test reads, and 122 MB account balances gathered from scattered months.
Fix: only the needed columns of the lines are joined, and the lines are dealt out by subscription before they become months. The movements hash the account ids instead of sorting all balances once more, so that no task holds more than before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1082 -> 911 s, shuffle 6.48 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.43 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 641 -> 506 MB; at 6 GB of input CPU 4478 -> 3829 s, shuffle 40.16 -> 17.56 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.61 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 509 -> 436 MB; with hot keys, at 1 GB of input CPU 917 -> 792 s, shuffle 5.27 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.43 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 842 -> 808 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from arrcraft.operators import arr, checks, dimensions, movements
 from arrcraft.plans.build import MODEL_NOT_NULL
+from arrcraft.plans.incremental import LINE_COLUMNS
 from arrcraft.plans.pipeline import Pipeline
 from arrcraft.session import cut_lineage
 
@@ -29,16 +30,21 @@ def _null_counts(model: str, df: DataFrame) -> DataFrame:
 def declared_model_tests(p: Pipeline) -> DataFrame:
     """Number of failures of each declared test: rows for not_null and
     relationships, values for unique and accepted_values. The models are built
-    once, in the checkpoint folder, and all tests read them there."""
+    once, in the checkpoint folder, and all tests read them there; of the ARR lines
+    only the columns that are tested or make up the snapshot."""
     s, rows = p.sources, F.count(F.lit(1))
-    lines_arr = cut_lineage(p.arr_lines)
-    snapshot = cut_lineage(arr.arr_snapshot(lines_arr, p.cfg))
+    needed = dict.fromkeys([*MODEL_NOT_NULL["arr_lines"].split(), *LINE_COLUMNS])
+    lines_arr = cut_lineage(p.arr_lines.select(*needed))
+    # A task sums up its months twice, before and after it has all rows of a key, hence half as many lines.
+    dealt = arr.spread_lines(lines_arr, 2 * s.subscription_lines.count())
+    snapshot = cut_lineage(arr.arr_snapshot(dealt, p.cfg))
     accounts = dimensions.account_dimension(s.accounts)
+    # Each task hashes its few account ids; otherwise it would sort all its balances for the join as well.
+    moves = cut_lineage(movements.arr_movements(snapshot, accounts.hint("shuffle_hash"), p.cfg))
     days = dimensions.daily_calendar(p.spark, p.cfg)
     models = {
         "arr_lines": lines_arr, "arr_snapshot": snapshot, "account_dimension": accounts,
-        "arr_movements": cut_lineage(movements.arr_movements(snapshot, accounts, p.cfg)), "daily_calendar": days,
-        "month_end_calendar": dimensions.month_end_calendar(days),
+        "arr_movements": moves, "daily_calendar": days, "month_end_calendar": dimensions.month_end_calendar(days),
         "subscriptions": s.subscriptions, "subscription_lines": s.subscription_lines,
     }
     tests = [_null_counts(name, models[name]) for name in MODEL_NOT_NULL]

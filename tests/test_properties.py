@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from arrcraft.operators import arr, history, movements
-from arrcraft.plans import build, incremental, jobs
+from arrcraft.plans import build, incremental, jobs, model_tests
 from arrcraft.plans.pipeline import Pipeline
 from arrcraft.schemas import SOURCES, SUBSCRIPTION_LINE_CHANGES
 from arrcraft.sources.raw import Sources
@@ -181,3 +181,16 @@ def test_uncovered_snapshot_rows_are_found_without_sending_months(spark, monkeyp
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count(", 25), REPARTITION_BY_NUM") == 2 and "ENSURE_REQUIREMENTS" not in plan
     assert found.count() == 0
+
+
+def test_model_tests_build_the_snapshot_without_sending_months(spark, monkeypatch):
+    monkeypatch.setattr(arr, "LINES_PER_TASK", 5)
+    built, cut = [], model_tests.cut_lineage
+    monkeypatch.setattr(model_tests, "cut_lineage", lambda df: built.append(df) or cut(df))
+    found = model_tests.declared_model_tests(Pipeline(sixty_lines(spark), GOLDEN_CFG))
+    lines, snapshot, _ = built
+    plan = snapshot._jdf.queryExecution().executedPlan().toString()
+    assert ", 25), REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+    assert "product_name" not in lines.columns
+    failures = {(r["model_name"], r["column_name"], r["test_type"]): r["failures"] for r in found.collect()}
+    assert len(failures) == 35 and failures["arr_snapshot", "product_family", "not_null"] == 60 * 6
