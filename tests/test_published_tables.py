@@ -5,6 +5,7 @@ running again gives the right result. All rows are made up for the tests."""
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from arrcraft.operators import arr
 from arrcraft.plans import incremental
@@ -149,6 +150,26 @@ def test_a_change_of_rows_without_a_change_of_arr_restates_nothing(spark, tmp_pa
     assert rows(tables.read_table(spark, path)) == rows(arr.arr_snapshot(rest, GOLDEN_CFG))
 
 
+def test_a_refresh_makes_changed_months_from_the_sums_alone(spark, tmp_path, monkeypatch):
+    path, read, parts = str(tmp_path / "snapshot"), tables.read_part, []
+    # Lines without an account or a family, repeated and unpriced ones, and a month-end that loses its only row.
+    def lines(*some):
+        known = lines_of(spark, *some)
+        return known.unionByName(known.withColumn("account_id", F.lit(None).cast("string"))).unionByName(
+            known.withColumn("product_family", F.lit(None).cast("string")))
+
+    old = lines(line("L1"), line("L1"), line("L2", sid="S2", net=None, end="2025-02-28"), line("L3", end="2025-03-31"))
+    new = lines(line("L1"), line("L2", sid="S2", net=0, end="2025-02-28"), line("L3", end="2025-01-31"))
+    for before, after in [(old, new), (new, old), (old, lines(line("L3", start="2025-03-01")))]:
+        incremental.publish_snapshot(before, path, GOLDEN_CFG)
+        with monkeypatch.context() as patch:
+            patch.setattr(tables, "read_part", lambda *a: parts.append(a[3] if len(a) > 3 else tables.MAIN) or read(*a))
+            incremental.refresh_snapshot(spark, after, path, GOLDEN_CFG)
+        assert sorted(map(str, tables.read_table(spark, path).collect())) == sorted(
+            map(str, arr.arr_snapshot(after, GOLDEN_CFG).collect()))
+    assert parts == ["lines", "lines", "sums", "sums"] * 3
+
+
 def test_a_stream_batch_counts_once_however_often_it_is_replayed(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "snapshot")
     s = make_sources(spark, products=P, subscriptions=[sub("S1"), sub("S2")])
